@@ -20,7 +20,12 @@ from pyspark.sql import functions as F
 
 from kicau import schemas
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD}
+# Strict JSON: single-quoted strings are not JSON, so they do not decode.
+_PARSE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD,
+    "allowSingleQuotes": "false",
+}
 
 
 def _parse(text: Column, schema) -> Column:
