@@ -59,7 +59,7 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topics, starting: st
     return kafka_reader(spark, bootstrap_servers, topics, starting, **options).load()
 
 
-def _as_glob(path: str) -> str:
+def as_glob(path: str) -> str:
     # A file stream source lists a directory or a glob. Wrapping the last
     # character in a one-character class turns a plain path (file or folder)
     # into a glob that matches exactly that path.
@@ -79,7 +79,7 @@ def landed_records_stream(spark: SparkSession, path: str, max_files_per_trigger:
     reader = spark.readStream.schema(schemas.RECORDS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(_as_glob(path))
+    return reader.parquet(as_glob(path))
 
 
 def landed_records(spark: SparkSession, path: str) -> DataFrame:
