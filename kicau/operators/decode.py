@@ -47,7 +47,8 @@ def with_parsed_once(df: DataFrame, **columns: Column) -> DataFrame:
 
 
 def decode_messages(records: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``decoded`` (never null) and ``post`` (the typed payload, null unless decoded).
+    """Add ``decoded`` (never null), ``post`` (the typed payload, null unless
+    decoded) and ``failure`` (why a message does not decode, else null).
 
     ``value`` may be binary (broker records) or text (export lines).
     """
@@ -62,9 +63,17 @@ def decode_messages(records: DataFrame, value: str = "value") -> DataFrame:
         & env[schemas.CORRUPT_FIELD].isNull()
         & env["payload"].isNotNull()
     )
+    failure = (
+        F.when(raw.isNull(), F.lit("null value"))
+        .when(~F.is_valid_utf8(raw), F.lit("not UTF-8"))
+        .when(env.isNull(), F.lit("empty or not JSON"))
+        .when(env[schemas.CORRUPT_FIELD].isNotNull(), F.lit("malformed JSON, non-object root or wrong field type"))
+        .when(env["payload"].isNull(), F.lit("missing or null payload"))
+    )
     return (
         df.withColumn("decoded", F.coalesce(decoded, F.lit(False)))
         .withColumn("post", F.when(F.col("decoded"), env["payload"]))
+        .withColumn("failure", failure)
         .drop("_envelope")
     )
 
@@ -79,13 +88,14 @@ def decode_embedded(decoded: DataFrame) -> DataFrame:
     is true; a quote is looked up under the key ``QuoteStatus`` only.
     """
     post = F.col("post")
-    df = decoded.withColumn("quoted_raw", post["QuoteStatus"]).withColumn(
-        "retweeted_raw", F.when(post["Retweet"], post["RetweetedStatus"])
-    )
+    quoted_raw = post["QuoteStatus"]
+    retweeted_raw = F.when(post["Retweet"], post["RetweetedStatus"])
     df = with_parsed_once(
-        df,
-        _q=_parse(F.col("quoted_raw"), schemas.EMBEDDED_PARSE),
-        _r=_parse(F.col("retweeted_raw"), schemas.EMBEDDED_PARSE),
+        decoded,
+        quoted_raw=quoted_raw,
+        retweeted_raw=retweeted_raw,
+        _q=_parse(quoted_raw, schemas.EMBEDDED_PARSE),
+        _r=_parse(retweeted_raw, schemas.EMBEDDED_PARSE),
     )
     out = df
     for name, tmp in (("quoted", "_q"), ("retweeted", "_r")):

@@ -114,4 +114,9 @@ FLAT_POSTS = _struct(
     ("Lang", S),
 )
 
+EDGES_WITH_VERDICTS = _struct(
+    ("Source", S), ("source_user_id", S), ("Target", S), ("Interaction", S), ("Year", S),
+    ("Month", S), ("Day", S), ("source_verdict", S),
+)
+
 GRAPH_TABLES = {"edges": EDGES, "nodes": NODES}
