@@ -164,3 +164,21 @@ def source_presence(stream_ids: DataFrame, archive_ids: DataFrame) -> DataFrame:
         "TweetId", F.col("stream_copies").cast("long"), F.col("archive_copies").cast("long"),
         status.alias("status"),
     )
+
+
+# The current verdict per account, stated in plain SQL over ``account_reviews``
+# (used to cross-check ``current_verdicts`` with another engine).
+LATEST_VERDICTS_SQL = """
+WITH reviews AS (
+  SELECT DISTINCT review_id, user_id, reviewed_at, verdict FROM account_reviews
+),
+ranked AS (
+  SELECT user_id, verdict, reviewed_at,
+         row_number() OVER (PARTITION BY user_id
+                            ORDER BY reviewed_at DESC, review_id DESC) AS r
+  FROM reviews WHERE verdict IS NOT NULL
+)
+SELECT u.user_id, k.verdict, k.reviewed_at, u.reviews
+FROM (SELECT user_id, count(DISTINCT review_id) AS reviews FROM reviews GROUP BY user_id) u
+LEFT JOIN ranked k ON k.user_id = u.user_id AND k.r = 1
+"""
