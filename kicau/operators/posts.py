@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kicau import schemas
 from kicau.functions.time import millis_to_timestamp
-from kicau.operators.decode import decode_records
+from kicau.operators.decode import decode_embedded, decode_messages, decode_records
 
 FLAT_COLUMNS = schemas.FLAT_POSTS.fieldNames()
 
@@ -68,8 +68,14 @@ def posts_from_records(records: DataFrame, value: str = "value") -> DataFrame:
 
 
 def kept_posts(records: DataFrame, lang: str = "in", value: str = "value") -> DataFrame:
-    """Raw records to the flat posts kept by the language filter."""
-    return filter_language(posts_from_records(records, value), lang)
+    """Raw records to the flat posts kept by the language filter.
+
+    The language is checked right after the message is decoded, so embedded
+    statuses are only parsed for posts that are kept.
+    """
+    messages = decode_messages(records, value)
+    kept = messages.where(F.col("decoded") & (F.col("post.Lang") == F.lit(lang)))
+    return filter_language(flatten_posts(decode_embedded(kept)), lang)
 
 
 def public_flat(posts: DataFrame) -> DataFrame:

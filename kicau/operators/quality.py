@@ -84,10 +84,14 @@ def topic_hourly_volume(decoded_posts: DataFrame, lang: str = "in") -> DataFrame
     )
 
 
-def language_counts(posts: DataFrame, lang: str = "in") -> DataFrame:
+def language_counts(decoded: DataFrame, lang: str = "in") -> DataFrame:
     """Decoded posts per UTC day and language code, before the language filter."""
+    from kicau.functions.time import millis_to_timestamp
+
+    created = millis_to_timestamp(F.col("post.CreatedAt"))
     return (
-        posts.groupBy(utc_date(F.col("CreatedAt")).alias("day"), "Lang")
+        decoded.where("decoded")
+        .groupBy(utc_date(created).alias("day"), F.col("post.Lang").alias("Lang"))
         .agg(F.count(F.lit(1)).alias("posts"))
         .select("day", "Lang", "posts", F.coalesce(F.col("Lang") == lang, F.lit(False)).alias("kept"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kicau import schemas
 from kicau.operators import accounts, activity, entities, quality
-from kicau.operators.decode import decode_records
+from kicau.operators.decode import decode_messages, decode_records
 from kicau.operators.graph_tables import build_edges as edges_op, build_nodes as nodes_op, interactions
 from kicau.operators.posts import filter_language, flatten_posts, kept_posts
 from kicau.plans import core
@@ -29,9 +29,13 @@ def _archive_decoded(spark: SparkSession, folder: str) -> DataFrame:
     return decode_records(clean_lines(archive_lines(spark, folder)), value="message")
 
 
+def _archive_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return decode_messages(clean_lines(archive_lines(spark, folder)), value="message")
+
+
 def archive_decode_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Export lines cleaned of marks and line ends, each decoded as a message."""
-    d = _archive_decoded(spark, folder)
+    d = _archive_messages(spark, folder)
     return d.select(
         "file_path", "line_no", "decoded", F.col("post.Id").alias("TweetId"),
         F.col("post.Lang").alias("Lang"), F.col("post.User.ScreenName").alias("ScreenName"),
@@ -42,7 +46,7 @@ def archive_decode_lines(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the records, setting undecodable ones aside in their own table; returns that table."""
     run = new_run_dir(spark, "quarantine")
-    bad = quality.quarantine(decode_records(record_stream(spark, folder)))
+    bad = quality.quarantine(decode_messages(record_stream(spark, folder)))
     q = (
         bad.writeStream.format("parquet").option("path", f"{run}/quarantine")
         .option("checkpointLocation", f"{run}/_checkpoints/quarantine")
@@ -55,7 +59,7 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_posts(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.missing_required(core.decoded(spark, folder))
+    return quality.missing_required(core.messages(spark, folder))
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,15 +67,15 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.first_deliveries(core.decoded(spark, folder))
+    return quality.first_deliveries(core.messages(spark, folder))
 
 
 def topic_volume(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.topic_hourly_volume(core.decoded(spark, folder))
+    return quality.topic_hourly_volume(core.messages(spark, folder))
 
 
 def language_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.language_counts(core.posts(spark, folder))
+    return quality.language_counts(core.messages(spark, folder))
 
 
 def latest_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,8 +108,8 @@ def post_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_stream_archive(spark: SparkSession, folder: str) -> DataFrame:
-    stream_ids = core.decoded(spark, folder).where("decoded").select(F.col("post.Id").alias("TweetId"))
-    archive_ids = _archive_decoded(spark, folder).where("decoded").select(F.col("post.Id").alias("TweetId"))
+    stream_ids = core.messages(spark, folder).where("decoded").select(F.col("post.Id").alias("TweetId"))
+    archive_ids = _archive_messages(spark, folder).where("decoded").select(F.col("post.Id").alias("TweetId"))
     return accounts.source_presence(
         stream_ids.where(F.col("TweetId").isNotNull()), archive_ids.where(F.col("TweetId").isNotNull())
     )
@@ -213,7 +217,7 @@ def windowed_interaction_counts(spark: SparkSession, folder: str) -> DataFrame:
 def approx_stream_distinct_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream estimated distinct post ids per topic and arrival hour."""
     run = new_run_dir(spark, "approx_stream_distinct_posts")
-    decoded = decode_records(record_stream(spark, folder))
+    decoded = decode_messages(record_stream(spark, folder))
     table = stateful.KeyedSnapshots(f"{run}/posts", ["topic", "hour_start"])
     q = stateful.start_update_query(stateful.distinct_posts_per_hour(decoded), table, f"{run}/_checkpoints/posts")
     await_all(spark, [q])

@@ -27,12 +27,17 @@ from kicau.operators.graph_tables import (
     render_embedded as render_op,
     with_date_parts,
 )
-from kicau.operators.posts import FLAT_COLUMNS, filter_language as language_op, flatten_posts as flatten_op
+from kicau.operators.posts import FLAT_COLUMNS, flatten_posts as flatten_op, kept_posts
 from kicau.plans.tables import records
 
 KEY = ["topic", "partition", "offset"]
 
 
+def messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record with its decoded message; embedded statuses stay text (cheaper)."""
+    return decode_op(records(spark, folder))
+
+
 def decoded(spark: SparkSession, folder: str) -> DataFrame:
     """Every record, decoded with its embedded statuses."""
     return decode_records(records(spark, folder))
@@ -45,7 +50,7 @@ def posts(spark: SparkSession, folder: str) -> DataFrame:
 
 def kept(spark: SparkSession, folder: str, lang: str = "in") -> DataFrame:
     """Flat posts kept by the language filter."""
-    return language_op(posts(spark, folder), lang)
+    return kept_posts(records(spark, folder), lang)
 
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -129,10 +129,7 @@ def console_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Print the edge stream's micro-batches to the driver's output; returns per-batch row counts."""
     edges = build_edges(kept_posts(record_stream(spark, folder)))
     q = console_sink(edges, trigger="1 minute")
-    try:
-        q.processAllAvailable()
-    finally:
-        stop_all([q])
+    drain(spark, [q])
     progress = [(p["batchId"], p["numInputRows"]) for p in q.recentProgress]
     return spark.createDataFrame(progress, "batch_id long, input_rows long")
 
