@@ -74,28 +74,48 @@ def latest_profiles(state: DataFrame) -> DataFrame:
     )
 
 
-def identity_history(posts: DataFrame) -> DataFrame:
+def identity_history(posts: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Versions of each account's identity (screen name, name, verified, protected).
 
     A version starts at the first post and at every post whose identity
     differs (null-safely) from the previous post's; it ends where the next
     version starts.
+
+    Posts are ordered per account by (CreatedAt, record time, position). To
+    keep a very active account from landing in one task, changes are first
+    found within (account, time bucket) partitions; each bucket also reports
+    its first and last identity, and a bucket whose first identity differs
+    from the previous bucket's last one opens a version at its first post.
+    Only those per-bucket summaries and the versions themselves are ordered
+    per account.
     """
+    order_cols = ["CreatedAt", "timestamp", "topic", "partition", "offset"]
     ident = F.struct(*[F.col(c) for c in ["ScreenName", "user_name", "Verified", "Protected"]])
     rows = posts.where(F.col("user_id").isNotNull() & F.col("CreatedAt").isNotNull()).select(
-        "user_id", "CreatedAt", "timestamp", "topic", "partition", "offset", ident.alias("ident")
+        "user_id", *order_cols, ident.alias("ident"),
+        F.floor(F.unix_seconds("CreatedAt") / bucket_seconds).alias("bucket"),
     )
-    w = Window.partitionBy("user_id").orderBy("CreatedAt", "timestamp", "topic", "partition", "offset")
-    changes = rows.withColumn("prev", F.lag("ident").over(w)).where(
-        F.col("prev").isNull() | ~F.col("prev").eqNullSafe(F.col("ident"))
+    order = F.struct(*order_cols)
+    in_bucket = Window.partitionBy("user_id", "bucket").orderBy(*order_cols)
+    inner = rows.withColumn("prev", F.lag("ident").over(in_bucket)).where(
+        F.col("prev").isNotNull() & ~F.col("prev").eqNullSafe(F.col("ident"))
+    ).select("user_id", order.alias("at"), "ident")
+    ends = rows.groupBy("user_id", "bucket").agg(
+        F.min(order).alias("first_at"), F.min_by("ident", order).alias("first"),
+        F.max_by("ident", order).alias("last"),
     )
-    w2 = Window.partitionBy("user_id").orderBy("CreatedAt", "timestamp", "topic", "partition", "offset")
-    return changes.select(
+    by_bucket = Window.partitionBy("user_id").orderBy("bucket")
+    opening = ends.withColumn("before", F.lag("last").over(by_bucket)).where(
+        F.col("before").isNull() | ~F.col("before").eqNullSafe(F.col("first"))
+    ).select("user_id", F.col("first_at").alias("at"), F.col("first").alias("ident"))
+    versions = inner.unionByName(opening)
+    nxt = Window.partitionBy("user_id").orderBy("at")
+    return versions.select(
         "user_id",
         F.col("ident.ScreenName").alias("ScreenName"), F.col("ident.user_name").alias("Name"),
         F.col("ident.Verified").alias("Verified"), F.col("ident.Protected").alias("Protected"),
-        F.col("CreatedAt").alias("valid_from"),
-        F.lead("CreatedAt").over(w2).alias("valid_to"),
+        F.col("at.CreatedAt").alias("valid_from"),
+        F.lead("at.CreatedAt").over(nxt).alias("valid_to"),
     )
 
 

@@ -221,20 +221,32 @@ def trending_targets(edges_with_time: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def activity_sessions(kept: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+def activity_sessions(kept: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 60) -> DataFrame:
     """Sessions of each author's distinct posts, split by more than ``gap_seconds`` of silence.
 
-    Built on ``session_window``, whose partial merge runs before the shuffle,
-    so a very active author's posts are folded into sessions task by task.
-    A gap of exactly ``gap_seconds`` stays in the session: times are whole
-    seconds, and the window gap is one microsecond longer.
+    Two phases keep a very active author from landing in one task. First,
+    posts are grouped into sub-sessions within (author, time bucket) with
+    ``session_window``; buckets spread one author's posts over many tasks.
+    Then the sub-sessions, far fewer than posts, are stitched per author: a
+    sub-session continues the previous one unless more than the gap lies
+    between them. A gap of exactly ``gap_seconds`` stays in the session
+    (times are whole seconds; the window gap is one microsecond longer).
     """
     posts = (
         kept.where(F.col("ScreenName").isNotNull() & F.col("CreatedAt").isNotNull())
         .groupBy("ScreenName", "TweetId").agg(F.min("CreatedAt").alias("CreatedAt"))
+        .withColumn("bucket", F.floor(F.unix_seconds("CreatedAt") / bucket_seconds))
     )
     gap = f"{gap_seconds} seconds 1 microsecond"
-    return posts.groupBy("ScreenName", F.session_window("CreatedAt", gap).alias("s")).agg(
-        F.min("CreatedAt").alias("session_start"), F.max("CreatedAt").alias("session_end"),
+    parts = posts.groupBy("ScreenName", "bucket", F.session_window("CreatedAt", gap).alias("s")).agg(
+        F.min("CreatedAt").alias("start"), F.max("CreatedAt").alias("end"),
         F.count(F.lit(1)).alias("posts"),
-    ).select("ScreenName", "session_start", "session_end", "posts")
+    )
+    w = Window.partitionBy("ScreenName").orderBy("start", "end")
+    silence = F.unix_seconds("start") - F.unix_seconds(F.lag("end").over(w))
+    stitched = parts.withColumn("opens", F.coalesce(silence > gap_seconds, F.lit(True)).cast("int"))
+    stitched = stitched.withColumn("session", F.sum("opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return stitched.groupBy("ScreenName", "session").agg(
+        F.min("start").alias("session_start"), F.max("end").alias("session_end"),
+        F.sum("posts").alias("posts"),
+    ).select("ScreenName", "session_start", "session_end", F.col("posts").cast("long").alias("posts"))

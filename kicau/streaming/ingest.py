@@ -79,19 +79,21 @@ def stop_all(queries: Iterable[StreamingQuery]) -> None:
             q.stop()
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait until every query ends; when one fails, stop the others and raise its error."""
+def await_all(spark: SparkSession, queries: list[StreamingQuery], poll_s: float = 0.5) -> None:
+    """Wait until every query ends; when one fails, stop the others and raise its error.
+
+    Only the given queries are watched, so failures of unrelated queries in
+    the same session do not end this job.
+    """
     try:
-        while any(q.isActive for q in queries):
-            # Raises as soon as any query of the session ends with an error.
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
+        while True:
             for q in queries:
                 if q.exception() is not None:
                     raise q.exception()
-        for q in queries:
-            if q.exception() is not None:
-                raise q.exception()
+            active = [q for q in queries if q.isActive]
+            if not active:
+                return
+            active[0].awaitTermination(poll_s)
     except Exception:
         stop_all(queries)
         raise
