@@ -68,8 +68,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
     ranks = _cut(v.join(has_out, "id", "left").select(
         "id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("pr")
     ))
+    dangling = ranks.where(~F.col("has_out")).agg(F.sum("pr")).first()[0] or 0.0
     for _ in range(max_iter):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("pr")).first()[0] or 0.0
         contrib = ranks.join(trans, ranks["id"] == trans["src"]).groupBy("dst").agg(
             F.sum(F.col("pr") * F.col("p")).alias("c")
         )
@@ -80,7 +80,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
                 F.col("pr").alias("old"),
             )
         )
-        change = new.agg(F.max(F.abs(F.col("pr") - F.col("old")) / F.col("pr"))).first()[0]
+        # One pass gives both the convergence test and the next dangling mass.
+        change, dangling = new.agg(
+            F.max(F.abs(F.col("pr") - F.col("old")) / F.col("pr")),
+            F.sum(F.when(~F.col("has_out"), F.col("pr"))),
+        ).first()
+        dangling = dangling or 0.0
         ranks = new.drop("old")
         if change is not None and change < tol:
             break
@@ -291,22 +296,29 @@ def most_active_source(edges: DataFrame) -> str | None:
 
 
 def hits(edges: DataFrame, tol: float = 1e-9, max_iter: int = 1000) -> DataFrame:
-    """Hub and authority scores of the simple directed graph, each scaled to unit length."""
+    """Hub and authority scores of the simple directed graph, each scaled to unit length.
+
+    Scaling the authorities before computing hubs only scales the hubs, so
+    each round computes both unscaled and normalises them with one pass.
+    """
     arcs = _cut(simple_arcs(edges))
-    scores = _cut(vertices(edges).select("id", F.lit(1.0).alias("hub"), F.lit(1.0).alias("auth")))
+    verts = _cut(vertices(edges))
+    scores = _cut(verts.select("id", F.lit(1.0).alias("hub"), F.lit(1.0).alias("auth")))
     for _ in range(max_iter):
         auth = arcs.join(scores.select(F.col("id").alias("src"), "hub"), "src").groupBy(
             F.col("dst").alias("id")).agg(F.sum("hub").alias("a"))
-        a = scores.select("id").join(auth, "id", "left").select("id", F.coalesce("a", F.lit(0.0)).alias("a"))
-        a_norm = a.agg(F.sqrt(F.sum(F.col("a") ** 2))).first()[0] or 1.0
-        a = _cut(a.select("id", (F.col("a") / a_norm).alias("auth")))
-        hub = arcs.join(a.select(F.col("id").alias("dst"), "auth"), "dst").groupBy(
-            F.col("src").alias("id")).agg(F.sum("auth").alias("h"))
-        h = a.join(hub, "id", "left").select("id", "auth", F.coalesce("h", F.lit(0.0)).alias("h"))
-        h_norm = h.agg(F.sqrt(F.sum(F.col("h") ** 2))).first()[0] or 1.0
-        new = _cut(
-            h.join(scores.select("id", F.col("hub").alias("old_hub"), F.col("auth").alias("old_auth")), "id")
-            .select("id", (F.col("h") / h_norm).alias("hub"), "auth", "old_hub", "old_auth")
+        a = verts.join(auth, "id", "left").select("id", F.coalesce("a", F.lit(0.0)).alias("a"))
+        hub = arcs.join(a.select(F.col("id").alias("dst"), "a"), "dst").groupBy(
+            F.col("src").alias("id")).agg(F.sum("a").alias("h"))
+        both = _cut(
+            a.join(hub, "id", "left")
+            .join(scores.select("id", F.col("hub").alias("old_hub"), F.col("auth").alias("old_auth")), "id")
+            .select("id", "a", F.coalesce("h", F.lit(0.0)).alias("h"), "old_hub", "old_auth")
+        )
+        na, nh = both.agg(F.sqrt(F.sum(F.col("a") ** 2)), F.sqrt(F.sum(F.col("h") ** 2))).first()
+        new = both.select(
+            "id", (F.col("h") / F.lit(nh or 1.0)).alias("hub"), (F.col("a") / F.lit(na or 1.0)).alias("auth"),
+            "old_hub", "old_auth",
         )
         change = new.agg(
             F.max(F.greatest(F.abs(F.col("hub") - F.col("old_hub")), F.abs(F.col("auth") - F.col("old_auth"))))
