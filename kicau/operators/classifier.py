@@ -73,7 +73,12 @@ def labels_from_verdicts(verdicts: DataFrame) -> DataFrame:
 
 
 def score_accounts(features: DataFrame, labels: DataFrame, reg: float = 0.05) -> DataFrame:
-    """Fit on labelled accounts and return p_automated for every account."""
+    """Fit on labelled accounts and return p_automated for every account.
+
+    The feature table (one row per account) is written once as a checkpoint:
+    scaling, fitting and scoring all read it instead of re-aggregating posts.
+    """
+    features = features.checkpoint(eager=True)
     train = features.join(labels, "user_id")
     counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(counts) < 2:
