@@ -208,19 +208,28 @@ def retweet_velocity(retweets: DataFrame) -> DataFrame:
     )
 
 
-def trending_targets(edges_with_time: DataFrame, k: int = 10) -> DataFrame:
-    """Per hour of event time, the k most targeted users (ties by name); a top-k report."""
-    counts = (
+def hourly_target_counts(edges_with_time: DataFrame) -> DataFrame:
+    """Edges per hour of event time and target (named targets with a time only)."""
+    return (
         edges_with_time.where(F.col("Target").isNotNull() & F.col("CreatedAt").isNotNull())
         .groupBy(truncate_to(F.col("CreatedAt"), 3600).alias("hour_start"), "Target")
         .agg(F.count(F.lit(1)).alias("edges"))
     )
+
+
+def top_targets_per_hour(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The k most targeted users of every hour (ties by name); a top-k report."""
     w = Window.partitionBy("hour_start").orderBy(F.col("edges").desc(), F.col("Target").asc())
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "hour_start", "rank", "Target", "edges"
     )
 
 
+def trending_targets(edges_with_time: DataFrame, k: int = 10) -> DataFrame:
+    """Per hour of event time, the k most targeted users (ties by name); a top-k report."""
+    return top_targets_per_hour(hourly_target_counts(edges_with_time), k)
+
+
 def activity_sessions(kept: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 60) -> DataFrame:
     """Sessions of each author's distinct posts, split by more than ``gap_seconds`` of silence.
 

@@ -197,7 +197,13 @@ def retweet_velocity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trending_targets(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.trending_targets(interactions(core.kept(spark, folder)))
+    """Stream hourly target counts (hours held open for late posts), then rank each hour's top ten."""
+    run = new_run_dir(spark, "trending_targets")
+    edges = interactions(kept_posts(record_stream(spark, folder)))
+    table = stateful.KeyedSnapshots(f"{run}/counts", ["hour_start", "Target"])
+    q = stateful.start_update_query(stateful.hourly_target_counts(edges), table, f"{run}/_checkpoints/counts")
+    await_all(spark, [q])
+    return activity.top_targets_per_hour(table.read(spark))
 
 
 def user_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,3 +102,29 @@ def test_failure_of_one_table_stops_the_other(spark, scratch):
     with pytest.raises(Exception):
         await_all(spark, [good, bad])
     assert not good.isActive and not bad.isActive
+
+
+def test_streaming_analyses_equal_batch(spark):
+    from kicau.functions.time import truncate_to
+    from kicau.operators import activity
+    from kicau.operators.graph_tables import interactions
+    from kicau.plans import analytics
+
+    folder = data_dir("sf0.001")
+    kept = core.kept(spark, folder)
+    edges = interactions(kept)
+    assert _multiset(analytics.trending_targets(spark, folder)) == _multiset(activity.trending_targets(edges))
+
+    windows = edges.where("CreatedAt is not null").groupBy(
+        truncate_to(F.col("CreatedAt"), 900).alias("window_start"), "Interaction"
+    ).agg(F.count(F.lit(1)).alias("edges"))
+    got = analytics.windowed_interaction_counts(spark, folder).select("window_start", "Interaction", "edges")
+    assert _multiset(got) == _multiset(windows)
+
+    once = analytics.stream_dedupe_by_id(spark, folder)
+    assert once.count() == once.select("TweetId").distinct().count()
+    assert once.count() == kept.where("TweetId is not null").select("TweetId").distinct().count()
+
+    counts = analytics.approx_stream_distinct_posts(spark, folder)
+    decoded = core.messages(spark, folder).where("decoded and post.Id is not null")
+    assert counts.agg(F.sum("records")).first()[0] == decoded.count()
