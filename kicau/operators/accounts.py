@@ -56,16 +56,23 @@ def profile_state(posts: DataFrame) -> DataFrame:
     )
 
 
-def merge_profile_state(old: DataFrame, new: DataFrame) -> DataFrame:
+def merge_profile_state(old: DataFrame | None, new: DataFrame) -> DataFrame:
     """Combine two profile states (an upsert): later profile wins, counts add up."""
+    if old is None:
+        return new
     both = old.unionByName(new)
     return both.groupBy("user_id").agg(
         F.max_by("profile", "order").alias("profile"),
         F.max("order").alias("order"),
-        F.sum("posts").alias("posts"),
+        F.sum("posts").cast("long").alias("posts"),
     )
 
 
+def upsert_posts_into_profiles(old: DataFrame | None, posts: DataFrame) -> DataFrame:
+    """Merge a batch of kept posts into a profile state keyed by user id."""
+    return merge_profile_state(old, profile_state(posts))
+
+
 def latest_profiles(state: DataFrame) -> DataFrame:
     """The public profiles table from a profile state."""
     return state.select(

@@ -83,7 +83,12 @@ def latest_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return accounts.latest_profiles(accounts.profile_state(core.kept(spark, folder)))
+    """Upsert each micro-batch of kept posts into a profiles table keyed by user id."""
+    run = new_run_dir(spark, "latest_profiles")
+    table = stateful.SnapshotTable(f"{run}/profiles", accounts.upsert_posts_into_profiles)
+    q = stateful.start_merge_query(kept_posts(record_stream(spark, folder)), table, f"{run}/_checkpoints/profiles")
+    await_all(spark, [q])
+    return accounts.latest_profiles(table.read(spark))
 
 
 def profile_history(spark: SparkSession, folder: str) -> DataFrame:

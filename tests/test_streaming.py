@@ -128,3 +128,20 @@ def test_streaming_analyses_equal_batch(spark):
     counts = analytics.approx_stream_distinct_posts(spark, folder)
     decoded = core.messages(spark, folder).where("decoded and post.Id is not null")
     assert counts.agg(F.sum("records")).first()[0] == decoded.count()
+
+
+def test_profiles_upserted_batch_by_batch_equal_one_build(spark, scratch):
+    from kicau.operators import accounts
+    from kicau.streaming.stateful import SnapshotTable, start_merge_query
+
+    folder = data_dir("sf0.01")
+    recs = spark.read.schema(schemas.RECORDS).parquet(f"{folder}/tweet_records.parquet")
+    recs.repartitionByRange(5, "timestamp").write.parquet(f"{scratch}/landing")
+    stream = kept_posts(landed_records_stream(spark, f"{scratch}/landing", max_files_per_trigger=1))
+    table = SnapshotTable(f"{scratch}/profiles", accounts.upsert_posts_into_profiles)
+    q = start_merge_query(stream, table, f"{scratch}/ck")
+    await_all(spark, [q])
+    assert len(q.recentProgress) >= 5
+    got = accounts.latest_profiles(table.read(spark))
+    want = accounts.latest_profiles(accounts.profile_state(core.kept(spark, folder)))
+    assert _multiset(got) == _multiset(want)
