@@ -56,11 +56,12 @@ def heavy_targets(edges: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts are exact: a partially aggregated count per target is already a
     bounded-memory pass (each task keeps one counter per target it sees and
-    spills beyond memory), and the threshold needs only the grand total.
+    spills beyond memory), and the threshold needs only the grand total. The
+    counts are written once so the total and the filter do not decode twice.
     """
     counts = edges.where(F.col("Target").isNotNull()).groupBy("Target").agg(
         F.count(F.lit(1)).alias("n")
-    )
+    ).checkpoint(eager=True)
     total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") >= F.lit(share * total)).select(
         "Target", F.col("n").cast("double").alias("est_edges")

@@ -361,14 +361,14 @@ def reciprocity_candidates(edges: DataFrame) -> DataFrame:
     """
     e = named_edges(edges).where(F.col("Source") != F.col("Target"))
     day = F.to_date(F.concat_ws("-", "Year", "Month", "Day"))
-    e = e.withColumn("day", F.when(F.col("Year").isNotNull(), day))
+    e = _cut(e.select("Source", "Target", F.when(F.col("Year").isNotNull(), day).alias("day")))
     last = e.agg(F.max("day")).first()[0]
     age = F.coalesce(F.datediff(F.lit(last), F.col("day")), F.lit(0)) if last else F.lit(0)
     incoming = e.groupBy(F.col("Target").alias("user"), F.col("Source").alias("candidate")).agg(
         F.sum(F.pow(F.lit(0.9), age)).alias("score"), F.count(F.lit(1)).alias("received"),
         F.max("day").alias("last_received"),
     )
-    answered = simple_arcs(edges).select(F.col("src").alias("user"), F.col("dst").alias("candidate"))
+    answered = e.select(F.col("Source").alias("user"), F.col("Target").alias("candidate")).distinct()
     scored = incoming.join(answered, ["user", "candidate"], "left_anti")
     w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("candidate").asc())
     return scored.withColumn("rank", F.row_number().over(w))
