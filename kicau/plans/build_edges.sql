@@ -1,0 +1,220 @@
+-- The edge table stated in plain DuckDB SQL over the view tweet_records.
+-- Used to cross-check the Spark job with another engine: a message decodes
+-- when it is UTF-8 JSON whose root object holds a payload object and every
+-- declared field has its declared JSON type (integers in range, booleans,
+-- objects, arrays of objects); an embedded status parses under the same rule.
+WITH msg AS (
+  SELECT try(decode(value)) AS txt FROM tweet_records
+),
+doc AS (
+  SELECT json(txt) AS j FROM msg WHERE txt IS NOT NULL AND json_valid(txt)
+),
+payload AS (
+  SELECT j -> '$.payload' AS p FROM doc
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.payload') = 'OBJECT'
+),
+decoded AS (
+  SELECT p FROM payload
+  WHERE (json_type(p, '$.CreatedAt') IS NULL OR json_type(p, '$.CreatedAt') = 'NULL'
+         OR (json_type(p, '$.CreatedAt') IN ('UBIGINT', 'BIGINT') AND try_cast(p ->> '$.CreatedAt' AS BIGINT) IS NOT NULL))
+    AND (json_type(p, '$.FavoriteCount') IS NULL OR json_type(p, '$.FavoriteCount') = 'NULL'
+         OR (json_type(p, '$.FavoriteCount') IN ('UBIGINT', 'BIGINT') AND try_cast(p ->> '$.FavoriteCount' AS INTEGER) IS NOT NULL))
+    AND (json_type(p, '$.RetweetCount') IS NULL OR json_type(p, '$.RetweetCount') = 'NULL'
+         OR (json_type(p, '$.RetweetCount') IN ('UBIGINT', 'BIGINT') AND try_cast(p ->> '$.RetweetCount' AS INTEGER) IS NOT NULL))
+    AND coalesce(json_type(p, '$.Favorited'), 'NULL') IN ('NULL', 'BOOLEAN')
+    AND coalesce(json_type(p, '$.Retweeted'), 'NULL') IN ('NULL', 'BOOLEAN')
+    AND coalesce(json_type(p, '$.Retweet'), 'NULL') IN ('NULL', 'BOOLEAN')
+    AND coalesce(json_type(p, '$.User'), 'NULL') IN ('NULL', 'OBJECT')
+    AND (json_type(p, '$.User.FollowersCount') IS NULL OR json_type(p, '$.User.FollowersCount') = 'NULL'
+         OR (json_type(p, '$.User.FollowersCount') IN ('UBIGINT', 'BIGINT') AND try_cast(p ->> '$.User.FollowersCount' AS INTEGER) IS NOT NULL))
+    AND (json_type(p, '$.User.FriendsCount') IS NULL OR json_type(p, '$.User.FriendsCount') = 'NULL'
+         OR (json_type(p, '$.User.FriendsCount') IN ('UBIGINT', 'BIGINT') AND try_cast(p ->> '$.User.FriendsCount' AS INTEGER) IS NOT NULL))
+    AND (json_type(p, '$.User.FavouritesCount') IS NULL OR json_type(p, '$.User.FavouritesCount') = 'NULL'
+         OR (json_type(p, '$.User.FavouritesCount') IN ('UBIGINT', 'BIGINT') AND try_cast(p ->> '$.User.FavouritesCount' AS INTEGER) IS NOT NULL))
+    AND (json_type(p, '$.User.StatusesCount') IS NULL OR json_type(p, '$.User.StatusesCount') = 'NULL'
+         OR (json_type(p, '$.User.StatusesCount') IN ('UBIGINT', 'BIGINT') AND try_cast(p ->> '$.User.StatusesCount' AS INTEGER) IS NOT NULL))
+    AND coalesce(json_type(p, '$.User.Verified'), 'NULL') IN ('NULL', 'BOOLEAN')
+    AND coalesce(json_type(p, '$.User.Protected'), 'NULL') IN ('NULL', 'BOOLEAN')
+    AND coalesce(json_type(p, '$.UserMentionEntities'), 'NULL') IN ('NULL', 'ARRAY')
+    AND coalesce(list_bool_and(list_transform(json_extract(p, '$.UserMentionEntities[*]'),
+                                              lambda m: json_type(m) IN ('OBJECT', 'NULL'))), true)
+    AND coalesce(json_type(p, '$.Contributors'), 'NULL') IN ('NULL', 'ARRAY')
+),
+kept AS (
+  SELECT
+    p,
+    try_cast(p ->> '$.CreatedAt' AS BIGINT) AS created_ms,
+    p ->> '$.Text' AS text,
+    p ->> '$.InReplyToScreenName' AS reply_name,
+    CASE WHEN json_type(p, '$.Retweet') = 'BOOLEAN' THEN (p ->> '$.Retweet') = 'true' END AS retweet,
+    p ->> '$.User.ScreenName' AS screen_name,
+    p ->> '$.QuoteStatus' AS quoted_text,
+    CASE WHEN json_type(p, '$.Retweet') = 'BOOLEAN' AND (p ->> '$.Retweet') = 'true'
+         THEN p ->> '$.RetweetedStatus' END AS retweeted_text
+  FROM decoded
+  WHERE (p ->> '$.Lang') = 'in'
+),
+embedded AS (
+  SELECT
+    k.*,
+    q.ok AS quoted_ok, q.author AS quoted_author,
+    r.ok AS retweeted_ok, r.author AS retweeted_author
+  FROM kept k,
+  LATERAL (
+    SELECT
+      coalesce(
+        e IS NOT NULL AND json_type(e) = 'OBJECT'
+        AND coalesce(json_type(e, '$.Favorited'), 'NULL') IN ('NULL', 'BOOLEAN')
+        AND coalesce(json_type(e, '$.Retweeted'), 'NULL') IN ('NULL', 'BOOLEAN')
+        AND coalesce(json_type(e, '$.Retweet'), 'NULL') IN ('NULL', 'BOOLEAN')
+        AND (json_type(e, '$.FavoriteCount') IS NULL OR json_type(e, '$.FavoriteCount') = 'NULL'
+             OR (json_type(e, '$.FavoriteCount') IN ('UBIGINT', 'BIGINT') AND try_cast(e ->> '$.FavoriteCount' AS INTEGER) IS NOT NULL))
+        AND (json_type(e, '$.RetweetCount') IS NULL OR json_type(e, '$.RetweetCount') = 'NULL'
+             OR (json_type(e, '$.RetweetCount') IN ('UBIGINT', 'BIGINT') AND try_cast(e ->> '$.RetweetCount' AS INTEGER) IS NOT NULL))
+        AND coalesce(json_type(e, '$.User'), 'NULL') IN ('NULL', 'OBJECT')
+        AND (json_type(e, '$.User.FollowersCount') IS NULL OR json_type(e, '$.User.FollowersCount') = 'NULL'
+             OR (json_type(e, '$.User.FollowersCount') IN ('UBIGINT', 'BIGINT') AND try_cast(e ->> '$.User.FollowersCount' AS INTEGER) IS NOT NULL))
+        AND (json_type(e, '$.User.FriendsCount') IS NULL OR json_type(e, '$.User.FriendsCount') = 'NULL'
+             OR (json_type(e, '$.User.FriendsCount') IN ('UBIGINT', 'BIGINT') AND try_cast(e ->> '$.User.FriendsCount' AS INTEGER) IS NOT NULL))
+        AND (json_type(e, '$.User.FavouritesCount') IS NULL OR json_type(e, '$.User.FavouritesCount') = 'NULL'
+             OR (json_type(e, '$.User.FavouritesCount') IN ('UBIGINT', 'BIGINT') AND try_cast(e ->> '$.User.FavouritesCount' AS INTEGER) IS NOT NULL))
+        AND (json_type(e, '$.User.StatusesCount') IS NULL OR json_type(e, '$.User.StatusesCount') = 'NULL'
+             OR (json_type(e, '$.User.StatusesCount') IN ('UBIGINT', 'BIGINT') AND try_cast(e ->> '$.User.StatusesCount' AS INTEGER) IS NOT NULL))
+        AND coalesce(json_type(e, '$.User.Verified'), 'NULL') IN ('NULL', 'BOOLEAN')
+        AND coalesce(json_type(e, '$.User.Protected'), 'NULL') IN ('NULL', 'BOOLEAN')
+        AND coalesce(json_type(e, '$.UserMentionEntities'), 'NULL') IN ('NULL', 'ARRAY')
+        AND coalesce(list_bool_and(list_transform(json_extract(e, '$.UserMentionEntities[*]'),
+                                                  lambda m: json_type(m) IN ('OBJECT', 'NULL'))), true)
+        AND coalesce(json_type(e, '$.URLEntities'), 'NULL') IN ('NULL', 'ARRAY')
+        AND coalesce(list_bool_and(list_transform(json_extract(e, '$.URLEntities[*]'),
+              lambda l: json_type(l) = 'NULL' OR (json_type(l) = 'OBJECT'
+                AND (coalesce(json_type(l, '$.Start'), 'NULL') = 'NULL'
+                     OR (json_type(l, '$.Start') IN ('UBIGINT', 'BIGINT') AND try_cast(l ->> '$.Start' AS INTEGER) IS NOT NULL))
+                AND (coalesce(json_type(l, '$.End'), 'NULL') = 'NULL'
+                     OR (json_type(l, '$.End') IN ('UBIGINT', 'BIGINT') AND try_cast(l ->> '$.End' AS INTEGER) IS NOT NULL))))), true)
+        AND coalesce(json_type(e, '$.MediaEntities'), 'NULL') IN ('NULL', 'ARRAY')
+        AND coalesce(list_bool_and(list_transform(json_extract(e, '$.MediaEntities[*]'),
+              lambda m: json_type(m) = 'NULL' OR (json_type(m) = 'OBJECT'
+                AND (coalesce(json_type(m, '$.VideoAspectRatioWidth'), 'NULL') = 'NULL'
+                     OR (json_type(m, '$.VideoAspectRatioWidth') IN ('UBIGINT', 'BIGINT') AND try_cast(m ->> '$.VideoAspectRatioWidth' AS INTEGER) IS NOT NULL))
+                AND (coalesce(json_type(m, '$.VideoAspectRatioHeight'), 'NULL') = 'NULL'
+                     OR (json_type(m, '$.VideoAspectRatioHeight') IN ('UBIGINT', 'BIGINT') AND try_cast(m ->> '$.VideoAspectRatioHeight' AS INTEGER) IS NOT NULL))
+                AND (coalesce(json_type(m, '$.VideoDurationMillis'), 'NULL') = 'NULL'
+                     OR (json_type(m, '$.VideoDurationMillis') IN ('UBIGINT', 'BIGINT') AND try_cast(m ->> '$.VideoDurationMillis' AS INTEGER) IS NOT NULL))
+                AND (coalesce(json_type(m, '$.Start'), 'NULL') = 'NULL'
+                     OR (json_type(m, '$.Start') IN ('UBIGINT', 'BIGINT') AND try_cast(m ->> '$.Start' AS INTEGER) IS NOT NULL))
+                AND (coalesce(json_type(m, '$.End'), 'NULL') = 'NULL'
+                     OR (json_type(m, '$.End') IN ('UBIGINT', 'BIGINT') AND try_cast(m ->> '$.End' AS INTEGER) IS NOT NULL))
+                AND coalesce(json_type(m, '$.VideoVariants'), 'NULL') IN ('NULL', 'OBJECT')
+                AND (coalesce(json_type(m, '$.VideoVariants.Bitrate'), 'NULL') = 'NULL'
+                     OR (json_type(m, '$.VideoVariants.Bitrate') IN ('UBIGINT', 'BIGINT') AND try_cast(m ->> '$.VideoVariants.Bitrate' AS INTEGER) IS NOT NULL))
+                AND coalesce(json_type(m, '$.Sizes'), 'NULL') IN ('NULL', 'OBJECT')
+                AND coalesce(list_bool_and(list_transform(json_extract(m, '$.Sizes.*'),
+                      lambda z: json_type(z) = 'NULL' OR (json_type(z) = 'OBJECT'
+                        AND (coalesce(json_type(z, '$.Resize'), 'NULL') = 'NULL'
+                             OR (json_type(z, '$.Resize') IN ('UBIGINT', 'BIGINT') AND try_cast(z ->> '$.Resize' AS INTEGER) IS NOT NULL))
+                        AND (coalesce(json_type(z, '$.Width'), 'NULL') = 'NULL'
+                             OR (json_type(z, '$.Width') IN ('UBIGINT', 'BIGINT') AND try_cast(z ->> '$.Width' AS INTEGER) IS NOT NULL))
+                        AND (coalesce(json_type(z, '$.Height'), 'NULL') = 'NULL'
+                             OR (json_type(z, '$.Height') IN ('UBIGINT', 'BIGINT') AND try_cast(z ->> '$.Height' AS INTEGER) IS NOT NULL))))), true)))), true),
+        false) AS ok,
+      e ->> '$.User.ScreenName' AS author
+    FROM (SELECT CASE WHEN json_valid(k.quoted_text) THEN json(k.quoted_text) END AS e)
+  ) q,
+  LATERAL (
+    SELECT
+      coalesce(
+        e IS NOT NULL AND json_type(e) = 'OBJECT'
+        AND coalesce(json_type(e, '$.Favorited'), 'NULL') IN ('NULL', 'BOOLEAN')
+        AND coalesce(json_type(e, '$.Retweeted'), 'NULL') IN ('NULL', 'BOOLEAN')
+        AND coalesce(json_type(e, '$.Retweet'), 'NULL') IN ('NULL', 'BOOLEAN')
+        AND (json_type(e, '$.FavoriteCount') IS NULL OR json_type(e, '$.FavoriteCount') = 'NULL'
+             OR (json_type(e, '$.FavoriteCount') IN ('UBIGINT', 'BIGINT') AND try_cast(e ->> '$.FavoriteCount' AS INTEGER) IS NOT NULL))
+        AND (json_type(e, '$.RetweetCount') IS NULL OR json_type(e, '$.RetweetCount') = 'NULL'
+             OR (json_type(e, '$.RetweetCount') IN ('UBIGINT', 'BIGINT') AND try_cast(e ->> '$.RetweetCount' AS INTEGER) IS NOT NULL))
+        AND coalesce(json_type(e, '$.User'), 'NULL') IN ('NULL', 'OBJECT')
+        AND (json_type(e, '$.User.FollowersCount') IS NULL OR json_type(e, '$.User.FollowersCount') = 'NULL'
+             OR (json_type(e, '$.User.FollowersCount') IN ('UBIGINT', 'BIGINT') AND try_cast(e ->> '$.User.FollowersCount' AS INTEGER) IS NOT NULL))
+        AND (json_type(e, '$.User.FriendsCount') IS NULL OR json_type(e, '$.User.FriendsCount') = 'NULL'
+             OR (json_type(e, '$.User.FriendsCount') IN ('UBIGINT', 'BIGINT') AND try_cast(e ->> '$.User.FriendsCount' AS INTEGER) IS NOT NULL))
+        AND (json_type(e, '$.User.FavouritesCount') IS NULL OR json_type(e, '$.User.FavouritesCount') = 'NULL'
+             OR (json_type(e, '$.User.FavouritesCount') IN ('UBIGINT', 'BIGINT') AND try_cast(e ->> '$.User.FavouritesCount' AS INTEGER) IS NOT NULL))
+        AND (json_type(e, '$.User.StatusesCount') IS NULL OR json_type(e, '$.User.StatusesCount') = 'NULL'
+             OR (json_type(e, '$.User.StatusesCount') IN ('UBIGINT', 'BIGINT') AND try_cast(e ->> '$.User.StatusesCount' AS INTEGER) IS NOT NULL))
+        AND coalesce(json_type(e, '$.User.Verified'), 'NULL') IN ('NULL', 'BOOLEAN')
+        AND coalesce(json_type(e, '$.User.Protected'), 'NULL') IN ('NULL', 'BOOLEAN')
+        AND coalesce(json_type(e, '$.UserMentionEntities'), 'NULL') IN ('NULL', 'ARRAY')
+        AND coalesce(list_bool_and(list_transform(json_extract(e, '$.UserMentionEntities[*]'),
+                                                  lambda m: json_type(m) IN ('OBJECT', 'NULL'))), true)
+        AND coalesce(json_type(e, '$.URLEntities'), 'NULL') IN ('NULL', 'ARRAY')
+        AND coalesce(list_bool_and(list_transform(json_extract(e, '$.URLEntities[*]'),
+              lambda l: json_type(l) = 'NULL' OR (json_type(l) = 'OBJECT'
+                AND (coalesce(json_type(l, '$.Start'), 'NULL') = 'NULL'
+                     OR (json_type(l, '$.Start') IN ('UBIGINT', 'BIGINT') AND try_cast(l ->> '$.Start' AS INTEGER) IS NOT NULL))
+                AND (coalesce(json_type(l, '$.End'), 'NULL') = 'NULL'
+                     OR (json_type(l, '$.End') IN ('UBIGINT', 'BIGINT') AND try_cast(l ->> '$.End' AS INTEGER) IS NOT NULL))))), true)
+        AND coalesce(json_type(e, '$.MediaEntities'), 'NULL') IN ('NULL', 'ARRAY')
+        AND coalesce(list_bool_and(list_transform(json_extract(e, '$.MediaEntities[*]'),
+              lambda m: json_type(m) = 'NULL' OR (json_type(m) = 'OBJECT'
+                AND (coalesce(json_type(m, '$.VideoAspectRatioWidth'), 'NULL') = 'NULL'
+                     OR (json_type(m, '$.VideoAspectRatioWidth') IN ('UBIGINT', 'BIGINT') AND try_cast(m ->> '$.VideoAspectRatioWidth' AS INTEGER) IS NOT NULL))
+                AND (coalesce(json_type(m, '$.VideoAspectRatioHeight'), 'NULL') = 'NULL'
+                     OR (json_type(m, '$.VideoAspectRatioHeight') IN ('UBIGINT', 'BIGINT') AND try_cast(m ->> '$.VideoAspectRatioHeight' AS INTEGER) IS NOT NULL))
+                AND (coalesce(json_type(m, '$.VideoDurationMillis'), 'NULL') = 'NULL'
+                     OR (json_type(m, '$.VideoDurationMillis') IN ('UBIGINT', 'BIGINT') AND try_cast(m ->> '$.VideoDurationMillis' AS INTEGER) IS NOT NULL))
+                AND (coalesce(json_type(m, '$.Start'), 'NULL') = 'NULL'
+                     OR (json_type(m, '$.Start') IN ('UBIGINT', 'BIGINT') AND try_cast(m ->> '$.Start' AS INTEGER) IS NOT NULL))
+                AND (coalesce(json_type(m, '$.End'), 'NULL') = 'NULL'
+                     OR (json_type(m, '$.End') IN ('UBIGINT', 'BIGINT') AND try_cast(m ->> '$.End' AS INTEGER) IS NOT NULL))
+                AND coalesce(json_type(m, '$.VideoVariants'), 'NULL') IN ('NULL', 'OBJECT')
+                AND (coalesce(json_type(m, '$.VideoVariants.Bitrate'), 'NULL') = 'NULL'
+                     OR (json_type(m, '$.VideoVariants.Bitrate') IN ('UBIGINT', 'BIGINT') AND try_cast(m ->> '$.VideoVariants.Bitrate' AS INTEGER) IS NOT NULL))
+                AND coalesce(json_type(m, '$.Sizes'), 'NULL') IN ('NULL', 'OBJECT')
+                AND coalesce(list_bool_and(list_transform(json_extract(m, '$.Sizes.*'),
+                      lambda z: json_type(z) = 'NULL' OR (json_type(z) = 'OBJECT'
+                        AND (coalesce(json_type(z, '$.Resize'), 'NULL') = 'NULL'
+                             OR (json_type(z, '$.Resize') IN ('UBIGINT', 'BIGINT') AND try_cast(z ->> '$.Resize' AS INTEGER) IS NOT NULL))
+                        AND (coalesce(json_type(z, '$.Width'), 'NULL') = 'NULL'
+                             OR (json_type(z, '$.Width') IN ('UBIGINT', 'BIGINT') AND try_cast(z ->> '$.Width' AS INTEGER) IS NOT NULL))
+                        AND (coalesce(json_type(z, '$.Height'), 'NULL') = 'NULL'
+                             OR (json_type(z, '$.Height') IN ('UBIGINT', 'BIGINT') AND try_cast(z ->> '$.Height' AS INTEGER) IS NOT NULL))))), true)))), true),
+        false) AS ok,
+      e ->> '$.User.ScreenName' AS author
+    FROM (SELECT CASE WHEN json_valid(k.retweeted_text) THEN json(k.retweeted_text) END AS e)
+  ) r
+),
+labelled AS (
+  SELECT
+    screen_name,
+    created_ms,
+    CASE
+      WHEN retweet IS NULL THEN NULL
+      WHEN reply_name IS NOT NULL THEN 'reply'
+      WHEN retweet THEN 'retweet'
+      WHEN quoted_ok THEN 'quote'
+      ELSE 'tweet'
+    END AS interaction,
+    reply_name, retweeted_ok, retweeted_author, quoted_author,
+    string_split(regexp_replace(split_part(text, ':', 1), '@+$', ''), '@')[2] AS mention
+  FROM embedded
+),
+timed AS (
+  SELECT *,
+    CASE WHEN created_ms IS NOT NULL
+          AND trunc(created_ms / 1000) BETWEEN -62135596800 AND 253402300799
+         THEN make_timestamp(CAST(trunc(created_ms / 1000) AS BIGINT) * 1000000) END AS created_utc
+  FROM labelled
+)
+SELECT
+  screen_name AS "Source",
+  CASE interaction
+    WHEN 'reply' THEN reply_name
+    WHEN 'retweet' THEN CASE WHEN retweeted_ok THEN retweeted_author ELSE mention END
+    WHEN 'quote' THEN quoted_author
+  END AS "Target",
+  interaction AS "Interaction",
+  strftime(created_utc, '%Y') AS "Year",
+  strftime(created_utc, '%m') AS "Month",
+  strftime(created_utc, '%d') AS "Day"
+FROM timed
+WHERE interaction IN ('reply', 'retweet', 'quote')

@@ -7,6 +7,8 @@ over the same records give the same rows.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,9 @@ from kicau.plans.tables import records
 
 KEY = ["topic", "partition", "offset"]
 
+# The edge table in plain SQL over a ``tweet_records`` view, for cross-checks.
+BUILD_EDGES_SQL = (Path(__file__).with_name("build_edges.sql")).read_text(encoding="utf-8")
+
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every record with its decoded message; embedded statuses stay text (cheaper)."""
