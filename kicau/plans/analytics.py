@@ -260,3 +260,42 @@ __all__ = [
     "retweet_cascades", "retweet_velocity", "trending_targets", "user_activity_sessions",
     "windowed_interaction_counts", "approx_stream_distinct_posts", "stream_dedupe_by_id",
 ]
+
+
+# Plain-SQL statements of the edge aggregations over a ``tweet_records`` view,
+# built on the edge table statement, for cross-checks with another engine.
+_EDGES = f"({core.BUILD_EDGES_SQL})"
+
+EDGE_WEIGHTS_SQL = f"""
+SELECT "Source", "Target", "Interaction", count(*) AS weight,
+       min(make_date(CAST("Year" AS INT), CAST("Month" AS INT), CAST("Day" AS INT))) AS first_day,
+       max(make_date(CAST("Year" AS INT), CAST("Month" AS INT), CAST("Day" AS INT))) AS last_day
+FROM {_EDGES} e
+WHERE "Source" IS NOT NULL AND "Target" IS NOT NULL
+GROUP BY ALL
+"""
+
+USER_DEGREES_SQL = f"""
+WITH e AS (SELECT "Source" AS s, "Target" AS t FROM {_EDGES} x WHERE "Source" IS NOT NULL AND "Target" IS NOT NULL),
+o AS (SELECT s AS "user", count(*) AS out_edges, count(DISTINCT t) AS out_neighbors FROM e GROUP BY s),
+i AS (SELECT t AS "user", count(*) AS in_edges, count(DISTINCT s) AS in_neighbors FROM e GROUP BY t)
+SELECT coalesce(o."user", i."user") AS "user", coalesce(out_edges, 0) AS out_edges,
+       coalesce(in_edges, 0) AS in_edges, coalesce(out_neighbors, 0) AS out_neighbors,
+       coalesce(in_neighbors, 0) AS in_neighbors
+FROM o FULL OUTER JOIN i ON o."user" = i."user"
+"""
+
+RECIPROCAL_PAIRS_SQL = f"""
+WITH e AS (SELECT "Source" AS s, "Target" AS t FROM {_EDGES} x
+           WHERE "Source" IS NOT NULL AND "Target" IS NOT NULL AND "Source" <> "Target"),
+c AS (SELECT least(s, t) AS user_a, greatest(s, t) AS user_b,
+             count(*) FILTER (WHERE s < t) AS a_to_b, count(*) FILTER (WHERE s > t) AS b_to_a
+      FROM e GROUP BY ALL)
+SELECT * FROM c WHERE a_to_b > 0 AND b_to_a > 0
+"""
+
+DAILY_INTERACTION_COUNTS_SQL = f"""
+SELECT "Year", "Month", "Day", "Interaction", count(*) AS edges, count(DISTINCT "Source") AS distinct_sources
+FROM {_EDGES} e
+GROUP BY ALL
+"""

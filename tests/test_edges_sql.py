@@ -17,3 +17,18 @@ def test_edges_match_the_sql_statement(spark, folder):
     want = collections.Counter(con.execute(core.BUILD_EDGES_SQL).fetchall())
     got = collections.Counter(tuple(r) for r in core.build_edges(spark, path).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("edge_weights", "EDGE_WEIGHTS_SQL"), ("user_degrees", "USER_DEGREES_SQL"),
+    ("reciprocal_pairs", "RECIPROCAL_PAIRS_SQL"), ("daily_interaction_counts", "DAILY_INTERACTION_COUNTS_SQL"),
+])
+def test_edge_aggregations_match_their_sql(spark, name, sql):
+    from kicau.plans import analytics
+
+    path = data_dir("sf0.01")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW tweet_records AS SELECT * FROM '{path}/tweet_records.parquet'")
+    want = collections.Counter(con.execute(getattr(analytics, sql)).fetchall())
+    got = collections.Counter(tuple(r) for r in getattr(analytics, name)(spark, path).collect())
+    assert got == want
