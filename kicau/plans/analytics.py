@@ -17,7 +17,7 @@ from kicau.operators.graph_tables import build_edges as edges_op, build_nodes as
 from kicau.operators.posts import filter_language, flatten_posts, kept_posts
 from kicau.plans import core
 from kicau.plans.ingest import record_stream
-from kicau.plans.tables import account_reviews, archive_lines, records
+from kicau.plans.tables import account_reviews, archive_lines
 from kicau.session import new_run_dir
 from kicau.sources.archive import clean_lines
 from kicau.streaming import stateful

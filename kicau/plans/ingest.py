@@ -8,7 +8,6 @@ the written files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kicau import schemas
 from kicau.operators.posts import kept_posts
@@ -19,7 +18,7 @@ from kicau.sources.archive import clean_lines
 from kicau.sources.broker import as_glob, landed_records_stream, select_topics, split_topics
 from kicau.streaming import feeds
 from kicau.streaming.ingest import (
-    Layout, await_all, drain, landed_summary, read_graph, start_ingest, stop_all,
+    Layout, await_all, drain, landed_summary, start_ingest,
 )
 from kicau.streaming.sinks import (
     console_preview as console_sink, read_table, write_table, write_table_stream,
@@ -160,5 +159,5 @@ def multi_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
 __all__ = [
     "stream_edges", "stream_nodes", "graph_ingest_parquet", "graph_ingest_csv", "periodic_ingest",
     "write_parquet_partitioned", "write_csv_partitioned", "read_tweet_records", "console_preview",
-    "archive_backfill", "multi_feed_ingest", "read_graph", "F",
+    "archive_backfill", "multi_feed_ingest",
 ]
