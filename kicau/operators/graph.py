@@ -1,12 +1,16 @@
 """Graph analyses over the edge table, as iterative DataFrame jobs.
 
 Vertices are user names (exact text); arcs come from edges whose Source and
-Target are both known. Each algorithm is a loop of joins and groupings on
-vertex-keyed DataFrames. Every iteration's state is written out with a
-reliable ``checkpoint()`` (in the session's shared checkpoint folder), which
-cuts the lineage so a lost executor recomputes one step, not the whole loop.
-Loop control needs one small aggregate per step (a count or a maximum), the
-only thing that reaches the driver.
+Target are both known. Every algorithm first writes the named (Source,
+Target) pairs once, so the records are decoded a single time, and then loops
+over joins and groupings on vertex-keyed DataFrames.
+
+Iteration state is cached in memory and materialised by the step's own
+convergence aggregate (a count or a maximum: the only thing that reaches the
+driver); every second step it is also written with a reliable
+``checkpoint()`` into the session's shared checkpoint folder. Lineage
+therefore stays two steps long, and a lost executor costs at most those
+steps.
 
 Hot vertices (an account everyone retweets) would skew the per-vertex
 groupings; all of them aggregate with partial (map-side) combining, and
@@ -26,6 +30,37 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+class _Steps:
+    """Iteration state cached in memory, written reliably every ``every`` steps.
+
+    Caching does not shorten a DataFrame's logical plan, only a checkpoint
+    does; a step that reads the previous state k times multiplies the plan by
+    k, so the plan grows as k ** every between checkpoints.
+    """
+
+    def __init__(self, every: int = 2):
+        self.every = every
+        self.done = 0
+        self.held: DataFrame | None = None
+
+    def settle(self, state: DataFrame) -> DataFrame:
+        """Take a persisted state that an action has just materialised."""
+        self.done += 1
+        if self.done % self.every == 0:
+            written = state.checkpoint(eager=True)
+            state.unpersist()
+            state = written
+        if self.held is not None:
+            self.held.unpersist()
+        self.held = state if state.is_cached else None
+        return state
+
+
+def named_pairs(edges: DataFrame) -> DataFrame:
+    """Source and Target of every edge with both names, written once."""
+    return _cut(named_edges(edges).select("Source", "Target"))
+
+
 def vertices(edges: DataFrame) -> DataFrame:
     """Every name appearing as Source or Target of a named edge."""
     e = named_edges(edges)
@@ -57,7 +92,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
 
     Iterates until no score changes by more than ``tol`` relative to itself.
     """
-    v = _cut(vertices(edges))
+    edges = named_pairs(edges)
+    v = vertices(edges)
     n = v.count()
     if n == 0:
         return v.select(F.col("id").alias("user"), F.lit(0.0).alias("pagerank"))
@@ -69,24 +105,23 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
         "id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("pr")
     ))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("pr")).first()[0] or 0.0
+    steps = _Steps()
     for _ in range(max_iter):
         contrib = ranks.join(trans, ranks["id"] == trans["src"]).groupBy("dst").agg(
             F.sum(F.col("pr") * F.col("p")).alias("c")
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        new = _cut(
-            ranks.join(contrib, ranks["id"] == contrib["dst"], "left").select(
-                "id", "has_out", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("pr"),
-                F.col("pr").alias("old"),
-            )
-        )
-        # One pass gives both the convergence test and the next dangling mass.
+        new = ranks.join(contrib, ranks["id"] == contrib["dst"], "left").select(
+            "id", "has_out", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("pr"),
+            F.col("pr").alias("old"),
+        ).persist()
+        # One pass gives the convergence test and the next dangling mass.
         change, dangling = new.agg(
             F.max(F.abs(F.col("pr") - F.col("old")) / F.col("pr")),
             F.sum(F.when(~F.col("has_out"), F.col("pr"))),
         ).first()
         dangling = dangling or 0.0
-        ranks = new.drop("old")
+        ranks = steps.settle(new).drop("old")
         if change is not None and change < tol:
             break
     return ranks.select(F.col("id").alias("user"), F.col("pr").alias("pagerank"))
@@ -94,19 +129,18 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
 
 def _min_label_fixpoint(labels: DataFrame, arcs: DataFrame, max_iter: int = 10_000) -> DataFrame:
     """Repeat label(v) = min(label(v), label(u) for arcs u -> v) until nothing changes."""
+    steps = _Steps()
     for _ in range(max_iter):
         offered = (
             labels.join(arcs, labels["id"] == arcs["src"])
             .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer"))
         )
-        new = _cut(
-            labels.join(offered, "id", "left").select(
-                "id", F.least("label", F.coalesce("offer", F.col("label"))).alias("label"),
-                (F.col("offer") < F.col("label")).alias("moved"),
-            )
-        )
+        new = labels.join(offered, "id", "left").select(
+            "id", F.least("label", F.coalesce("offer", F.col("label"))).alias("label"),
+            (F.col("offer") < F.col("label")).alias("moved"),
+        ).persist()
         moved = new.where("moved").count()
-        labels = new.drop("moved")
+        labels = steps.settle(new).drop("moved")
         if moved == 0:
             break
     return labels
@@ -121,6 +155,7 @@ def _with_sizes(labels: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Weakly connected components, labelled by their smallest name (code point order)."""
+    edges = named_pairs(edges)
     labels = _cut(vertices(edges).select("id", F.col("id").alias("label")))
     arcs = _cut(undirected_pairs(edges))
     return _with_sizes(_min_label_fixpoint(labels, arcs))
@@ -130,51 +165,59 @@ def strongly_connected_components(edges: DataFrame, max_rounds: int = 10_000) ->
     """Strongly connected components, labelled by their smallest name.
 
     Each round first trims vertices without in- or out-arcs among those left
-    (each is its own component), then colours every vertex with the smallest
-    name that reaches it; the vertices of colour c that reach c back form the
-    component of c, and are removed.
+    (each is its own component). When nothing can be trimmed, every vertex is
+    coloured with the smallest name that reaches it; the vertices of colour c
+    that reach c back form the component of c, and are removed.
     """
+    edges = named_pairs(edges)
     remaining = _cut(vertices(edges))
+    left = remaining.count()
     arcs = _cut(simple_arcs(edges))
     found = []
     for _ in range(max_rounds):
-        live = arcs.join(remaining.select(F.col("id").alias("src")), "src", "left_semi").join(
-            remaining.select(F.col("id").alias("dst")), "dst", "left_semi"
+        if left == 0:
+            break
+        live = _cut(
+            arcs.join(remaining.select(F.col("id").alias("src")), "src", "left_semi")
+            .join(remaining.select(F.col("id").alias("dst")), "dst", "left_semi")
         )
-        live = _cut(live)
         has_in = live.select(F.col("dst").alias("id")).distinct()
         has_out = live.select(F.col("src").alias("id")).distinct()
         core = _cut(remaining.join(has_in, "id", "left_semi").join(has_out, "id", "left_semi"))
-        trimmed = remaining.join(core, "id", "left_anti").select("id", F.col("id").alias("label"))
-        found.append(_cut(trimmed))
-        if core.count() == 0:
-            break
-        if core.count() < remaining.count():
-            remaining = core
+        in_core = core.count()
+        if in_core < left:
+            found.append(remaining.join(core, "id", "left_anti").select("id", F.col("id").alias("label")))
+            found[-1] = _cut(found[-1])
+            remaining, left = core, in_core
             continue
-        colour = _min_label_fixpoint(core.select("id", F.col("id").alias("label")), live)
-        colour = _cut(colour)
-        same = (
+        colour = _cut(_min_label_fixpoint(core.select("id", F.col("id").alias("label")), live))
+        same = _cut(
             live.join(colour.select(F.col("id").alias("src"), F.col("label").alias("ls")), "src")
             .join(colour.select(F.col("id").alias("dst"), F.col("label").alias("ld")), "dst")
             .where(F.col("ls") == F.col("ld")).select("src", "dst")
         )
-        same = _cut(same)
-        reached = _cut(colour.where(F.col("id") == F.col("label")))
+        reached = colour.where(F.col("id") == F.col("label")).persist()
+        size = reached.count()
+        steps = _Steps()
         while True:
             step = (
                 same.join(reached.select(F.col("id").alias("dst"), "label"), "dst")
                 .select(F.col("src").alias("id"), "label")
                 .join(reached.select("id"), "id", "left_anti").distinct()
+                .persist()
             )
-            step = _cut(step)
-            if step.count() == 0:
+            grown = step.count()
+            if grown == 0:
+                step.unpersist()
                 break
-            reached = _cut(reached.unionByName(step))
+            size += grown
+            reached = reached.unionByName(step).persist()
+            reached.count()
+            reached = steps.settle(reached)
+        reached = _cut(reached)
         found.append(reached)
         remaining = _cut(core.join(reached, "id", "left_anti"))
-        if remaining.count() == 0:
-            break
+        left = in_core - size
     labels = found[0]
     for f in found[1:]:
         labels = labels.unionByName(f)
@@ -183,13 +226,14 @@ def strongly_connected_components(edges: DataFrame, max_rounds: int = 10_000) ->
 
 def label_propagation(edges: DataFrame, rounds: int = 5) -> DataFrame:
     """Synchronous weighted label propagation; ties go to the smallest label."""
-    e = named_edges(edges).where(F.col("Source") != F.col("Target"))
+    e = named_pairs(edges).where(F.col("Source") != F.col("Target"))
     lo, hi = F.least("Source", "Target"), F.greatest("Source", "Target")
     pair_w = e.groupBy(lo.alias("a"), hi.alias("b")).agg(F.count(F.lit(1)).alias("w"))
     adj = _cut(pair_w.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w").union(
         pair_w.select(F.col("b").alias("src"), F.col("a").alias("dst"), "w")
     ))
     labels = _cut(vertices(edges).select("id", F.col("id").alias("label")))
+    steps = _Steps()
     for _ in range(rounds):
         votes = (
             adj.join(labels, adj["src"] == labels["id"])
@@ -198,11 +242,11 @@ def label_propagation(edges: DataFrame, rounds: int = 5) -> DataFrame:
         best = votes.groupBy("id").agg(
             F.min(F.struct((-F.col("score")).alias("neg"), F.col("label").alias("label"))).alias("b")
         )
-        labels = _cut(
-            labels.join(best, "id", "left").select(
-                "id", F.coalesce(F.col("b.label"), F.col("label")).alias("label")
-            )
-        )
+        new = labels.join(best, "id", "left").select(
+            "id", F.coalesce(F.col("b.label"), F.col("label")).alias("label")
+        ).persist()
+        new.count()
+        labels = steps.settle(new)
     return labels.select(F.col("id").alias("user"), F.col("label").alias("community"))
 
 
@@ -212,6 +256,7 @@ def _degrees(pairs: DataFrame) -> DataFrame:
 
 def triangle_count(edges: DataFrame) -> DataFrame:
     """Per user: neighbours in the simple undirected graph, and triangles through it."""
+    edges = named_pairs(edges)
     pairs = _cut(undirected_pairs(edges))
     deg = _cut(_degrees(pairs))
     ranked = (
@@ -242,11 +287,13 @@ def triangle_count(edges: DataFrame) -> DataFrame:
 
 def k_core(edges: DataFrame, max_iter: int = 10_000) -> DataFrame:
     """Core number of every user, by iterating the neighbourhood h-index from the degree."""
+    edges = named_pairs(edges)
     pairs = _cut(undirected_pairs(edges))
     core = _cut(
         vertices(edges).join(_degrees(pairs), "id", "left")
         .select("id", F.coalesce("degree", F.lit(0)).alias("core"))
     )
+    steps = _Steps()
     for _ in range(max_iter):
         nb = (
             pairs.join(core.select(F.col("id").alias("dst"), F.col("core").alias("c")), "dst")
@@ -256,14 +303,12 @@ def k_core(edges: DataFrame, max_iter: int = 10_000) -> DataFrame:
         h = nb.withColumn("at_least", F.sum("n").over(w)).groupBy("id").agg(
             F.max(F.least("c", "at_least")).alias("h")
         )
-        new = _cut(
-            core.join(h, "id", "left").select(
-                "id", F.least("core", F.coalesce("h", F.lit(0))).alias("core"),
-                (F.coalesce("h", F.lit(0)) < F.col("core")).alias("moved"),
-            )
-        )
+        new = core.join(h, "id", "left").select(
+            "id", F.least("core", F.coalesce("h", F.lit(0))).alias("core"),
+            (F.coalesce("h", F.lit(0)) < F.col("core")).alias("moved"),
+        ).persist()
         moved = new.where("moved").count()
-        core = new.drop("moved")
+        core = steps.settle(new).drop("moved")
         if moved == 0:
             break
     return core.select(F.col("id").alias("user"), F.col("core").cast("int").alias("core"))
@@ -271,18 +316,24 @@ def k_core(edges: DataFrame, max_iter: int = 10_000) -> DataFrame:
 
 def hops_from(edges: DataFrame, start: str, max_iter: int = 10_000) -> DataFrame:
     """Users reachable from ``start`` along directed arcs, with the fewest hops."""
+    edges = named_pairs(edges)
     arcs = _cut(simple_arcs(edges))
     seen = _cut(vertices(edges).where(F.col("id") == F.lit(start)).select("id", F.lit(0).alias("hops")))
     frontier = seen
+    steps = _Steps()
     for depth in range(1, max_iter + 1):
         nxt = (
             frontier.join(arcs, frontier["id"] == arcs["src"]).select(F.col("dst").alias("id")).distinct()
             .join(seen, "id", "left_anti").select("id", F.lit(depth).alias("hops"))
-        )
-        frontier = _cut(nxt)
-        if frontier.count() == 0:
+        ).persist()
+        if nxt.count() == 0:
+            nxt.unpersist()
             break
-        seen = _cut(seen.unionByName(frontier))
+        grown = seen.unionByName(nxt).persist()
+        grown.count()
+        seen = steps.settle(grown)
+        frontier = _cut(nxt)
+        nxt.unpersist()
     return seen.select(F.col("id").alias("user"), F.col("hops").cast("int").alias("hops"))
 
 
@@ -298,39 +349,49 @@ def most_active_source(edges: DataFrame) -> str | None:
 def hits(edges: DataFrame, tol: float = 1e-9, max_iter: int = 1000) -> DataFrame:
     """Hub and authority scores of the simple directed graph, each scaled to unit length.
 
-    Scaling the authorities before computing hubs only scales the hubs, so
-    each round computes both unscaled and normalises them with one pass.
+    Scaling the authorities before computing hubs only scales the hubs, so a
+    round computes both unscaled and scales them afterwards. One aggregate
+    per round gives both lengths and how far the previous round moved the
+    scaled scores, which is the convergence test.
     """
+    edges = named_pairs(edges)
     arcs = _cut(simple_arcs(edges))
     verts = _cut(vertices(edges))
-    scores = _cut(verts.select("id", F.lit(1.0).alias("hub"), F.lit(1.0).alias("auth")))
+    scores = _cut(verts.select(
+        "id", F.lit(1.0).alias("hub"), F.lit(1.0).alias("auth"),
+        F.lit(None).cast("double").alias("moved"),
+    ))
+    steps = _Steps()
     for _ in range(max_iter):
         auth = arcs.join(scores.select(F.col("id").alias("src"), "hub"), "src").groupBy(
             F.col("dst").alias("id")).agg(F.sum("hub").alias("a"))
         a = verts.join(auth, "id", "left").select("id", F.coalesce("a", F.lit(0.0)).alias("a"))
         hub = arcs.join(a.select(F.col("id").alias("dst"), "a"), "dst").groupBy(
             F.col("src").alias("id")).agg(F.sum("a").alias("h"))
-        both = _cut(
+        raw = (
             a.join(hub, "id", "left")
-            .join(scores.select("id", F.col("hub").alias("old_hub"), F.col("auth").alias("old_auth")), "id")
-            .select("id", "a", F.coalesce("h", F.lit(0.0)).alias("h"), "old_hub", "old_auth")
+            .join(scores.select("id", F.col("hub").alias("old_hub"), F.col("auth").alias("old_auth"), "moved"), "id")
+            .select("id", "a", F.coalesce("h", F.lit(0.0)).alias("h"), "old_hub", "old_auth", "moved")
+            .persist()
         )
-        na, nh = both.agg(F.sqrt(F.sum(F.col("a") ** 2)), F.sqrt(F.sum(F.col("h") ** 2))).first()
-        new = both.select(
-            "id", (F.col("h") / F.lit(nh or 1.0)).alias("hub"), (F.col("a") / F.lit(na or 1.0)).alias("auth"),
-            "old_hub", "old_auth",
+        na, nh, moved = raw.agg(
+            F.sqrt(F.sum(F.col("a") ** 2)), F.sqrt(F.sum(F.col("h") ** 2)), F.max("moved")
+        ).first()
+        raw = steps.settle(raw)
+        hub_s = F.col("h") / F.lit(nh or 1.0)
+        auth_s = F.col("a") / F.lit(na or 1.0)
+        scores = raw.select(
+            "id", hub_s.alias("hub"), auth_s.alias("auth"),
+            F.greatest(F.abs(hub_s - F.col("old_hub")), F.abs(auth_s - F.col("old_auth"))).alias("moved"),
         )
-        change = new.agg(
-            F.max(F.greatest(F.abs(F.col("hub") - F.col("old_hub")), F.abs(F.col("auth") - F.col("old_auth"))))
-        ).first()[0]
-        scores = new.select("id", "hub", "auth")
-        if change is not None and change < tol:
+        if moved is not None and moved < tol:
             break
     return scores.select(F.col("id").alias("user"), "hub", F.col("auth").alias("authority"))
 
 
 def two_hop_reach(edges: DataFrame) -> DataFrame:
     """Per user: distinct users one arc away, and distinct users within two arcs."""
+    edges = named_pairs(edges)
     arcs = _cut(simple_arcs(edges))
     one = arcs.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("one_hop"))
     second = (
