@@ -34,8 +34,107 @@ from kicau.plans.tables import records
 
 KEY = ["topic", "partition", "offset"]
 
-# The edge table in plain SQL over a ``tweet_records`` view, for cross-checks.
-BUILD_EDGES_SQL = (Path(__file__).with_name("build_edges.sql")).read_text(encoding="utf-8")
+# Kept posts, the edge table and the node table in plain SQL over a
+# ``tweet_records`` view, for cross-checks with another engine (DuckDB).
+KEPT_POSTS_SQL = (Path(__file__).with_name("kept_posts.sql")).read_text(encoding="utf-8")
+
+BUILD_EDGES_SQL = f"""
+WITH kept AS ({KEPT_POSTS_SQL}),
+labelled AS (
+  SELECT
+    screen_name, created_ms,
+    CASE
+      WHEN retweet IS NULL THEN NULL
+      WHEN reply_name IS NOT NULL THEN 'reply'
+      WHEN retweet THEN 'retweet'
+      WHEN quoted_ok THEN 'quote'
+      ELSE 'tweet'
+    END AS interaction,
+    reply_name, retweeted_ok, retweeted_author, quoted_author,
+    string_split(regexp_replace(split_part(text, ':', 1), '@+$', ''), '@')[2] AS mention
+  FROM kept
+),
+timed AS (
+  SELECT *,
+    CASE WHEN created_ms IS NOT NULL
+          AND trunc(created_ms / 1000) BETWEEN -62135596800 AND 253402300799
+         THEN make_timestamp(CAST(trunc(created_ms / 1000) AS BIGINT) * 1000000) END AS created_utc
+  FROM labelled
+)
+SELECT
+  screen_name AS "Source",
+  CASE interaction
+    WHEN 'reply' THEN reply_name
+    WHEN 'retweet' THEN CASE WHEN retweeted_ok THEN retweeted_author ELSE mention END
+    WHEN 'quote' THEN quoted_author
+  END AS "Target",
+  interaction AS "Interaction",
+  strftime(created_utc, '%Y') AS "Year",
+  strftime(created_utc, '%m') AS "Month",
+  strftime(created_utc, '%d') AS "Day"
+FROM timed
+WHERE interaction IN ('reply', 'retweet', 'quote')
+"""
+
+
+def _packed_sql(status: str, ok: str) -> str:
+    # Fourteen strings of a parsed embedded status, null when a count, the
+    # retweet flag or an author figure is missing; rendered as '[a, b,, d]'.
+    def num(path: str) -> str:
+        return f"CAST(try_cast({status} ->> '{path}' AS INTEGER) AS VARCHAR)"
+
+    def flag(path: str) -> str:
+        return f"CASE WHEN json_type({status}, '{path}') = 'BOOLEAN' THEN {status} ->> '{path}' END"
+
+    created = (
+        f"CASE WHEN regexp_full_match({status} ->> '$.CreatedAt', '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
+        f"AND try_cast(trunc(try_cast({status} ->> '$.CreatedAt' AS DECIMAL(38,6)) / 1000) AS BIGINT) "
+        f"BETWEEN -62135596800 AND 253402300799 "
+        f"THEN strftime(make_timestamp(try_cast(trunc(try_cast({status} ->> '$.CreatedAt' AS DECIMAL(38,6)) / 1000) AS BIGINT) * 1000000), "
+        f"'%Y-%m-%d %H:%M:%S') END"
+    )
+    items = [
+        created, f"{status} ->> '$.Id'", f"{status} ->> '$.Text'", f"{status} ->> '$.InReplyToScreenName'",
+        num("$.RetweetCount"), num("$.FavoriteCount"), flag("$.Retweet"), f"{status} ->> '$.Lang'",
+        f"{status} ->> '$.User.ScreenName'", num("$.User.FollowersCount"), num("$.User.FriendsCount"),
+        num("$.User.FavouritesCount"), num("$.User.StatusesCount"), flag("$.User.Verified"),
+    ]
+    required = " AND ".join(f"({items[i]}) IS NOT NULL" for i in (4, 5, 6, 9, 10, 11, 12, 13))
+    packed = "[" + ", ".join(items) + "]"
+    return (
+        f"CASE WHEN {ok} AND {required} THEN '[' || coalesce(({packed})[1], '') || "
+        f"array_to_string(list_transform(({packed})[2:14], lambda x: CASE WHEN x IS NULL THEN ',' "
+        f"ELSE ', ' || x END), '') || ']' END"
+    )
+
+
+BUILD_NODES_SQL = f"""
+WITH kept AS ({KEPT_POSTS_SQL}),
+timed AS (
+  SELECT *,
+    CASE WHEN created_ms IS NOT NULL
+          AND trunc(created_ms / 1000) BETWEEN -62135596800 AND 253402300799
+         THEN make_timestamp(CAST(trunc(created_ms / 1000) AS BIGINT) * 1000000) END AS created_utc
+  FROM kept
+)
+SELECT
+  created_utc AS "CreatedAt",
+  p ->> '$.Id' AS "TweetId",
+  text AS "Text",
+  screen_name AS "ScreenName",
+  try_cast(p ->> '$.User.FollowersCount' AS INTEGER) AS "FollowersCount",
+  try_cast(p ->> '$.User.FriendsCount' AS INTEGER) AS "FriendsCount",
+  try_cast(p ->> '$.User.FavouritesCount' AS INTEGER) AS "FavouritesCount",
+  try_cast(p ->> '$.User.StatusesCount' AS INTEGER) AS "StatusesCount",
+  CASE WHEN json_type(p, '$.User.Verified') = 'BOOLEAN' THEN (p ->> '$.User.Verified') = 'true' END AS "Verified",
+  p ->> '$.Lang' AS "Lang",
+  {_packed_sql("retweeted", "retweeted_ok")} AS "RetweetObject",
+  {_packed_sql("quoted", "quoted_ok")} AS "QuoteObject",
+  strftime(created_utc, '%Y') AS "Year",
+  strftime(created_utc, '%m') AS "Month",
+  strftime(created_utc, '%d') AS "Day"
+FROM timed
+"""
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
--- The edge table stated in plain DuckDB SQL over the view tweet_records.
--- Used to cross-check the Spark job with another engine: a message decodes
+-- Kept posts stated in plain DuckDB SQL over the view tweet_records, with
+-- whether their quoted and retweeted statuses parse. Used to cross-check the
+-- Spark jobs with another engine: a message decodes
 -- when it is UTF-8 JSON whose root object holds a payload object and every
 -- declared field has its declared JSON type (integers in range, booleans,
 -- objects, arrays of objects); an embedded status parses under the same rule.
@@ -57,8 +58,8 @@ kept AS (
 embedded AS (
   SELECT
     k.*,
-    q.ok AS quoted_ok, q.author AS quoted_author,
-    r.ok AS retweeted_ok, r.author AS retweeted_author
+    q.ok AS quoted_ok, q.author AS quoted_author, q.status AS quoted,
+    r.ok AS retweeted_ok, r.author AS retweeted_author, r.status AS retweeted
   FROM kept k,
   LATERAL (
     SELECT
@@ -118,7 +119,7 @@ embedded AS (
                         AND (coalesce(json_type(z, '$.Height'), 'NULL') = 'NULL'
                              OR (json_type(z, '$.Height') IN ('UBIGINT', 'BIGINT') AND try_cast(z ->> '$.Height' AS INTEGER) IS NOT NULL))))), true)))), true),
         false) AS ok,
-      e ->> '$.User.ScreenName' AS author
+      e ->> '$.User.ScreenName' AS author, e AS status
     FROM (SELECT CASE WHEN json_valid(k.quoted_text) THEN json(k.quoted_text) END AS e)
   ) q,
   LATERAL (
@@ -179,42 +180,8 @@ embedded AS (
                         AND (coalesce(json_type(z, '$.Height'), 'NULL') = 'NULL'
                              OR (json_type(z, '$.Height') IN ('UBIGINT', 'BIGINT') AND try_cast(z ->> '$.Height' AS INTEGER) IS NOT NULL))))), true)))), true),
         false) AS ok,
-      e ->> '$.User.ScreenName' AS author
+      e ->> '$.User.ScreenName' AS author, e AS status
     FROM (SELECT CASE WHEN json_valid(k.retweeted_text) THEN json(k.retweeted_text) END AS e)
   ) r
-),
-labelled AS (
-  SELECT
-    screen_name,
-    created_ms,
-    CASE
-      WHEN retweet IS NULL THEN NULL
-      WHEN reply_name IS NOT NULL THEN 'reply'
-      WHEN retweet THEN 'retweet'
-      WHEN quoted_ok THEN 'quote'
-      ELSE 'tweet'
-    END AS interaction,
-    reply_name, retweeted_ok, retweeted_author, quoted_author,
-    string_split(regexp_replace(split_part(text, ':', 1), '@+$', ''), '@')[2] AS mention
-  FROM embedded
-),
-timed AS (
-  SELECT *,
-    CASE WHEN created_ms IS NOT NULL
-          AND trunc(created_ms / 1000) BETWEEN -62135596800 AND 253402300799
-         THEN make_timestamp(CAST(trunc(created_ms / 1000) AS BIGINT) * 1000000) END AS created_utc
-  FROM labelled
 )
-SELECT
-  screen_name AS "Source",
-  CASE interaction
-    WHEN 'reply' THEN reply_name
-    WHEN 'retweet' THEN CASE WHEN retweeted_ok THEN retweeted_author ELSE mention END
-    WHEN 'quote' THEN quoted_author
-  END AS "Target",
-  interaction AS "Interaction",
-  strftime(created_utc, '%Y') AS "Year",
-  strftime(created_utc, '%m') AS "Month",
-  strftime(created_utc, '%d') AS "Day"
-FROM timed
-WHERE interaction IN ('reply', 'retweet', 'quote')
+SELECT * FROM embedded

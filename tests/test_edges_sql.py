@@ -1,4 +1,4 @@
-"""The Spark edge table against its plain-SQL statement run by DuckDB."""
+"""The Spark graph tables and edge aggregations against plain-SQL statements run by DuckDB."""
 
 import collections
 
@@ -10,12 +10,15 @@ from tests.conftest import data_dir
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
-def test_edges_match_the_sql_statement(spark, folder):
+@pytest.mark.parametrize("table", ["edges", "nodes"])
+def test_graph_tables_match_their_sql(spark, folder, table):
     path = data_dir(folder)
     con = duckdb.connect()
     con.execute(f"CREATE VIEW tweet_records AS SELECT * FROM '{path}/tweet_records.parquet'")
-    want = collections.Counter(con.execute(core.BUILD_EDGES_SQL).fetchall())
-    got = collections.Counter(tuple(r) for r in core.build_edges(spark, path).collect())
+    sql = core.BUILD_EDGES_SQL if table == "edges" else core.BUILD_NODES_SQL
+    job = core.build_edges if table == "edges" else core.build_nodes
+    want = collections.Counter(con.execute(sql).fetchall())
+    got = collections.Counter(tuple(r) for r in job(spark, path).collect())
     assert got == want
 
 
