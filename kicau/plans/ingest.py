@@ -125,7 +125,7 @@ def read_tweet_records(spark: SparkSession, folder: str, topics=None) -> DataFra
 
 
 def console_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """Print the edge stream's micro-batches to the driver's output; returns per-batch row counts."""
+    """Print the edge stream's micro-batches to the Spark driver's output; returns per-batch row counts."""
     edges = build_edges(kept_posts(record_stream(spark, folder)))
     q = console_sink(edges, trigger="1 minute")
     drain(spark, [q])

@@ -122,7 +122,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
 
 
 def console_preview(table: DataFrame, mode: str = "append", trigger: str = "1 minute", rows: int = 20) -> StreamingQuery:
-    """Print each micro-batch, truncated, to the driver's output for a quick look."""
+    """Print each micro-batch, truncated, to the Spark driver's output for a quick look."""
     return (
         table.writeStream.format("console")
         .outputMode(mode)

@@ -29,6 +29,7 @@ def test_current_verdicts(spark):
     def t(d):
         return dt.datetime(2026, 4, d, tzinfo=UTC)
 
+    # Made-up reviews of made-up accounts.
     rows = [
         (1, "u1", "a", t(1), "organic", "manual", None),
         (2, "u1", "a", t(3), "automated", "sweep", None),
@@ -71,6 +72,7 @@ def test_sessions_split_only_after_more_than_the_gap(spark):
 
 
 def test_reciprocal_pairs_and_degrees(spark):
+    # Made-up edges between made-up users.
     rows = [("a", "b"), ("a", "b"), ("b", "a"), ("a", "c"), ("c", "c"), ("d", None)]
     edges = spark.createDataFrame(
         [(s, t, "reply", "2026", "03", "28") for s, t in rows],
@@ -83,6 +85,7 @@ def test_reciprocal_pairs_and_degrees(spark):
 
 def test_trending_targets_rank_ten_with_name_ties(spark):
     ts = dt.datetime(2026, 3, 28, 10, 5, tzinfo=UTC)
+    # Made-up retweets: 30 edges spread over 12 targets in one hour.
     rows = [(f"s{i}", f"t{i % 12}", "retweet", ts) for i in range(30)]
     edges = spark.createDataFrame(rows, "ScreenName string, Target string, Interaction string, CreatedAt timestamp")
     got = activity.trending_targets(edges).orderBy("rank").collect()
