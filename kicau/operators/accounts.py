@@ -205,7 +205,7 @@ ranked AS (
                             ORDER BY reviewed_at DESC, review_id DESC) AS r
   FROM reviews WHERE verdict IS NOT NULL
 )
-SELECT u.user_id, k.verdict, k.reviewed_at, u.reviews
+SELECT u.user_id, k.verdict, CAST(k.reviewed_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS reviewed_at, u.reviews
 FROM (SELECT user_id, count(DISTINCT review_id) AS reviews FROM reviews GROUP BY user_id) u
 LEFT JOIN ranked k ON k.user_id = u.user_id AND k.r = 1
 """

@@ -299,3 +299,63 @@ SELECT "Year", "Month", "Day", "Interaction", count(*) AS edges, count(DISTINCT
 FROM {_EDGES} e
 GROUP BY ALL
 """
+
+_KEPT = f"({core.KEPT_POSTS_SQL})"
+_NODES = f"({core.BUILD_NODES_SQL})"
+
+CLASSIFY_INTERACTIONS_SQL = f"""
+SELECT p ->> '$.Id' AS "TweetId", screen_name AS "ScreenName",
+       CASE WHEN retweet IS NULL THEN NULL
+            WHEN reply_name IS NOT NULL THEN 'reply'
+            WHEN retweet THEN 'retweet'
+            WHEN quoted_ok THEN 'quote'
+            ELSE 'tweet' END AS "Interaction"
+FROM {_KEPT} k
+"""
+
+VERIFIED_SHARE_DAILY_SQL = f"""
+SELECT "Year", "Month", "Day", count(*) AS posts,
+       count(*) FILTER (WHERE "Verified") AS verified_posts,
+       count(*) FILTER (WHERE "Verified" IS NULL) AS unknown,
+       count(*) FILTER (WHERE "Verified") / count(*) AS share
+FROM {_NODES} n
+GROUP BY ALL
+"""
+
+USER_INTERACTION_SUMMARY_SQL = f"""
+WITH e AS (SELECT * FROM {_EDGES} x),
+names AS (
+  SELECT screen_name AS "user" FROM {_KEPT} k WHERE screen_name IS NOT NULL
+  UNION SELECT "Target" FROM e WHERE "Target" IS NOT NULL
+),
+posts AS (SELECT screen_name AS "user", count(*) AS n FROM {_KEPT} k GROUP BY 1),
+sent AS (
+  SELECT "Source" AS "user",
+         count(*) FILTER (WHERE "Interaction" = 'reply') AS replies,
+         count(*) FILTER (WHERE "Interaction" = 'retweet') AS retweets,
+         count(*) FILTER (WHERE "Interaction" = 'quote') AS quotes
+  FROM e GROUP BY 1
+),
+targeted AS (SELECT "Target" AS "user", count(*) AS n FROM e GROUP BY 1)
+SELECT names."user", coalesce(posts.n, 0) AS posts, coalesce(replies, 0) AS replies,
+       coalesce(retweets, 0) AS retweets, coalesce(quotes, 0) AS quotes, coalesce(targeted.n, 0) AS targeted
+FROM names
+LEFT JOIN posts ON posts."user" = names."user"
+LEFT JOIN sent ON sent."user" = names."user"
+LEFT JOIN targeted ON targeted."user" = names."user"
+"""
+
+MENTION_EDGES_SQL = f"""
+WITH k AS (
+  SELECT *, CASE WHEN created_ms IS NOT NULL
+                  AND trunc(created_ms / 1000) BETWEEN -62135596800 AND 253402300799
+                 THEN make_timestamp(CAST(trunc(created_ms / 1000) AS BIGINT) * 1000000) END AS created_utc
+  FROM {_KEPT} x
+),
+m AS (SELECT k.*, unnest(json_extract(p, '$.UserMentionEntities[*]')) AS entity FROM k)
+SELECT screen_name AS "Source", entity ->> '$.ScreenName' AS "Target", p ->> '$.Id' AS "TweetId",
+       strftime(created_utc, '%Y') AS "Year", strftime(created_utc, '%m') AS "Month",
+       strftime(created_utc, '%d') AS "Day"
+FROM m
+WHERE entity ->> '$.ScreenName' IS NOT NULL
+"""

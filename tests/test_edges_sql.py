@@ -25,6 +25,8 @@ def test_graph_tables_match_their_sql(spark, folder, table):
 @pytest.mark.parametrize("name,sql", [
     ("edge_weights", "EDGE_WEIGHTS_SQL"), ("user_degrees", "USER_DEGREES_SQL"),
     ("reciprocal_pairs", "RECIPROCAL_PAIRS_SQL"), ("daily_interaction_counts", "DAILY_INTERACTION_COUNTS_SQL"),
+    ("classify_interactions", "CLASSIFY_INTERACTIONS_SQL"), ("verified_share_daily", "VERIFIED_SHARE_DAILY_SQL"),
+    ("user_interaction_summary", "USER_INTERACTION_SUMMARY_SQL"), ("mention_edges", "MENTION_EDGES_SQL"),
 ])
 def test_edge_aggregations_match_their_sql(spark, name, sql):
     from kicau.plans import analytics
@@ -33,5 +35,6 @@ def test_edge_aggregations_match_their_sql(spark, name, sql):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW tweet_records AS SELECT * FROM '{path}/tweet_records.parquet'")
     want = collections.Counter(con.execute(getattr(analytics, sql)).fetchall())
-    got = collections.Counter(tuple(r) for r in getattr(analytics, name)(spark, path).collect())
+    job = getattr(analytics, name, None) or getattr(core, name)
+    got = collections.Counter(tuple(r) for r in job(spark, path).collect())
     assert got == want
