@@ -305,3 +305,53 @@ __all__ = [
     "classify_interactions", "extract_mentions", "resolve_targets", "build_edges", "build_nodes",
     "pack_embedded", "render_embedded", "sql_functions", "rules",
 ]
+
+
+_KEPT = f"({KEPT_POSTS_SQL})"
+_CREATED_UTC = (
+    "CASE WHEN created_ms IS NOT NULL AND trunc(created_ms / 1000) BETWEEN -62135596800 AND 253402300799 "
+    "THEN make_timestamp(CAST(trunc(created_ms / 1000) AS BIGINT) * 1000000) END"
+)
+_MENTION = "string_split(regexp_replace(split_part(text, ':', 1), '@+$', ''), '@')[2]"
+_INTERACTION = (
+    "CASE WHEN retweet IS NULL THEN NULL WHEN reply_name IS NOT NULL THEN 'reply' "
+    "WHEN retweet THEN 'retweet' WHEN quoted_ok THEN 'quote' ELSE 'tweet' END"
+)
+
+FILTER_LANGUAGE_SQL = f"""
+SELECT {_CREATED_UTC} AS "CreatedAt", p ->> '$.Id' AS "TweetId", text AS "Text",
+       reply_name AS "InReplyToScreenName",
+       try_cast(p ->> '$.RetweetCount' AS INTEGER) AS "RetweetCount",
+       try_cast(p ->> '$.FavoriteCount' AS INTEGER) AS "FavoriteCount",
+       screen_name AS "ScreenName",
+       try_cast(p ->> '$.User.FollowersCount' AS INTEGER) AS "FollowersCount",
+       try_cast(p ->> '$.User.FriendsCount' AS INTEGER) AS "FriendsCount",
+       try_cast(p ->> '$.User.FavouritesCount' AS INTEGER) AS "FavouritesCount",
+       try_cast(p ->> '$.User.StatusesCount' AS INTEGER) AS "StatusesCount",
+       CASE WHEN json_type(p, '$.User.Verified') = 'BOOLEAN' THEN (p ->> '$.User.Verified') = 'true' END AS "Verified",
+       CASE WHEN json_type(p, '$.User.Protected') = 'BOOLEAN' THEN (p ->> '$.User.Protected') = 'true' END AS "Protected",
+       retweet AS "Retweet", retweeted_ok AS "IsRetweet", quoted_ok AS "Quote", p ->> '$.Lang' AS "Lang"
+FROM {_KEPT} k
+"""
+
+DATE_PARTS_SQL = f"""
+SELECT "TweetId", "CreatedAt", strftime("CreatedAt", '%Y') AS "Year",
+       strftime("CreatedAt", '%m') AS "Month", strftime("CreatedAt", '%d') AS "Day"
+FROM (SELECT p ->> '$.Id' AS "TweetId", {_CREATED_UTC} AS "CreatedAt" FROM {_KEPT} k) t
+"""
+
+EXTRACT_MENTIONS_SQL = f"""
+SELECT p ->> '$.Id' AS "TweetId", text AS "Text", {_MENTION} AS "Mention" FROM {_KEPT} k
+"""
+
+RESOLVE_TARGETS_SQL = f"""
+SELECT "TweetId", "Interaction",
+       CASE "Interaction"
+         WHEN 'reply' THEN reply_name
+         WHEN 'retweet' THEN CASE WHEN retweeted_ok THEN retweeted_author ELSE mention END
+         WHEN 'quote' THEN quoted_author
+       END AS "Target"
+FROM (SELECT k.*, p ->> '$.Id' AS "TweetId", {_INTERACTION} AS "Interaction", {_MENTION} AS mention
+      FROM {_KEPT} k) t
+WHERE "Interaction" IN ('reply', 'retweet', 'quote')
+"""

@@ -27,6 +27,8 @@ def test_graph_tables_match_their_sql(spark, folder, table):
     ("reciprocal_pairs", "RECIPROCAL_PAIRS_SQL"), ("daily_interaction_counts", "DAILY_INTERACTION_COUNTS_SQL"),
     ("classify_interactions", "CLASSIFY_INTERACTIONS_SQL"), ("verified_share_daily", "VERIFIED_SHARE_DAILY_SQL"),
     ("user_interaction_summary", "USER_INTERACTION_SUMMARY_SQL"), ("mention_edges", "MENTION_EDGES_SQL"),
+    ("filter_language", "FILTER_LANGUAGE_SQL"), ("date_parts", "DATE_PARTS_SQL"),
+    ("extract_mentions", "EXTRACT_MENTIONS_SQL"), ("resolve_targets", "RESOLVE_TARGETS_SQL"),
 ])
 def test_edge_aggregations_match_their_sql(spark, name, sql):
     from kicau.plans import analytics
@@ -34,7 +36,7 @@ def test_edge_aggregations_match_their_sql(spark, name, sql):
     path = data_dir("sf0.01")
     con = duckdb.connect()
     con.execute(f"CREATE VIEW tweet_records AS SELECT * FROM '{path}/tweet_records.parquet'")
-    want = collections.Counter(con.execute(getattr(analytics, sql)).fetchall())
+    want = collections.Counter(con.execute(getattr(analytics, sql, None) or getattr(core, sql)).fetchall())
     job = getattr(analytics, name, None) or getattr(core, name)
     got = collections.Counter(tuple(r) for r in job(spark, path).collect())
     assert got == want
