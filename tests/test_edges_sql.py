@@ -37,6 +37,6 @@ def test_edge_aggregations_match_their_sql(spark, name, sql):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW tweet_records AS SELECT * FROM '{path}/tweet_records.parquet'")
     want = collections.Counter(con.execute(getattr(analytics, sql, None) or getattr(core, sql)).fetchall())
-    job = getattr(analytics, name, None) or getattr(core, name)
+    job = getattr(core, name) if name in core.__all__ else getattr(analytics, name)
     got = collections.Counter(tuple(r) for r in job(spark, path).collect())
     assert got == want
