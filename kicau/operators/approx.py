@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kicau.functions.time import utc_date
 from kicau.operators.activity import named_edges
+from kicau.session import work_root
 
 # Relative standard deviation of the distinct-count sketches. 1% keeps a
 # 5% error bound about five standard deviations away.
@@ -61,7 +62,9 @@ def heavy_targets(edges: DataFrame, share: float = 0.01) -> DataFrame:
     """
     counts = edges.where(F.col("Target").isNotNull()).groupBy("Target").agg(
         F.count(F.lit(1)).alias("n")
-    ).checkpoint(eager=True)
+    )
+    work_root(counts.sparkSession)
+    counts = counts.checkpoint(eager=True)
     total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") >= F.lit(share * total)).select(
         "Target", F.col("n").cast("double").alias("est_edges")

@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kicau.session import work_root
+
 FEATURES = [
     "log_posts", "log_active_hours", "posts_per_hour", "retweet_share", "reply_share",
     "quote_share", "link_share", "hashtag_share", "repeated_text_share", "mean_text_len",
@@ -78,6 +80,7 @@ def score_accounts(features: DataFrame, labels: DataFrame, reg: float = 0.05) ->
     The feature table (one row per account) is written once as a checkpoint:
     scaling, fitting and scoring all read it instead of re-aggregating posts.
     """
+    work_root(features.sparkSession)
     features = features.checkpoint(eager=True)
     train = features.join(labels, "user_id")
     counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -24,9 +24,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kicau.operators.activity import named_edges
+from kicau.session import work_root
 
 
 def _cut(df: DataFrame) -> DataFrame:
+    work_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
@@ -47,7 +49,7 @@ class _Steps:
         """Take a persisted state that an action has just materialised."""
         self.done += 1
         if self.done % self.every == 0:
-            written = state.checkpoint(eager=True)
+            written = _cut(state)
             state.unpersist()
             state = written
         if self.held is not None:

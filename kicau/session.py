@@ -1,8 +1,10 @@
 """Where jobs keep checkpoints and the tables they write.
 
 Everything goes under the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``), read from the running session; the library never
-falls back to a machine-local temporary folder.
+(``spark.checkpoint.dir``), read from the running session. When the session
+names none, a folder inside the session's warehouse directory (the shared
+storage its tables live on) is registered as the checkpoint folder instead;
+the library never falls back to a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -11,14 +13,20 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+WORK_FOLDER = "_kicau_work"
+
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by the session's checkpoint directory setting."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for checkpoints and job outputs, registered with the session."""
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir)"
-        )
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            configured = f"{warehouse.rstrip('/')}/{WORK_FOLDER}"
+        sc.setCheckpointDir(configured)
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
