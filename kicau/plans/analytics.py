@@ -198,7 +198,17 @@ def retweet_cascades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retweet_velocity(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.retweet_velocity(activity.retweets_of_originals(interactions(core.kept(spark, folder))))
+    """Stream retweet counts per original, hour and retweeter; sum them per original and hour."""
+    run = new_run_dir(spark, "retweet_velocity")
+    retweets = activity.retweets_of_originals(interactions(kept_posts(record_stream(spark, folder))))
+    table = stateful.KeyedSnapshots(f"{run}/counts", ["hour_start", "original_id", "ScreenName"])
+    q = stateful.start_update_query(
+        stateful.retweets_per_retweeter_hour(retweets), table, f"{run}/_checkpoints/counts"
+    )
+    await_all(spark, [q])
+    return table.read(spark).groupBy("original_id", "hour_start").agg(
+        F.sum("retweets").alias("retweets"), F.count_distinct("ScreenName").alias("retweeters")
+    )
 
 
 def trending_targets(spark: SparkSession, folder: str) -> DataFrame:

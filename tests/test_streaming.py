@@ -145,3 +145,15 @@ def test_profiles_upserted_batch_by_batch_equal_one_build(spark, scratch):
     got = accounts.latest_profiles(table.read(spark))
     want = accounts.latest_profiles(accounts.profile_state(core.kept(spark, folder)))
     assert _multiset(got) == _multiset(want)
+
+
+def test_streamed_retweet_velocity_equals_batch(spark):
+    from kicau.operators import activity
+    from kicau.operators.graph_tables import interactions
+    from kicau.plans import analytics
+
+    for name in ("sf0.01", "odd"):
+        folder = data_dir(name)
+        batch = activity.retweet_velocity(activity.retweets_of_originals(interactions(core.kept(spark, folder))))
+        got = analytics.retweet_velocity(spark, folder).select("original_id", "hour_start", "retweets", "retweeters")
+        assert _multiset(got) == _multiset(batch)
