@@ -369,3 +369,62 @@ SELECT screen_name AS "Source", entity ->> '$.ScreenName' AS "Target", p ->> '$.
 FROM m
 WHERE entity ->> '$.ScreenName' IS NOT NULL
 """
+
+_DECODED = f"({core.DECODED_MESSAGES_SQL})"
+_CREATED_DATE = (
+    "CASE WHEN try_cast(p ->> '$.CreatedAt' AS BIGINT) IS NOT NULL "
+    "AND trunc(try_cast(p ->> '$.CreatedAt' AS BIGINT) / 1000) BETWEEN -62135596800 AND 253402300799 "
+    "THEN CAST(make_timestamp(CAST(trunc(try_cast(p ->> '$.CreatedAt' AS BIGINT) / 1000) AS BIGINT) * 1000000) AS DATE) END"
+)
+_ARRIVAL_UTC = """CAST("timestamp" AT TIME ZONE 'UTC' AS TIMESTAMP)"""
+
+VALIDATE_POSTS_SQL = f"""
+SELECT topic, "partition", "offset", f AS field
+FROM {_DECODED} d, (VALUES ('CreatedAt'), ('Id'), ('Text')) required(f)
+WHERE decoded AND coalesce(json_type(p, '$.' || f), 'NULL') = 'NULL'
+"""
+
+LANGUAGE_MIX_SQL = f"""
+SELECT {_CREATED_DATE} AS day, p ->> '$.Lang' AS "Lang", count(*) AS posts,
+       coalesce((p ->> '$.Lang') = 'in', false) AS kept
+FROM {_DECODED} d
+WHERE decoded
+GROUP BY ALL
+"""
+
+TOPIC_VOLUME_SQL = f"""
+SELECT topic, date_trunc('hour', {_ARRIVAL_UTC}) AS hour_start, count(*) AS records,
+       count(*) FILTER (WHERE decoded) AS decoded,
+       count(*) FILTER (WHERE decoded AND (p ->> '$.Lang') = 'in') AS kept,
+       coalesce(sum(octet_length(value)), 0) AS bytes
+FROM {_DECODED} d
+GROUP BY ALL
+"""
+
+DEDUPE_REDELIVERIES_SQL = f"""
+WITH d AS (
+  SELECT p ->> '$.Id' AS "TweetId", topic, "partition", "offset", {_ARRIVAL_UTC} AS arrival, value
+  FROM {_DECODED} x
+  WHERE decoded AND p ->> '$.Id' IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY "TweetId" ORDER BY arrival, topic, "partition", "offset") AS r,
+         count(*) OVER (PARTITION BY "TweetId") AS deliveries,
+         count(DISTINCT value) OVER (PARTITION BY "TweetId") AS distinct_values
+  FROM d
+)
+SELECT "TweetId", topic, "partition", "offset", arrival AS first_arrival, deliveries, distinct_values
+FROM ranked WHERE r = 1
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH k AS (
+  SELECT {_CREATED_DATE} AS created_date, CAST({_ARRIVAL_UTC} AS DATE) AS arrival_date
+  FROM {_DECODED} d
+  WHERE decoded AND (p ->> '$.Lang') = 'in'
+)
+SELECT created_date, arrival_date, CAST(date_diff('day', created_date, arrival_date) AS INTEGER) AS days_late,
+       count(*) AS posts
+FROM k WHERE created_date IS NOT NULL
+GROUP BY ALL
+"""

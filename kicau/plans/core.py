@@ -36,7 +36,11 @@ KEY = ["topic", "partition", "offset"]
 
 # Kept posts, the edge table and the node table in plain SQL over a
 # ``tweet_records`` view, for cross-checks with another engine (DuckDB).
-KEPT_POSTS_SQL = (Path(__file__).with_name("kept_posts.sql")).read_text(encoding="utf-8")
+DECODED_MESSAGES_SQL = (Path(__file__).with_name("decoded_messages.sql")).read_text(encoding="utf-8")
+KEPT_POSTS_SQL = (
+    f"WITH decoded_messages AS ({DECODED_MESSAGES_SQL})\n"
+    "SELECT * FROM (" + (Path(__file__).with_name("kept_posts.sql")).read_text(encoding="utf-8") + ") kept_posts"
+)
 
 BUILD_EDGES_SQL = f"""
 WITH kept AS ({KEPT_POSTS_SQL}),

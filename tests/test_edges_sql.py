@@ -29,6 +29,9 @@ def test_graph_tables_match_their_sql(spark, folder, table):
     ("user_interaction_summary", "USER_INTERACTION_SUMMARY_SQL"), ("mention_edges", "MENTION_EDGES_SQL"),
     ("filter_language", "FILTER_LANGUAGE_SQL"), ("date_parts", "DATE_PARTS_SQL"),
     ("extract_mentions", "EXTRACT_MENTIONS_SQL"), ("resolve_targets", "RESOLVE_TARGETS_SQL"),
+    ("validate_posts", "VALIDATE_POSTS_SQL"), ("language_mix", "LANGUAGE_MIX_SQL"),
+    ("topic_volume", "TOPIC_VOLUME_SQL"), ("dedupe_redeliveries", "DEDUPE_REDELIVERIES_SQL"),
+    ("late_arrivals", "LATE_ARRIVALS_SQL"),
 ])
 def test_edge_aggregations_match_their_sql(spark, name, sql):
     from kicau.plans import analytics
