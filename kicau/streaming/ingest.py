@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kicau import schemas
+from kicau.operators import quality
+from kicau.operators.decode import decode_messages
 from kicau.operators.graph_tables import build_edges, build_nodes
 from kicau.operators.posts import kept_posts
 from kicau.streaming.sinks import check_format, parse_interval, partition_summary, read_table, write_table_stream
@@ -56,8 +58,14 @@ def start_ingest(
     trigger: str | None = None,
     lang: str = "in",
     value: str = "value",
+    quarantine: bool = False,
 ) -> list[StreamingQuery]:
-    """Start the edge and node queries of one feed; returns both handles."""
+    """Start the edge and node queries of one feed; returns their handles.
+
+    With ``quarantine``, a third query appends every record whose message
+    does not decode (position, raw bytes, reason) to ``<base>/<keyword>/
+    quarantine`` as Parquet, with its own checkpoint.
+    """
     fmt = check_format(fmt)
     if trigger is not None:
         parse_interval(trigger)
@@ -67,6 +75,16 @@ def start_ingest(
             started.append(
                 write_table_stream(table, layout.table(name), layout.checkpoint(name), fmt, trigger)
             )
+        if quarantine:
+            bad = quality.quarantine(decode_messages(records, value))
+            writer = (
+                bad.writeStream.format("parquet").outputMode("append")
+                .option("path", layout.table("quarantine"))
+                .option("checkpointLocation", layout.checkpoint("quarantine"))
+            )
+            writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(
+                processingTime=parse_interval(trigger))
+            started.append(writer.start())
     except Exception:
         stop_all(started)
         raise

@@ -157,3 +157,17 @@ def test_streamed_retweet_velocity_equals_batch(spark):
         batch = activity.retweet_velocity(activity.retweets_of_originals(interactions(core.kept(spark, folder))))
         got = analytics.retweet_velocity(spark, folder).select("original_id", "hour_start", "retweets", "retweeters")
         assert _multiset(got) == _multiset(batch)
+
+
+def test_ingest_sets_bad_records_aside(spark, scratch):
+    # Made-up records: two good posts and two damaged messages.
+    values = [payload(Id="g1"), b'{"payload":{"Id":"b1","RetweetCount":"many"}}', payload(Id="g2"), b"\xff{"]
+    records_df(spark, values).write.parquet(f"{scratch}/landing")
+    layout = Layout(f"{scratch}/out", "kw")
+    queries = start_ingest(landed_records_stream(spark, f"{scratch}/landing"), layout, quarantine=True)
+    assert len(queries) == 3
+    await_all(spark, queries)
+    bad = spark.read.parquet(layout.table("quarantine")).orderBy("offset").collect()
+    assert [r.offset for r in bad] == [1, 3] and all(r.reason for r in bad)
+    nodes = read_table(spark, layout.table("nodes"), schemas.NODES)
+    assert sorted(r.TweetId for r in nodes.collect()) == ["g1", "g2"]
