@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kicau import schemas
-from kicau.functions import rules
 from kicau.functions.sql import register_sql_functions
 from kicau.functions.time import format_utc_seconds, millis_text_to_timestamp
 from kicau.operators import entities
@@ -307,7 +306,7 @@ __all__ = [
     "decode_messages", "decode_quoted", "decode_retweeted", "decode_mentions", "decode_links",
     "decode_media", "media_sizes", "flatten_posts", "filter_language", "event_time", "date_parts",
     "classify_interactions", "extract_mentions", "resolve_targets", "build_edges", "build_nodes",
-    "pack_embedded", "render_embedded", "sql_functions", "rules",
+    "pack_embedded", "render_embedded", "sql_functions",
 ]
 
 
