@@ -428,3 +428,35 @@ SELECT created_date, arrival_date, CAST(date_diff('day', created_date, arrival_d
 FROM k WHERE created_date IS NOT NULL
 GROUP BY ALL
 """
+
+EMBEDDED_ORIGINALS_SQL = f"""
+WITH k AS (
+  SELECT *, CASE WHEN created_ms IS NOT NULL
+                  AND trunc(created_ms / 1000) BETWEEN -62135596800 AND 253402300799
+                 THEN make_timestamp(CAST(trunc(created_ms / 1000) AS BIGINT) * 1000000) END AS created_utc
+  FROM {_KEPT} x
+),
+roles AS (
+  SELECT 'retweet' AS role, retweeted AS s, created_utc FROM k WHERE retweeted_ok
+  UNION ALL
+  SELECT 'quote' AS role, quoted AS s, created_utc FROM k WHERE quoted_ok
+)
+SELECT s ->> '$.Id' AS original_id, max(s ->> '$.User.ScreenName') AS author,
+       count(*) FILTER (WHERE role = 'retweet') AS times_retweeted,
+       count(*) FILTER (WHERE role = 'quote') AS times_quoted,
+       max(try_cast(s ->> '$.RetweetCount' AS INTEGER)) AS max_retweet_count,
+       max(try_cast(s ->> '$.FavoriteCount' AS INTEGER)) AS max_favorite_count,
+       min(created_utc) AS first_seen
+FROM roles
+WHERE s ->> '$.Id' IS NOT NULL
+GROUP BY 1
+"""
+
+TOP_RETWEETED_ORIGINALS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY max_retweet_count DESC, original_id) AS INTEGER) AS rank,
+       original_id, max_retweet_count, times_retweeted
+FROM ({EMBEDDED_ORIGINALS_SQL}) o
+WHERE max_retweet_count IS NOT NULL AND times_retweeted >= 1
+ORDER BY rank
+LIMIT 20
+"""

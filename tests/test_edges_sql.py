@@ -31,7 +31,8 @@ def test_graph_tables_match_their_sql(spark, folder, table):
     ("extract_mentions", "EXTRACT_MENTIONS_SQL"), ("resolve_targets", "RESOLVE_TARGETS_SQL"),
     ("validate_posts", "VALIDATE_POSTS_SQL"), ("language_mix", "LANGUAGE_MIX_SQL"),
     ("topic_volume", "TOPIC_VOLUME_SQL"), ("dedupe_redeliveries", "DEDUPE_REDELIVERIES_SQL"),
-    ("late_arrivals", "LATE_ARRIVALS_SQL"),
+    ("late_arrivals", "LATE_ARRIVALS_SQL"), ("embedded_originals", "EMBEDDED_ORIGINALS_SQL"),
+    ("top_retweeted_originals", "TOP_RETWEETED_ORIGINALS_SQL"),
 ])
 def test_edge_aggregations_match_their_sql(spark, name, sql):
     from kicau.plans import analytics
