@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kicau.llm import exact, simhash
+from kicau.llm import exact, language, licence, simhash, token_count
 from kicau.llm.texts import documents
+from kicau.session import new_run_dir
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,3 +19,22 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose SimHash fingerprints over 4-word shingles link up at 4 bits or fewer."""
     return simhash.near_duplicates(documents(spark, folder), words=4, radius=4)
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each document's tokens under the 32k piece vocabulary, encoding every distinct text once."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_count.count_tokens(documents(spark, folder), model, new_run_dir(spark, "token-counts"))
+
+
+def licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Find licence notices and identifier tags in every document."""
+    return licence.scan(documents(spark, folder))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language with a network trained on three quarters of the labelled ones."""
+    docs = documents(spark, folder)
+    network = language.train(docs.where(~language.held_out("doc_id")))
+    found = language.predict_languages(docs, network)
+    return found.select("doc_id", language.held_out("doc_id").alias("held_out"), "lang_pred", "score")
