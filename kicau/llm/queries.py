@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kicau.llm import exact, language, licence, simhash, token_count
+from kicau.llm import exact, language, licence, mixing, packing, simhash, token_count
 from kicau.llm.texts import documents
 from kicau.session import new_run_dir
 
@@ -38,3 +39,25 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     network = language.train(docs.where(~language.held_out("doc_id")))
     found = language.predict_languages(docs, network)
     return found.select("doc_id", language.held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+# Wanted shares of the training tokens by reviewed domain.
+DOMAIN_WEIGHTS = {"good": 0.9, "poor": 0.09, "toxic": 0.01}
+
+
+def reviewed_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, domain) of the reviewed documents."""
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
+    return labels.select("doc_id", domain.alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document so that good, poor and toxic text reach their token shares."""
+    docs = documents(spark, folder)
+    return mixing.document_rates(docs, mixing.learn_domains(docs, reviewed_domains(spark, folder)), DOMAIN_WEIGHTS)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens that hold to the sources' shares."""
+    return packing.pack(documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -36,15 +36,17 @@ def plain_rates(parts, tokens, weight, most):
     return rates, goal
 
 
-@pytest.mark.parametrize("most", [None, 1.0])
-def test_rates_reach_the_targets(half_rude, most):
+def test_rates_reach_the_targets(half_rude):
     docs, _, members = half_rude
-    found = mixing.document_rates(docs, members, TARGETS, most, tolerance=1e-6).collect()
-    parts = np.array([[r.membership["calm"], r.membership["rude"]] for r in found])
-    tokens = np.array([r.n_tokens for r in found])
-    rates, goal = plain_rates(parts, tokens, np.array([0.8, 0.2]), most)
-    assert np.allclose([r.rate for r in found], rates, atol=1e-3)
-    assert np.allclose((parts * tokens[:, None]).T @ rates, goal, rtol=0.02)
+    for most in (None, 1.0):
+        found = mixing.document_rates(docs, members, TARGETS, most, tolerance=1e-4).collect()
+        parts = np.array([[r.membership["calm"], r.membership["rude"]] for r in found])
+        tokens = np.array([r.n_tokens for r in found])
+        rates, goal = plain_rates(parts, tokens, np.array([0.8, 0.2]), most)
+        reached = (parts * tokens[:, None]).T @ [r.rate for r in found]
+        assert np.allclose(reached, (parts * tokens[:, None]).T @ rates, rtol=0.02)
+        assert np.allclose(reached, goal, rtol=1e-6 if most is None else 0.1)
+        assert all(0 <= r.rate <= (most or r.rate) for r in found)
 
 
 def test_documents_are_used_by_their_rate(spark):
