@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kicau.llm import exact, language, licence, mixing, packing, simhash, token_count
+from kicau.llm import exact, language, licence, mixing, packing, repeats, simhash, token_count
 from kicau.llm.texts import documents
 from kicau.session import new_run_dir
 
@@ -61,3 +61,8 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens that hold to the sources' shares."""
     return packing.pack(documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every 200-byte string that occurs more than once in the documents."""
+    return repeats.without_repeats(documents(spark, folder), length=200)
