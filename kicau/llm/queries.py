@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kicau.llm import exact, language, licence, mixing, packing, repeats, simhash, token_count
+from kicau.llm import exact, language, licence, mixing, packing, passages, repeats, simhash, token_count
 from kicau.llm.texts import documents
 from kicau.session import new_run_dir
 
@@ -66,3 +66,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Remove every 200-byte string that occurs more than once in the documents."""
     return repeats.without_repeats(documents(spark, folder), length=200)
+
+
+def near_duplicate_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Find passages of 50 words or more that two documents have nearly in common."""
+    return passages.near_passages(documents(spark, folder), least_words=50, similarity=0.8)
