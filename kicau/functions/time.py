@@ -17,7 +17,7 @@ MIN_SECONDS = -62135596800
 MAX_SECONDS = 253402300799
 
 # Plain decimal text: optional sign, digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def _seconds_to_timestamp(seconds: Column) -> Column:
@@ -42,9 +42,9 @@ def millis_text_to_timestamp(text: Column) -> Column:
     Anything that is not a plain decimal number (dates, words, exponents) and
     anything outside the timestamp range gives null.
     """
-    millis = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("decimal(38,6)"))
-    seconds = (millis / 1000).try_cast("long")
-    return _seconds_to_timestamp(seconds)
+    whole = F.regexp_replace(F.substring_index(text, ".", 1), r"\A([+-]?)\z", "$10")
+    millis = F.when(text.rlike(DECIMAL_TEXT), whole.try_cast("decimal(38,0)"))
+    return _seconds_to_timestamp((millis / 1000).try_cast("long"))
 
 
 def shift_to_zone(ts: Column, time_zone: str = "UTC") -> Column:

@@ -17,23 +17,35 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kicau import schemas
 
-# Strict JSON: single-quoted strings are not JSON, so they do not decode.
+# Strict JSON: single-quoted strings and NaN are not JSON, so they do not decode.
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD,
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 
-def _parse(text: Column, schema) -> Column:
-    return F.from_json(text, schema, _PARSE_OPTIONS)
+def _parse(text: Column, schema: T.StructType) -> Column:
+    """The whole text as one document: ``documents`` holds it, ``end`` is true if nothing but it was there.
+
+    ``from_json`` stops after the first complete value. As the only element of an array with a field
+    after it, the text must be exactly one value for the parser to get to ``end``.
+    """
+    framed = T.StructType([
+        T.StructField("documents", T.ArrayType(schema)),
+        T.StructField("end", T.BooleanType()),
+        T.StructField(schemas.CORRUPT_FIELD, T.StringType()),
+    ])
+    return F.from_json(F.concat(F.lit('{"documents":['), text, F.lit('],"end":true}')), framed, _PARSE_OPTIONS)
 
 
-def _without_corrupt(parsed: Column, schema) -> Column:
-    return F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields])
+def _is_whole(parsed: Column) -> Column:
+    return parsed[schemas.CORRUPT_FIELD].isNull() & parsed["end"] & (F.size(parsed["documents"]) == 1)
 
 
 def with_parsed_once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -54,25 +66,25 @@ def decode_messages(records: DataFrame, value: str = "value") -> DataFrame:
     """
     raw = F.col(value)
     text = raw.cast("string")
-    df = with_parsed_once(records, _envelope=_parse(text, schemas.ENVELOPE_PARSE))
+    df = with_parsed_once(records, _envelope=_parse(text, schemas.ENVELOPE))
     env = F.col("_envelope")
+    payload = F.get(env["documents"], F.lit(0))["payload"]
     decoded = (
         raw.isNotNull()
         & F.is_valid_utf8(raw)
-        & env.isNotNull()
-        & env[schemas.CORRUPT_FIELD].isNull()
-        & env["payload"].isNotNull()
+        & _is_whole(env)
+        & payload.isNotNull()
     )
     failure = (
         F.when(raw.isNull(), F.lit("null value"))
         .when(~F.is_valid_utf8(raw), F.lit("not UTF-8"))
-        .when(env.isNull(), F.lit("empty or not JSON"))
-        .when(env[schemas.CORRUPT_FIELD].isNotNull(), F.lit("malformed JSON, non-object root or wrong field type"))
-        .when(env["payload"].isNull(), F.lit("missing or null payload"))
+        .when(F.trim(text) == "", F.lit("empty or not JSON"))
+        .when(~F.coalesce(_is_whole(env), F.lit(False)), F.lit("malformed JSON, non-object root or wrong field type"))
+        .when(payload.isNull(), F.lit("missing or null payload"))
     )
     return (
         df.withColumn("decoded", F.coalesce(decoded, F.lit(False)))
-        .withColumn("post", F.when(F.col("decoded"), env["payload"]))
+        .withColumn("post", F.when(F.col("decoded"), payload))
         .withColumn("failure", failure)
         .drop("_envelope")
     )
@@ -94,16 +106,15 @@ def decode_embedded(decoded: DataFrame) -> DataFrame:
         decoded,
         quoted_raw=quoted_raw,
         retweeted_raw=retweeted_raw,
-        _q=_parse(quoted_raw, schemas.EMBEDDED_PARSE),
-        _r=_parse(retweeted_raw, schemas.EMBEDDED_PARSE),
+        _q=_parse(quoted_raw, schemas.EMBEDDED),
+        _r=_parse(retweeted_raw, schemas.EMBEDDED),
     )
     out = df
     for name, tmp in (("quoted", "_q"), ("retweeted", "_r")):
-        parsed = F.col(tmp)
-        ok = parsed.isNotNull() & parsed[schemas.CORRUPT_FIELD].isNull()
+        status = F.get(F.col(tmp)["documents"], F.lit(0))
+        ok = _is_whole(F.col(tmp)) & status.isNotNull()
         out = out.withColumn(f"{name}_parsed", F.coalesce(ok, F.lit(False))).withColumn(
-            name,
-            F.when(F.col(f"{name}_parsed"), _without_corrupt(parsed, schemas.EMBEDDED)),
+            name, F.when(F.col(f"{name}_parsed"), status)
         )
     return out.drop("_q", "_r")
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kicau.operators.activity import named_edges
+from kicau.operators.components import star_components
 from kicau.session import work_root
 
 
@@ -126,6 +127,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
         ranks = steps.settle(new).drop("old")
         if change is not None and change < tol:
             break
+    else:
+        raise RuntimeError(f"not converged after {max_iter} rounds")
     return ranks.select(F.col("id").alias("user"), F.col("pr").alias("pagerank"))
 
 
@@ -145,6 +148,8 @@ def _min_label_fixpoint(labels: DataFrame, arcs: DataFrame, max_iter: int = 10_0
         labels = steps.settle(new).drop("moved")
         if moved == 0:
             break
+    else:
+        raise RuntimeError(f"not converged after {max_iter} rounds")
     return labels
 
 
@@ -158,12 +163,13 @@ def _with_sizes(labels: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Weakly connected components, labelled by their smallest name (code point order)."""
     edges = named_pairs(edges)
-    labels = _cut(vertices(edges).select("id", F.col("id").alias("label")))
-    arcs = _cut(undirected_pairs(edges))
-    return _with_sizes(_min_label_fixpoint(labels, arcs))
+    linked = star_components(edges, "Source", "Target")
+    return _with_sizes(vertices(edges).join(linked, F.col("id") == F.col("node"), "left").select(
+        "id", F.coalesce("component", "id").alias("label")
+    ))
 
 
-def strongly_connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def strongly_connected_components(edges: DataFrame, max_iter: int = 10_000) -> DataFrame:
     """Strongly connected components, labelled by their smallest name.
 
     Each round first trims vertices without in- or out-arcs among those left
@@ -176,7 +182,7 @@ def strongly_connected_components(edges: DataFrame, max_rounds: int = 10_000) ->
     left = remaining.count()
     arcs = _cut(simple_arcs(edges))
     found = []
-    for _ in range(max_rounds):
+    for _ in range(max_iter):
         if left == 0:
             break
         live = _cut(
@@ -220,6 +226,8 @@ def strongly_connected_components(edges: DataFrame, max_rounds: int = 10_000) ->
         found.append(reached)
         remaining = _cut(core.join(reached, "id", "left_anti"))
         left = in_core - size
+    else:
+        raise RuntimeError(f"not converged after {max_iter} rounds")
     labels = found[0]
     for f in found[1:]:
         labels = labels.unionByName(f)
@@ -313,6 +321,8 @@ def k_core(edges: DataFrame, max_iter: int = 10_000) -> DataFrame:
         core = steps.settle(new).drop("moved")
         if moved == 0:
             break
+    else:
+        raise RuntimeError(f"not converged after {max_iter} rounds")
     return core.select(F.col("id").alias("user"), F.col("core").cast("int").alias("core"))
 
 
@@ -336,6 +346,8 @@ def hops_from(edges: DataFrame, start: str, max_iter: int = 10_000) -> DataFrame
         seen = steps.settle(grown)
         frontier = _cut(nxt)
         nxt.unpersist()
+    else:
+        raise RuntimeError(f"not converged after {max_iter} rounds")
     return seen.select(F.col("id").alias("user"), F.col("hops").cast("int").alias("hops"))
 
 
@@ -348,13 +360,14 @@ def most_active_source(edges: DataFrame) -> str | None:
     return row["Source"] if row else None
 
 
-def hits(edges: DataFrame, tol: float = 1e-9, max_iter: int = 1000) -> DataFrame:
+def hits(edges: DataFrame, tol: float = 1e-7, max_iter: int = 20_000) -> DataFrame:
     """Hub and authority scores of the simple directed graph, each scaled to unit length.
 
     Scaling the authorities before computing hubs only scales the hubs, so a
     round computes both unscaled and scales them afterwards. One aggregate
     per round gives both lengths and how far the previous round moved the
-    scaled scores, which is the convergence test.
+    scaled scores. Moves shrink by a steady ratio, so the moves still to come
+    add up to the last one times ratio / (1 - ratio); the loop ends when that is below ``tol``.
     """
     edges = named_pairs(edges)
     arcs = _cut(simple_arcs(edges))
@@ -363,6 +376,7 @@ def hits(edges: DataFrame, tol: float = 1e-9, max_iter: int = 1000) -> DataFrame
         "id", F.lit(1.0).alias("hub"), F.lit(1.0).alias("auth"),
         F.lit(None).cast("double").alias("moved"),
     ))
+    last = None
     steps = _Steps()
     for _ in range(max_iter):
         auth = arcs.join(scores.select(F.col("id").alias("src"), "hub"), "src").groupBy(
@@ -386,8 +400,13 @@ def hits(edges: DataFrame, tol: float = 1e-9, max_iter: int = 1000) -> DataFrame
             "id", hub_s.alias("hub"), auth_s.alias("auth"),
             F.greatest(F.abs(hub_s - F.col("old_hub")), F.abs(auth_s - F.col("old_auth"))).alias("moved"),
         )
-        if moved is not None and moved < tol:
-            break
+        if moved is not None:
+            ratio = min(moved / last, 1 - 1e-9) if last else 0.0
+            if moved == 0 or last is not None and moved * max(1.0, ratio / (1 - ratio)) < tol:
+                break
+            last = moved
+    else:
+        raise RuntimeError(f"not converged after {max_iter} rounds")
     return scores.select(F.col("id").alias("user"), "hub", F.col("auth").alias("authority"))
 
 

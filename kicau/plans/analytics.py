@@ -197,28 +197,41 @@ def retweet_cascades(spark: SparkSession, folder: str) -> DataFrame:
     return activity.retweet_cascades(activity.retweets_of_originals(interactions(core.kept(spark, folder))))
 
 
+def _streamed(spark: SparkSession, name: str, rows: DataFrame, reduce, combine) -> DataFrame:
+    """Reduce every micro-batch of a stream, and read back what they give together."""
+    run = new_run_dir(spark, name)
+    table = stateful.BatchResults(f"{run}/{name}", reduce, combine)
+    await_all(spark, [stateful.start_merge_query(rows, table, f"{run}/_checkpoints/{name}")])
+    return table.read(spark)
+
+
 def retweet_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """Stream retweet counts per original, hour and retweeter; sum them per original and hour."""
-    run = new_run_dir(spark, "retweet_velocity")
-    retweets = activity.retweets_of_originals(interactions(kept_posts(record_stream(spark, folder))))
-    table = stateful.KeyedSnapshots(f"{run}/counts", ["hour_start", "original_id", "ScreenName"])
-    q = stateful.start_update_query(
-        stateful.retweets_per_retweeter_hour(retweets), table, f"{run}/_checkpoints/counts"
+    return velocity_of(spark, record_stream(spark, folder))
+
+
+def velocity_of(spark: SparkSession, records: DataFrame) -> DataFrame:
+    retweets = activity.retweets_of_originals(interactions(kept_posts(records)))
+    counts = _streamed(
+        spark, "retweet_velocity", retweets, stateful.retweets_per_retweeter_hour,
+        stateful.summed(["hour_start", "original_id", "ScreenName"], "retweets"),
     )
-    await_all(spark, [q])
-    return table.read(spark).groupBy("original_id", "hour_start").agg(
+    return counts.groupBy("original_id", "hour_start").agg(
         F.sum("retweets").alias("retweets"), F.count_distinct("ScreenName").alias("retweeters")
     )
 
 
 def trending_targets(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream hourly target counts (hours held open for late posts), then rank each hour's top ten."""
-    run = new_run_dir(spark, "trending_targets")
-    edges = interactions(kept_posts(record_stream(spark, folder)))
-    table = stateful.KeyedSnapshots(f"{run}/counts", ["hour_start", "Target"])
-    q = stateful.start_update_query(stateful.hourly_target_counts(edges), table, f"{run}/_checkpoints/counts")
-    await_all(spark, [q])
-    return activity.top_targets_per_hour(table.read(spark))
+    """Stream hourly target counts, then rank each hour's top ten."""
+    return trending_of(spark, record_stream(spark, folder))
+
+
+def trending_of(spark: SparkSession, records: DataFrame) -> DataFrame:
+    counts = _streamed(
+        spark, "trending_targets", interactions(kept_posts(records)), stateful.hourly_target_counts,
+        stateful.summed(["hour_start", "Target"], "edges"),
+    )
+    return activity.top_targets_per_hour(counts)
 
 
 def user_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,29 +239,37 @@ def user_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def windowed_interaction_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream edge counts per 15-minute event-time window, holding windows open for late posts."""
-    run = new_run_dir(spark, "windowed_interaction_counts")
-    edges = interactions(kept_posts(record_stream(spark, folder)))
-    table = stateful.KeyedSnapshots(f"{run}/counts", ["window_start", "Interaction"])
-    q = stateful.start_update_query(stateful.windowed_counts(edges), table, f"{run}/_checkpoints/counts")
-    await_all(spark, [q])
-    return table.read(spark)
+    """Stream edge counts per 15-minute event-time window."""
+    return windowed_of(spark, record_stream(spark, folder))
+
+
+def windowed_of(spark: SparkSession, records: DataFrame) -> DataFrame:
+    return _streamed(
+        spark, "windowed_counts", interactions(kept_posts(records)), stateful.windowed_counts,
+        stateful.summed(["window_start", "window_end", "Interaction"], "edges"),
+    )
 
 
 def approx_stream_distinct_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream estimated distinct post ids per topic and arrival hour."""
-    run = new_run_dir(spark, "approx_stream_distinct_posts")
-    decoded = decode_messages(record_stream(spark, folder))
-    table = stateful.KeyedSnapshots(f"{run}/posts", ["topic", "hour_start"])
-    q = stateful.start_update_query(stateful.distinct_posts_per_hour(decoded), table, f"{run}/_checkpoints/posts")
-    await_all(spark, [q])
-    return table.read(spark)
+    return distinct_posts_of(spark, record_stream(spark, folder))
+
+
+def distinct_posts_of(spark: SparkSession, records: DataFrame) -> DataFrame:
+    sketches = _streamed(
+        spark, "distinct_posts", decode_messages(records), stateful.post_id_sketches, stateful.merged_sketches
+    )
+    return sketches.select("topic", "hour_start", F.hll_sketch_estimate("posts").cast("double").alias("posts"), "records")
 
 
 def stream_dedupe_by_id(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream kept posts once per post id, however late a repeat arrives."""
+    """Stream kept posts once per post id."""
+    return deduplicated(spark, record_stream(spark, folder))
+
+
+def deduplicated(spark: SparkSession, records: DataFrame) -> DataFrame:
     run = new_run_dir(spark, "stream_dedupe_by_id")
-    once = stateful.first_delivery_only(kept_posts(record_stream(spark, folder))).select(
+    once = stateful.first_delivery_only(kept_posts(records)).select(
         "TweetId", "ScreenName", "CreatedAt", "Text"
     )
     q = (

@@ -15,7 +15,7 @@ from kicau.operators.graph_tables import build_edges, build_nodes
 from kicau.plans.tables import feed_configs, table_path
 from kicau.session import new_run_dir
 from kicau.sources.archive import clean_lines
-from kicau.sources.broker import as_glob, landed_records_stream, select_topics, split_topics
+from kicau.sources.broker import landed_files, landed_records_stream, select_topics
 from kicau.streaming import feeds
 from kicau.streaming.ingest import (
     Layout, await_all, drain, landed_summary, start_ingest,
@@ -99,23 +99,12 @@ def write_csv_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     return _write_read(spark, folder, "csv")
 
 
-def feed_topics(spark: SparkSession, folder: str) -> list[str]:
-    """Every topic named by any feed setting (a handful of names)."""
-    rows = feed_configs(spark, folder).select("topics").collect()
-    names: list[str] = []
-    for r in rows:
-        for t in split_topics(r["topics"]):
-            if t not in names:
-                names.append(t)
-    return names
-
-
 def read_tweet_records(spark: SparkSession, folder: str, topics=None) -> DataFrame:
-    """Subscribe to topics from the first record; returns the raw records as delivered."""
-    topics = topics or feed_topics(spark, folder)
+    """Subscribe to topics, all by default, from the first record; returns the raw records as delivered."""
     run = new_run_dir(spark, "read_tweet_records")
+    records = record_stream(spark, folder)
     q = (
-        select_topics(record_stream(spark, folder), topics)
+        (select_topics(records, topics) if topics else records)
         .writeStream.format("parquet").option("path", f"{run}/records")
         .option("checkpointLocation", f"{run}/_checkpoints/records")
         .trigger(availableNow=True).start()
@@ -135,10 +124,7 @@ def console_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Landed export lines, read as a stream and cleaned (BOM, CR, blank lines)."""
-    lines = spark.readStream.schema(schemas.ARCHIVE_LINES).parquet(
-        as_glob(table_path(folder, "archive_lines"))
-    )
-    return clean_lines(lines)
+    return clean_lines(landed_files(spark, schemas.ARCHIVE_LINES, table_path(folder, "archive_lines")))
 
 
 def archive_backfill(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:

@@ -68,10 +68,6 @@ STATUS = _struct(
 
 ENVELOPE = _struct(("payload", STATUS))
 
-# Parse schemas: the decoding schema plus the corrupt-record catcher.
-ENVELOPE_PARSE = T.StructType(ENVELOPE.fields + [T.StructField(CORRUPT_FIELD, S)])
-EMBEDDED_PARSE = T.StructType(EMBEDDED.fields + [T.StructField(CORRUPT_FIELD, S)])
-
 # Raw broker records, as a Kafka source delivers them.
 RECORDS = T.StructType([
     T.StructField("key", T.BinaryType()),

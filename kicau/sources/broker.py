@@ -20,9 +20,9 @@ STARTING_POSITIONS = ("earliest", "latest")
 
 
 def split_topics(topics: str | Iterable[str]) -> list[str]:
-    """Topic names from a comma-separated string or a list, surrounding spaces removed."""
-    items = topics.split(",") if isinstance(topics, str) else list(topics)
-    names = [t.strip() for t in items if t and t.strip()]
+    """Topic names from a comma-separated string, without the spaces around them, or from a list, as they are."""
+    names = [t.strip() for t in topics.split(",")] if isinstance(topics, str) else list(topics)
+    names = [t for t in names if t]
     if not names:
         raise ValueError("at least one topic is required")
     return names
@@ -69,6 +69,18 @@ def as_glob(path: str) -> str:
     return f"{trimmed[:-1]}[{trimmed[-1]}]"
 
 
+# The file source skips files older than its newest one by more than this; copied files keep old dates.
+ANY_AGE = "36500d"
+
+
+def landed_files(spark: SparkSession, schema, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream Parquet files as they appear, whatever their dates."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(as_glob(path))
+
+
 def landed_records_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream broker records landed as Parquet files (a file or a folder of files).
 
@@ -76,10 +88,7 @@ def landed_records_stream(spark: SparkSession, path: str, max_files_per_trigger:
     sink's checkpoint remembers which ones were, so restarts neither lose nor
     repeat records.
     """
-    reader = spark.readStream.schema(schemas.RECORDS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(as_glob(path))
+    return landed_files(spark, schemas.RECORDS, path, max_files_per_trigger)
 
 
 def landed_records(spark: SparkSession, path: str) -> DataFrame:

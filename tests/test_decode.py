@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from kicau.operators.decode import decode_records
 from kicau.plans.tables import records
 from tests import brute
-from tests.cases import records_df
+from tests.cases import payload, records_df
 from tests.conftest import data_dir
 
 DAMAGED = [
@@ -13,7 +13,9 @@ DAMAGED = [
     b'{"payload":{"Id":"1","RetweetCount":"banyak"}}', b'{"payload":{"Id":"1","RetweetCount":1.5}}',
     b'{"payload":{"Id":"1","RetweetCount":3000000000}}', b'{"payload":{"Retweet":"true"}}',
     b'{"payload":{"User":"ana"}}', b'{"payload":{"Contributors":"x"}}', b'{"payload":[]}',
-    b"{'payload':{'Id':'1'}}",
+    b"{'payload':{'Id':'1'}}", b'{"payload":{"Id":"1"}} tail', b'{"payload":{"Id":"1"}}{"payload":{"Id":"2"}}',
+    b'{"payload":{"Id":"1"}}}', b'{"payload":{"Id":"1"}},"more":1', b'{"payload":{"Id":"1"}}, {"payload":{"Id":"2"}}',
+    b'{"payload":{"CreatedAt":NaN}}', b'{"payload":{"Other":Infinity}}', b'null', b'  ',
 ]
 
 
@@ -22,6 +24,13 @@ def test_damaged_messages_do_not_decode(spark):
     assert [r["decoded"] for r in sorted(got)] == [False] * len(DAMAGED)
 
 
+def test_embedded_statuses_must_be_whole_documents(spark):
+    # Made-up quoted statuses: one whole, the others with something after them.
+    quoted = ['{"Id":"9"}', '{"Id":"9"} tail', '{"Id":"9"}{"Id":"8"}', '{"Id":NaN}', "[]", ""]
+    rows = decode_records(records_df(spark, [payload(Id=str(k), QuoteStatus=q) for k, q in enumerate(quoted)]))
+    assert [r.quoted_parsed for r in rows.orderBy("offset").collect()] == [True] + [False] * 5
+
+
 def _compare(spark, folder):
     df = decode_records(records(spark, folder)).select(
         "topic", "partition", "offset", "value", "decoded", F.col("post.Id").alias("Id"),

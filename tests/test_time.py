@@ -19,10 +19,10 @@ def test_millis_to_whole_seconds(spark):
 
 def test_millis_text(spark):
     texts = ["1585612800000", "1585612800999.9", "+5000", "-1500", "1.5e12", "Sun Mar 29 11:57:53 +0000 2026",
-             "", " 1000", None, "99999999999999999999999999999"]
+             "", " 1000", None, "99999999999999999999999999999", "1585699199999.9999999", "1585699199000\n", ".5", "-.5", "7000."]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(F.unix_seconds(millis_text_to_timestamp(F.col("t")))).collect()]
-    assert got == [1585612800, 1585612800, 5, -1, None, None, None, None, None, None]
+    assert got == [1585612800, 1585612800, 5, -1, None, None, None, None, None, None, 1585699199, None, 0, 0, 7]
 
 
 def test_parts_and_text_ignore_the_session_zone(spark):
