@@ -171,3 +171,42 @@ def test_ingest_sets_bad_records_aside(spark, scratch):
     assert [r.offset for r in bad] == [1, 3] and all(r.reason for r in bad)
     nodes = read_table(spark, layout.table("nodes"), schemas.NODES)
     assert sorted(r.TweetId for r in nodes.collect()) == ["g1", "g2"]
+
+
+def test_results_do_not_depend_on_how_the_input_arrives(spark, scratch):
+    """Topics land one after the other; a made-up post is dated 40 days ahead and one file 400 days back."""
+    from kicau.plans import analytics
+
+    recs = spark.read.schema(schemas.RECORDS).parquet(f"{data_dir('sf0.01')}/tweet_records.parquet")
+    ahead = records_df(spark, [payload(Id="ahead", CreatedAt=1778000000000, Lang="in", InReplyToScreenName="ana")])
+    topics = sorted(r.topic for r in recs.select("topic").distinct().collect())
+    parts = [ahead.select(*recs.columns), *(recs.where(F.col("topic") == t) for t in topics)]
+    for k, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{scratch}/landing/{k}")
+    for k, path in enumerate(sorted(glob.glob(f"{scratch}/landing/*/*.parquet"))):
+        when = 1_790_000_000 + k - (400 * 86_400 if k == 2 else 0)
+        os.utime(path, (when, when))
+
+    def arriving():
+        return landed_records_stream(spark, f"{scratch}/landing/*/*.parquet", max_files_per_trigger=1)
+
+    whole = spark.read.schema(schemas.RECORDS).parquet(f"{scratch}/landing/*/*.parquet")
+    whole.coalesce(1).write.parquet(f"{scratch}/whole")
+
+    def at_once():
+        return landed_records_stream(spark, f"{scratch}/whole/*.parquet")
+
+    for job in (analytics.windowed_of, analytics.trending_of, analytics.velocity_of, analytics.distinct_posts_of):
+        assert _multiset(job(spark, arriving())) == _multiset(job(spark, at_once()))
+    ids = kept_posts(whole).where("TweetId is not null").select("TweetId").distinct()
+    assert _multiset(analytics.deduplicated(spark, arriving()).select("TweetId")) == _multiset(ids)
+
+
+def test_folded_batches_give_the_same_sums(spark, scratch, monkeypatch):
+    from kicau.streaming.stateful import BatchResults, summed
+
+    monkeypatch.setattr(BatchResults, "FOLD", 3)
+    table = BatchResults(scratch, summed(["k"], "n"), summed(["k"], "n"))
+    for batch in [0, 1, 2, 3, 4, 5, 5, 6]:
+        table.apply(spark.createDataFrame([("a", batch), ("b", 1)], "k string, n long"), batch)
+    assert _multiset(table.read(spark)) == [("a", "21"), ("b", "7")]
