@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict, deque
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from kicau.llm.texts import flat, ragged, slices, whole, written
 
 LANE_TOKENS = 4_000_000
 LEAST_PIECE = 256
+KNOWN_WORDS = 2_000_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -67,39 +69,63 @@ def _owed(sizes: DataFrame) -> DataFrame:
     ).toDF("at", "queue", "share", "owed")
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+class WordTokens:
+    """A tokenizer whose tokens never span white space, with the ids of the words it has met.
 
-    return Tokenizer.from_file(path)
-
-
-def encode(texts: pa.Array, tokenizer: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of the texts, each followed by the end token, and the offsets of the texts in them.
-
-    For a tokenizer whose tokens never span white space: every distinct run of
-    other characters is encoded once.
+    At most KNOWN_WORDS words are kept; then it starts anew.
     """
-    parts = pc.ascii_split_whitespace(texts)
-    coded = parts.flatten().dictionary_encode()
-    library = _tokenizer(tokenizer)
-    found = [x.ids for x in library.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    known = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
-    starts, at = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
-    ends = np.concatenate([[0], np.cumsum(sizes[at])])[parts.offsets.to_numpy() - parts.offsets[0].as_py()]
-    lengths = np.diff(ends) + 1
-    offsets = np.concatenate([[0], np.cumsum(lengths)])
-    ids = np.full(offsets[-1], end_id, np.uint32)
-    ids[ragged(offsets[:-1], lengths - 1)] = known[ragged(starts[at], sizes[at])]
-    return ids, offsets
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.library = Tokenizer.from_file(path)
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.ids, self.ends = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Where each of the distinct words stands in the list of known ones; new ones are encoded first."""
+        found = pc.index_in(words, value_set=self.words)
+        new = words.filter(found.is_null())
+        if len(new):
+            if len(self.words) + len(new) > KNOWN_WORDS and len(self.words):
+                self.forget()
+                return self.places(words)
+            ids = [x.ids for x in self.library.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
+            ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(ends[-1]))])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
+            found = found.fill_null(0).to_numpy().copy(), found.is_null().to_numpy(zero_copy_only=False)
+            found[0][found[1]] = len(self.words) + np.arange(len(new))
+            self.words = pa.concat_arrays([self.words, new])
+            return found[0]
+        return found.to_numpy()
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, each followed by the end token, and the offsets of the texts in them."""
+        parts = pc.ascii_split_whitespace(texts)
+        coded = parts.flatten().dictionary_encode()
+        at = self.places(coded.dictionary)[coded.indices.to_numpy()]
+        starts, sizes = self.ends[at], np.diff(self.ends)[at]
+        ends = np.concatenate([[0], np.cumsum(sizes)])[parts.offsets.to_numpy() - parts.offsets[0].as_py()]
+        lengths = np.diff(ends) + 1
+        offsets = np.concatenate([[0], np.cumsum(lengths)])
+        ids = np.full(offsets[-1], end_id, np.uint32)
+        inside = np.ones(len(ids), bool)
+        inside[offsets[1:] - 1] = False
+        ids[inside] = self.ids[ragged(starts, sizes)]
+        return ids, offsets
+
+
+_tokenizer = lru_cache(maxsize=1)(WordTokens)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", 16 << 20):
-        ids, offsets = encode(batch.column("text"), tokenizer, end_id)
-        if _tokenizer(tokenizer).get_vocab_size() <= 1 << 16:
+        ids, offsets = _tokenizer(tokenizer).encode(batch.column("text"), end_id)
+        if _tokenizer(tokenizer).library.get_vocab_size() <= 1 << 16:
             ids = ids.astype("<u2")
         places = pa.array(offsets * ids.itemsize, pa.int32())
         binary = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, places.buffers()[1], pa.py_buffer(ids)])

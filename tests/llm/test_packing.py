@@ -16,12 +16,16 @@ def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def test_ids_match_the_library(tokenizer):
+def test_ids_match_the_library(tokenizer, monkeypatch):
     texts = [t or "" for t in ODD] + ["<|endoftext|> it's  Á b\x0b\x85c\x1cd", "́x ́y", prose(1, 500), "ΑΣ Σ"]
-    ids, offsets = packing.encode(pa.array(texts), tokenizer, 1)
     library = Tokenizer.from_file(tokenizer)
-    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:], strict=False)] == [
-        [*library.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    expected = [[*library.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    for known in (10_000, 300):
+        monkeypatch.setattr(packing, "KNOWN_WORDS", known)
+        words = packing.WordTokens(tokenizer)
+        for part in (slice(0, 9), slice(9, 30), slice(0, 30)):
+            ids, offsets = words.encode(pa.array(texts[part]), 1)
+            assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:], strict=False)] == expected[part]
 
 
 def test_every_id_is_packed_once(spark, tokenizer, monkeypatch):
