@@ -111,12 +111,3 @@ def render_packed(packed: Column) -> Column:
         packed.isNotNull(),
         F.concat(F.lit("["), F.array_join(pieces, ""), F.lit("]")),
     )
-
-
-def partition_of_text(ts_text: Column) -> Column:
-    """[year, month, day] from 'yyyy-MM-dd HH:mm:ss' text; null when the text lacks them."""
-    dash = F.split(ts_text, "-")
-    day = F.get(F.split(F.get(dash, 2), " "), 0)
-    parts = [F.get(dash, 0), F.get(dash, 1), day]
-    complete = parts[0].isNotNull() & parts[1].isNotNull() & parts[2].isNotNull()
-    return F.when(complete, F.array(*parts))

@@ -48,14 +48,12 @@ RETURN CASE
 END
 """
 
-PARTITION_SQL = """
+PARTITION_SQL = r"""
 CREATE OR REPLACE TEMPORARY FUNCTION getPartition(ts STRING)
 RETURNS ARRAY<STRING>
 RETURN CASE
-  WHEN get(split(ts, '-'), 0) IS NULL OR get(split(ts, '-'), 1) IS NULL
-    OR get(split(get(split(ts, '-'), 2), ' '), 0) IS NULL THEN NULL
-  ELSE array(get(split(ts, '-'), 0), get(split(ts, '-'), 1),
-             get(split(get(split(ts, '-'), 2), ' '), 0))
+  WHEN ts RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z'
+    THEN array(left(ts, 4), substring(ts, 6, 2), substring(ts, 9, 2))
 END
 """
 

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kicau import schemas
+from kicau.functions.rules import INTERACTIONS
 from kicau.functions.time import truncate_to
+from kicau.operators.graph_tables import classify_interactions, resolve_targets, with_date_parts
 
 PARTS = schemas.PARTITION_COLUMNS
 
@@ -35,17 +37,21 @@ def edge_weights(edges: DataFrame) -> DataFrame:
 
 
 def user_degrees(edges: DataFrame) -> DataFrame:
-    """Interactions started and received per user, and distinct neighbours on each side."""
-    e = named_edges(edges)
-    out = e.groupBy(F.col("Source").alias("user")).agg(
-        F.count(F.lit(1)).alias("out_edges"), F.count_distinct("Target").alias("out_neighbors")
-    )
-    inn = e.groupBy(F.col("Target").alias("user")).agg(
-        F.count(F.lit(1)).alias("in_edges"), F.count_distinct("Source").alias("in_neighbors")
+    """Interactions started and received per user, and distinct neighbours on each side.
+
+    Each edge gives one row to either end, so the edges are computed once; a pair's edges
+    are counted before the pairs are.
+    """
+    ends = named_edges(edges).select(F.inline(F.array(
+        F.struct(F.col("Source").alias("user"), F.lit("out").alias("side"), F.col("Target").alias("other")),
+        F.struct(F.col("Target").alias("user"), F.lit("in").alias("side"), F.col("Source").alias("other")),
+    )))
+    pairs = ends.groupBy("user", "side", "other").agg(F.count(F.lit(1)).alias("n"))
+    of = lambda side, value: F.coalesce(F.sum(F.when(F.col("side") == side, value)), F.lit(0))
+    return pairs.groupBy("user").agg(
+        of("out", F.col("n")).alias("out_edges"), of("in", F.col("n")).alias("in_edges"),
+        of("out", F.lit(1)).alias("out_neighbors"), of("in", F.lit(1)).alias("in_neighbors"),
     )
-    return out.join(inn, "user", "full_outer").fillna(
-        0, ["out_edges", "in_edges", "out_neighbors", "in_neighbors"]
-    ).select("user", "out_edges", "in_edges", "out_neighbors", "in_neighbors")
 
 
 def reciprocal_pairs(edges: DataFrame) -> DataFrame:
@@ -70,32 +76,27 @@ def daily_interaction_counts(edges: DataFrame) -> DataFrame:
     )
 
 
-def user_summary(kept: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per user name: posts written, interactions sent by type, and times targeted."""
-    posts = kept.where(F.col("ScreenName").isNotNull()).groupBy(F.col("ScreenName").alias("user")).agg(
-        F.count(F.lit(1)).alias("posts")
-    )
-    sent = edges.where(F.col("Source").isNotNull()).groupBy(F.col("Source").alias("user")).agg(
-        *[F.count(F.when(F.col("Interaction") == k, 1)).alias(f"{k}s") for k in ("reply", "retweet", "quote")]
-    )
-    targeted = edges.where(F.col("Target").isNotNull()).groupBy(F.col("Target").alias("user")).agg(
-        F.count(F.lit(1)).alias("targeted")
-    )
-    # Edge sources are authors of kept posts, so every sender already has a posts row.
-    return (
-        posts.join(sent, "user", "left").join(targeted, "user", "full_outer")
-        .fillna(0, ["posts", "replys", "retweets", "quotes", "targeted"])
-        .select(
-            "user", F.col("posts").cast("long"), F.col("replys").cast("long").alias("replies"),
-            F.col("retweets").cast("long"), F.col("quotes").cast("long"), F.col("targeted").cast("long"),
-        )
+def user_summary(kept: DataFrame) -> DataFrame:
+    """Per user name: posts written, interactions sent by type, and times targeted.
+
+    Each post gives one row to its author and, if it has one, to its target.
+    """
+    labelled = resolve_targets(classify_interactions(kept))
+    target = F.when(F.col("Interaction").isin(*INTERACTIONS), F.col("Target"))
+    roles = labelled.select(F.inline(F.array(
+        F.struct(F.col("ScreenName").alias("user"), F.lit("author").alias("role"), F.col("Interaction").alias("sent")),
+        F.struct(target.alias("user"), F.lit("target").alias("role"), F.lit(None).cast("string").alias("sent")),
+    ))).where("user is not null")
+    return roles.groupBy("user").agg(
+        F.count(F.when(F.col("role") == "author", 1)).alias("posts"),
+        *(F.count(F.when(F.col("sent") == kind, 1)).alias(name) for kind, name in (
+            ("reply", "replies"), ("retweet", "retweets"), ("quote", "quotes"))),
+        F.count(F.when(F.col("role") == "target", 1)).alias("targeted"),
     )
 
 
 def mention_edges(kept: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """One edge per top-level user-mention entity of a kept post."""
-    from kicau.operators.graph_tables import with_date_parts
-
     m = with_date_parts(kept, time_zone).select(
         F.col("ScreenName").alias("Source"), "TweetId", *PARTS, F.explode("mentions").alias("m")
     )

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from kicau.functions.time import utc_date
 from kicau.operators.activity import named_edges
-from kicau.session import work_root
 
 # Relative standard deviation of the distinct-count sketches. 1% keeps a
 # 5% error bound about five standard deviations away.
@@ -32,10 +31,13 @@ def distinct_authors_daily(kept: DataFrame, rsd: float = DISTINCT_RSD) -> DataFr
     )
 
 
-def distinct_targets_per_source(edges: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct targets of every source."""
+def distinct_targets_per_source(edges: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct targets of every source; a source with few targets keeps a small sketch.
+
+    The sketch passes over empty texts, so names go in with a mark in front.
+    """
     return named_edges(edges).groupBy("Source").agg(
-        F.approx_count_distinct("Target", rsd).cast("double").alias("est_targets")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("@"), "Target"), precision)).cast("double").alias("est_targets")
     )
 
 
@@ -52,25 +54,25 @@ def follower_quantiles(profiles: DataFrame, qs=(0.5, 0.9, 0.99), accuracy: int =
     ).select(F.col("q").cast("double").alias("q"), F.col("value").cast("double").alias("value"), "accounts")
 
 
-def heavy_targets(edges: DataFrame, share: float = 0.01) -> DataFrame:
-    """Targets receiving at least ``share`` of all interactions, with their counts.
+def heavy_targets(edges: DataFrame, share: float = 0.01, tracked: int = 100_000) -> DataFrame:
+    """Targets receiving at least ``share`` of all interactions, with estimated counts.
 
-    Counts are exact: a partially aggregated count per target is already a
-    bounded-memory pass (each task keeps one counter per target it sees and
-    spills beyond memory), and the threshold needs only the grand total. The
-    counts are written once so the total and the filter do not decode twice.
+    One pass with a frequent-items sketch of ``tracked`` counters at most. A count is off by a few
+    parts in ``tracked`` of all interactions, far less than the share that is asked for.
     """
-    counts = edges.where(F.col("Target").isNotNull()).groupBy("Target").agg(
-        F.count(F.lit(1)).alias("n")
+    top = edges.where(F.col("Target").isNotNull()).agg(
+        F.expr(f"approx_top_k(Target, {int(2 / share)}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total")
     )
-    work_root(counts.sparkSession)
-    counts = counts.checkpoint(eager=True)
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return counts.where(F.col("n") >= F.lit(share * total)).select(
-        "Target", F.col("n").cast("double").alias("est_edges")
+    return top.select("total", F.inline("top")).where(F.col("count") >= F.lit(0.99 * share) * F.col("total")).select(
+        F.col("item").alias("Target"), F.col("count").cast("double").alias("est_edges")
     )
 
 
-def sample_edges(edges: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each edge kept independently with probability ``fraction`` (Bernoulli sampling)."""
-    return edges.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sample_records(records: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Each record with probability ``fraction``, drawn by a hash of its position and the seed.
+
+    A record gives at most one edge, so this samples the edges before anything is decoded, and the
+    sample doesn't depend on how the files are split.
+    """
+    draw = F.pmod(F.xxhash64("topic", "partition", "offset", F.lit(seed)), F.lit(1 << 40))
+    return records.where(draw < F.lit(int(fraction * (1 << 40))))

@@ -76,8 +76,3 @@ def kept_posts(records: DataFrame, lang: str = "in", value: str = "value") -> Da
     messages = decode_messages(records, value)
     kept = messages.where(F.col("decoded") & (F.col("post.Lang") == F.lit(lang)))
     return filter_language(flatten_posts(decode_embedded(kept)), lang)
-
-
-def public_flat(posts: DataFrame) -> DataFrame:
-    """Only the public flat-post columns, in their documented order."""
-    return posts.select(*FLAT_COLUMNS)

@@ -56,12 +56,12 @@ def first_deliveries(decoded: DataFrame) -> DataFrame:
     first = F.min(F.struct("timestamp", "topic", "partition", "offset"))
     return (
         decoded.where(F.col("decoded") & F.col("post.Id").isNotNull())
-        .select(F.col("post.Id").alias("TweetId"), "timestamp", *KEY, "value")
+        .select(F.col("post.Id").alias("TweetId"), "timestamp", *KEY, F.sha2("value", 256).alias("digest"))
         .groupBy("TweetId")
         .agg(
             first.alias("first"),
             F.count(F.lit(1)).alias("deliveries"),
-            F.count_distinct("value").alias("distinct_values"),
+            F.count_distinct("digest").alias("distinct_values"),
         )
         .select(
             "TweetId", F.col("first.topic").alias("topic"), F.col("first.partition").alias("partition"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kicau import schemas
 from kicau.operators import accounts, activity, entities, quality
 from kicau.operators.decode import decode_messages, decode_records
-from kicau.operators.graph_tables import build_edges as edges_op, build_nodes as nodes_op, interactions
+from kicau.operators.graph_tables import build_nodes as nodes_op, interactions
 from kicau.operators.posts import filter_language, flatten_posts, kept_posts
 from kicau.plans import core
 from kicau.plans.ingest import record_stream
@@ -147,8 +147,7 @@ def automated_activity_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_interaction_summary(spark: SparkSession, folder: str) -> DataFrame:
-    kept = core.kept(spark, folder)
-    return activity.user_summary(kept, edges_op(kept))
+    return activity.user_summary(core.kept(spark, folder))
 
 
 def embedded_originals(spark: SparkSession, folder: str) -> DataFrame:

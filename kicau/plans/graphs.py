@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kicau.operators import accounts, approx, classifier, graph
+from kicau.operators.graph_tables import build_edges
+from kicau.operators.posts import kept_posts
 from kicau.plans import core
-from kicau.plans.tables import account_reviews
+from kicau.plans.tables import account_reviews, records
 
 
 def pagerank_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +72,7 @@ def approx_top_targets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_edges(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    return approx.sample_edges(core.build_edges(spark, folder), fraction, seed)
+    return build_edges(kept_posts(approx.sample_records(records(spark, folder), fraction, seed)))
 
 
 def bot_account_classifier(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,3 +135,43 @@ def test_quality_views_agree(spark, name):
         vol = analytics.topic_volume(spark, folder)
         assert vol.agg(F.sum("records")).first()[0] == decoded.count()
         assert vol.agg(F.sum("decoded")).first()[0] == decoded.where("decoded").count()
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_messages_are_read_once_and_never_shuffled(spark):
+    folder = data_dir("sf0.001")
+    for job in (analytics.user_interaction_summary, analytics.user_degrees, analytics.dedupe_redeliveries,
+                graphs.approx_distinct_targets_per_source, graphs.approx_top_targets):
+        plan = _plan(job(spark, folder))
+        assert plan.count("FileScan parquet") == 1, job
+    first = analytics.dedupe_redeliveries(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert "count(distinct digest" in first
+
+
+def test_heavy_targets_within_their_bounds(spark):
+    edges = core.build_edges(spark, data_dir("sf0.01")).where("Target is not null")
+    counts = {r[0]: r[1] for r in edges.groupBy("Target").count().collect()}
+    total = sum(counts.values())
+    found = {r.Target: r.est_edges for r in graphs.approx_top_targets(spark, data_dir("sf0.01")).collect()}
+    assert {t for t, n in counts.items() if n >= 0.01 * total} <= set(found)
+    assert all(counts[t] >= 0.005 * total and abs(n - counts[t]) <= 0.01 * counts[t] for t, n in found.items())
+
+
+def test_distinct_targets_within_five_percent(spark):
+    edges = core.build_edges(spark, data_dir("sf0.01")).where("Source is not null and Target is not null")
+    exact = {r[0]: r[1] for r in edges.groupBy("Source").agg(F.count_distinct("Target")).collect()}
+    found = {r.Source: r.est_targets for r in graphs.approx_distinct_targets_per_source(spark, data_dir("sf0.01")).collect()}
+    assert set(found) == set(exact) and all(abs(found[s] - n) <= 0.05 * n for s, n in exact.items())
+
+
+def test_the_sample_does_not_depend_on_file_splits(spark):
+    found = []
+    for size in ("4m", "64k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        found.append(sorted(map(str, graphs.sampled_edges(spark, data_dir("sf0.01"), 0.2, 7).collect())))
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found[0] == found[1] and found[0]
+    assert found[0] != sorted(map(str, graphs.sampled_edges(spark, data_dir("sf0.01"), 0.2, 8).collect()))
