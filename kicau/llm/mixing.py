@@ -56,13 +56,14 @@ class Memberships:
         self.domains, self.columns, self.weights = domains, columns, weights
 
     @classmethod
-    def fit(cls, domains: list[str], target: np.ndarray, seen: np.ndarray) -> Memberships:
-        """``seen`` tells which features each labelled text has; the most telling ones are used."""
+    def fit(cls, domains: list[str], target: np.ndarray, text: np.ndarray, feature: np.ndarray) -> Memberships:
+        """Fit to labelled texts, given as distinct (text, feature) pairs; the most telling features are used."""
         given = np.eye(len(domains))[target]
-        expected = np.outer(given.mean(0), seen.sum(0))
-        surprise = np.abs(given.T @ seen - expected) / np.sqrt(expected + 1)
+        counts = np.bincount(target[text] * FEATURES + feature, minlength=len(domains) * FEATURES).reshape(-1, FEATURES)
+        expected = np.outer(given.mean(0), counts.sum(0))
+        surprise = np.abs(counts - expected) / np.sqrt(expected + 1)
         columns = np.argsort(-surprise.max(0), kind="stable")[:KEPT_FEATURES]
-        inputs = np.hstack([seen[:, columns], np.ones((len(seen), 1))]).astype(float)
+        inputs = cls.inputs(columns, len(target), text, feature)
         weights = np.zeros((inputs.shape[1], len(domains)))
         step = 4 / np.linalg.norm(inputs.T @ inputs / len(inputs), 2)
         ahead = weights
@@ -72,15 +73,21 @@ class Memberships:
             ahead, weights = new + k / (k + 3) * (new - weights), new
         return cls(domains, columns, weights)
 
-    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Words and domain probabilities of each text."""
+    @staticmethod
+    def inputs(columns: np.ndarray, n: int, text: np.ndarray, feature: np.ndarray) -> np.ndarray:
+        """Which of the features in ``columns`` each text has, and a constant."""
         place = np.full(FEATURES, -1)
-        place[self.columns] = np.arange(len(self.columns))
-        words, doc, feature = features(texts)
+        place[columns] = np.arange(len(columns))
         told = place[feature] >= 0
-        inputs = np.zeros((len(texts), len(self.columns) + 1))
-        inputs[doc[told], place[feature[told]]] = 1
-        inputs[:, -1] = 1
+        found = np.zeros((n, len(columns) + 1))
+        found[text[told], place[feature[told]]] = 1
+        found[:, -1] = 1
+        return found
+
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words and domain probabilities of each text."""
+        words, text, feature = features(texts)
+        inputs = self.inputs(self.columns, len(texts), text, feature)
         return words, _softmax(inputs @ self.weights)
 
 
@@ -108,13 +115,11 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, id: str = "doc_id", text
     told = rows.select("domain", "text").mapInArrow(tell, "domain string, features array<int>").toArrow()
     if not told.num_rows:
         return None
-    names = np.array(told.column("domain").to_pylist())
-    found = told.column("features").combine_chunks()
-    seen = np.zeros((len(names), FEATURES), bool)
-    seen[np.repeat(np.arange(len(names)), found.value_lengths().to_numpy()), found.flatten().to_numpy()] = True
-    order = np.lexsort((seen.sum(1), names))
+    names = told.column("domain").to_pylist()
     domains = sorted(set(names))
-    return Memberships.fit(domains, np.searchsorted(domains, names[order]), seen[order])
+    found = told.column("features").combine_chunks()
+    text = np.repeat(np.arange(len(names)), found.value_lengths().to_numpy())
+    return Memberships.fit(domains, np.searchsorted(domains, names), text, found.flatten().to_numpy())
 
 
 def document_rates(
