@@ -9,14 +9,20 @@ stopping the other feeds.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from kicau.sources.broker import select_topics
+from kicau.sources.broker import read_kafka, select_topics, split_topics
 from kicau.streaming.ingest import Layout, drain, landed_summary, start_ingest, stop_all
-from kicau.streaming.sinks import check_format, parse_interval
+from kicau.streaming.sinks import check_format, interval_seconds, parse_interval
+
+log = logging.getLogger(__name__)
 
 
 def feed_layout(config: Row, root: str | None = None) -> Layout:
@@ -27,6 +33,72 @@ def feed_layout(config: Row, root: str | None = None) -> Layout:
     return Layout(base, config["keyword"])
 
 
+@dataclass
+class Feed:
+    """What became of one feed setting; ``queries`` are its running streams."""
+
+    config_id: int
+    status: str
+    reason: str | None = None
+    interval_seconds: int | None = None
+    layout: Layout | None = None
+    fmt: str | None = None
+    queries: list[StreamingQuery] = field(default_factory=list)
+
+
+def from_brokers(spark: SparkSession, config: Row) -> DataFrame:
+    """The records of a feed's own brokers and topics, from their first on."""
+    return read_kafka(spark, config["bootstrap_servers"], config["topics"], starting="earliest")
+
+
+def start_feeds(
+    spark: SparkSession, configs: Iterable[Row], root: str | None = None, source: Callable[[Row], DataFrame] | None = None
+) -> list[Feed]:
+    """Start every enabled feed on its own interval and leave it running.
+
+    ``source`` gives a feed's records (default: its own brokers). A setting that can't be used is
+    rejected with a reason before anything is written; the other feeds start all the same.
+    """
+    source = source or (lambda config: from_brokers(spark, config))
+    found: list[Feed] = []
+    try:
+        for config in sorted(configs, key=lambda r: r["config_id"]):
+            if not config["enabled"]:
+                found.append(Feed(config["config_id"], "disabled"))
+                continue
+            try:
+                if not any(b.strip() for b in (config["bootstrap_servers"] or "").split(",")):
+                    raise ValueError("no broker address")
+                split_topics(config["topics"] or "")
+                fmt, interval = check_format(config["output_format"]), parse_interval(config["trigger_every"])
+            except ValueError as error:
+                found.append(Feed(config["config_id"], "rejected", str(error)))
+                continue
+            layout = feed_layout(config, root)
+            queries = start_ingest(source(config), layout, fmt, interval)
+            found.append(Feed(config["config_id"], "running", None, interval_seconds(interval), layout, fmt, queries))
+    except Exception:
+        for feed in found:
+            stop_all(feed.queries)
+        raise
+    return found
+
+
+def check_feeds(feeds: Iterable[Feed]) -> list[Feed]:
+    """Mark feeds of which a query has failed, and stop their other query; returns the ones that failed now.
+
+    A service calls this now and then; feeds that are well go on undisturbed.
+    """
+    failed = []
+    for feed in feeds:
+        errors = [q.exception() for q in feed.queries if q.exception() is not None]
+        if errors and feed.status == "running":
+            stop_all(feed.queries)
+            feed.status, feed.reason = "failed", str(errors[0])
+            failed.append(feed)
+    return failed
+
+
 def run_feeds(
     spark: SparkSession,
     configs: Iterable[Row],
@@ -35,38 +107,25 @@ def run_feeds(
 ) -> DataFrame:
     """Start every enabled feed over ``records()``, drain them, and summarise what landed.
 
-    Returns rows per (config_id, table_name, Year, Month, Day) folder.
+    Returns rows per (config_id, table_name, Year, Month, Day) folder. Rejected settings are logged.
     """
-    started = []
-    rejected: dict[int, str] = {}
+    started = start_feeds(spark, configs, root, lambda config: select_topics(records(), config["topics"]))
+    for feed in started:
+        if feed.status == "rejected":
+            log.warning("feed %s rejected: %s", feed.config_id, feed.reason)
+    running = [feed for feed in started if feed.queries]
     try:
-        for cfg in sorted(configs, key=lambda r: r["config_id"]):
-            if not cfg["enabled"]:
-                continue
-            try:
-                fmt = check_format(cfg["output_format"])
-                interval = parse_interval(cfg["trigger_every"])
-            except ValueError as err:
-                rejected[cfg["config_id"]] = str(err)
-                continue
-            layout = feed_layout(cfg, root)
-            stream = select_topics(records(), cfg["topics"])
-            started.append((cfg["config_id"], layout, fmt, start_ingest(stream, layout, fmt, interval)))
-        for _, _, _, queries in started:
-            drain(spark, queries)
-    except Exception:
-        for _, _, _, queries in started:
-            stop_all(queries)
-        raise
+        for feed in running:
+            drain(spark, feed.queries)
+    finally:
+        for feed in running:
+            stop_all(feed.queries)
     summaries = [
-        landed_summary(spark, layout, fmt).select(F.lit(cid).cast("long").alias("config_id"), "*")
-        for cid, layout, fmt, _ in started
+        landed_summary(spark, feed.layout, feed.fmt).select(F.lit(feed.config_id).cast("long").alias("config_id"), "*")
+        for feed in running
     ]
     if not summaries:
         return spark.createDataFrame(
             [], "config_id long, table_name string, Year string, Month string, Day string, row_count long"
         )
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out
+    return reduce(DataFrame.unionByName, summaries)

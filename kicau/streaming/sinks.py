@@ -48,6 +48,12 @@ def parse_interval(text: str) -> str:
     return f"{amount} {unit}"
 
 
+def interval_seconds(interval: str) -> int:
+    """Seconds of an interval as ``parse_interval`` gives it."""
+    amount, unit = interval.split()
+    return round(float(amount) * {"seconds": 1, "minutes": 60, "hours": 3600}[unit])
+
+
 def check_format(fmt: str) -> str:
     """Normalise an output format name ('Parquet', 'CSV', ...); reject unknown ones."""
     name = (fmt or "").strip().lower()
