@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kicau.llm.texts import slices, whole
+from kicau.llm.passages import shingles
+from kicau.llm.texts import slices, whole, written
 
 BITS = 256
 PERIOD = 4096
@@ -102,3 +103,84 @@ def likeness(a: str, b: str) -> Column:
 
 def as_hex(print: str) -> Column:
     return F.lower(F.concat(*(F.lpad(F.hex(F.col(print)[k]), 16, "0") for k in range(WORDS))))
+
+
+def near_copies(
+    docs: DataFrame, id: str = "doc_id", text: str = "text", bands: int = 32, least: float = 0.3, similarity: float = 0.8
+) -> DataFrame:
+    """Find documents that are another one with a few edits.
+
+    Every band samples 63 of the fingerprint's bits in an order of its own and sorts the documents
+    by them, so documents that agree in the first of these bits stand side by side, however many
+    there are. Neighbours whose fingerprints are alike to ``least`` are candidates; their texts are
+    compared, and at least ``similarity`` of the distinct five-word shingles must be shared.
+
+    Texts are walked from either end, as a walk that an edit throws off keeps what lies before it.
+    Equal texts count as one document, that with the smallest id. Null ids and texts without five
+    words are left out. Returns (id, similar_id, similarity), the larger id first; a group
+    of copies comes as links that connect it, not as all of its pairs.
+    """
+    rows = docs.where(F.col(id).isNotNull()).select(F.col(id).cast("long").alias("doc"), whole(text).alias("text"))
+    both_ways = fingerprints(rows.withColumn("back", F.reverse("text")), "text", "back")
+    prints = written(both_ways.groupBy("text", "back").agg(F.min("doc").alias("doc")), "near-copies")
+    order = np.random.default_rng(29).permuted(np.tile(np.arange(BITS), (bands, 1)), axis=1)[:, :63]
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = _bits(batch.column("print"))
+            for band, places in enumerate(order):
+                keys = bits[:, places].astype(np.int64) @ (1 << np.arange(62, -1, -1, dtype=np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(keys), band, np.int32)), pa.array(keys), *batch.columns], ["band", "key", "doc", "print"]
+                )
+
+    def candidates(print: str) -> DataFrame:
+        return (
+            prints.select("doc", F.col(print).alias("print"))
+            .mapInArrow(sample, "band int, key long, doc long, print array<long>")
+            .repartitionByRange("band", "key", "doc").sortWithinPartitions("band", "key", "doc")
+            .mapInArrow(lambda batches: _neighbours(batches, least), "doc long, doc2 long")
+        )
+
+    pairs = candidates("text").union(candidates("back")).distinct()
+    texts = rows.select(F.col("doc").alias("owner"), "text")
+    both = (
+        pairs.join(texts.withColumnRenamed("text", "text2"), F.col("doc2") == F.col("owner")).drop("owner")
+        .join(texts, F.col("doc") == F.col("owner")).select("doc", "doc2", F.col("text").cast("binary"), F.col("text2").cast("binary"))
+    )
+    found = both.mapInArrow(_shared, "doc long, doc2 long, similarity double").where(F.col("similarity") >= similarity)
+    return found.toDF(id, "similar_id", "similarity")
+
+
+def _bits(prints: pa.Array) -> np.ndarray:
+    values = prints.flatten().to_numpy().astype(">i8").view(np.uint8)
+    return np.unpackbits(values.reshape(len(prints), -1), axis=1)
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Documents next to each other in a band whose fingerprints are alike."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([*([held] if held else []), batch]).combine_chunks()
+        doc, band = table.column("doc").to_numpy(), table.column("band").to_numpy()
+        bits = _bits(table.column("print").chunk(0))
+        alike = np.cos(np.pi * (bits[1:] != bits[:-1]).mean(1)) >= least
+        near = np.flatnonzero(alike & (band[1:] == band[:-1]) & (doc[1:] != doc[:-1]))
+        held = batch.slice(batch.num_rows - 1)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.maximum(doc[near], doc[near + 1])), pa.array(np.minimum(doc[near], doc[near + 1]))], ["doc", "doc2"]
+        )
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The share of distinct five-word shingles that two texts have in common."""
+    for batch in slices(batches, "text"):
+        (a, ends, *_), (b, ends2, *_) = (shingles(batch.column(c)) for c in ("text", "text2"))
+        found = []
+        for k in range(batch.num_rows):
+            own, other = np.unique(a[ends[k] : ends[k + 1]]), np.unique(b[ends2[k] : ends2[k + 1]])
+            common = len(np.intersect1d(own, other, assume_unique=True))
+            found.append(common / max(1, len(own) + len(other) - common))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.float64())], ["doc", "doc2", "similarity"])

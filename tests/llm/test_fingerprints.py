@@ -1,6 +1,6 @@
 import random
 
-from kicau.llm.fingerprints import fingerprints, likeness
+from kicau.llm.fingerprints import fingerprints, likeness, near_copies
 from tests.llm.rows import ODD, SCHEMA, documents, prose
 
 
@@ -33,3 +33,20 @@ def test_equal_texts_have_equal_fingerprints(spark):
     assert prints[""] == {(0, 0, 0, 0)}
     assert len({p for s in prints.values() for p in s}) == len(prints)
     assert fingerprints(spark.createDataFrame([], SCHEMA), "text").count() == 0
+
+
+def test_near_copies_are_linked(spark):
+    rng = random.Random(8)
+    texts, group = list(ODD), [None] * len(ODD)
+    for k in range(40):
+        words = prose(k, 400).split()
+        for _ in range(4):
+            texts.append(" ".join(words))
+            group.append(k)
+            words[rng.randrange(400)] = "changed"
+    docs = documents(spark, texts + texts[-8:]).selectExpr("*", "1 as doc", "2 as print", "3 as owner")
+    of = dict(zip(range(1, 7 * len(texts), 7), group, strict=True))
+    found = near_copies(docs).collect()
+    assert all(r.similarity >= 0.8 and of[r.doc_id] == of[r.similar_id] is not None for r in found)
+    assert len({r.doc_id for r in found}) >= 0.95 * 40 * 3
+    assert near_copies(spark.createDataFrame([], SCHEMA)).count() == 0
