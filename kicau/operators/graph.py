@@ -451,6 +451,4 @@ def reciprocity_candidates(edges: DataFrame) -> DataFrame:
         F.max("day").alias("last_received"),
     )
     answered = e.select(F.col("Source").alias("user"), F.col("Target").alias("candidate")).distinct()
-    scored = incoming.join(answered, ["user", "candidate"], "left_anti")
-    w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("candidate").asc())
-    return scored.withColumn("rank", F.row_number().over(w))
+    return incoming.join(answered, ["user", "candidate"], "left_anti")

@@ -3,8 +3,9 @@
 Everything goes under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), read from the running session. When the session
 names none, a folder inside the session's warehouse directory (the shared
-storage its tables live on) is registered as the checkpoint folder instead;
-the library never falls back to a machine-local temporary folder.
+storage its tables live on) is registered as the checkpoint folder instead. A
+cluster whose warehouse is a local folder has no shared place to write to, so
+that is an error.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ def work_root(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured:
             warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            if not sc.master.startswith("local") and (warehouse.startswith("file:") or "://" not in warehouse):
+                raise ValueError(f"set spark.checkpoint.dir to a shared folder; the warehouse is local: {warehouse}")
             configured = f"{warehouse.rstrip('/')}/{WORK_FOLDER}"
         sc.setCheckpointDir(configured)
         root = sc.getCheckpointDir()
