@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kicau.llm.texts import whole
+from kicau.llm.texts import whole, written
 
 PREFIX = 64
 RUNS = "text_sha256 string, least long, most long, n long"
@@ -39,9 +39,9 @@ def exact_duplicates(
         .sortWithinPartitions("text", "id")
         .mapInArrow(_runs, RUNS)
     )
-    groups = runs.groupBy("text_sha256").agg(
+    groups = written(runs.groupBy("text_sha256").agg(
         (F.max("most") if keep == "largest" else F.min("least")).alias("keep_id"), F.sum("n").alias("group_size")
-    )
+    ), "exact-groups")
     return (
         rows.select("id", F.sha2("text", 256).alias("text_sha256"))
         .join(groups, "text_sha256")
