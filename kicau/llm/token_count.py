@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kicau.llm.texts import slices, whole
+from kicau.llm.texts import slices, whole, written
 
 CACHE = "content binary, tokenizer binary, n_tokens long"
 
@@ -43,7 +43,7 @@ def count_tokens(
     ).write.mode("append").parquet(cache)
     return (
         texts.select("id", F.octet_length("text").cast("long").alias("n_bytes"), digest.alias("content"))
-        .join(known(), "content")
+        .join(written(known(), "known-counts"), "content")
         .select(F.col("id").alias(id), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
     )
 
