@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -58,3 +58,33 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return np.zeros(0, np.int64)
     ends = np.cumsum(lengths)
     return np.arange(ends[-1]) + np.repeat(starts - (ends - lengths), lengths)
+
+
+class Ranges:
+    """Sorted ranges of pairs of longs, cut from a sample so that each has about as many rows.
+
+    Spark's own range partitioning would compute all rows twice, once for its sample. Rows of one very
+    common first value are spread over several ranges by the second.
+    """
+
+    ROWS_EACH = 60
+    DOCS_EACH = 40
+
+    def __init__(self, docs: DataFrame, keys: Callable[[DataFrame], DataFrame], parts: int):
+        """``keys`` makes the pairs from documents; it is applied to a sample of them here."""
+        self.parts = parts
+        share = min(1.0, self.DOCS_EACH * parts / max(1, docs.count()))
+        pairs = keys(docs.sample(share, seed=5) if share < 1 else docs)
+        few = F.pmod(F.xxhash64(*pairs.columns), F.lit(1000)) < F.lit(25 if share < 1 else 1000)
+        found = pairs.where(few).limit(100 * self.ROWS_EACH * parts).toArrow()
+        first, second = (c.to_numpy() for c in found.columns)
+        order = np.lexsort((second, first))[np.linspace(0, len(first), parts + 1)[1:-1].astype(int)] if len(first) else np.zeros(0, int)
+        self.first, self.second = first[order], second[order]
+
+    def of(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The range of each pair."""
+        low, high = (np.searchsorted(self.first, first, side) for side in ("left", "right"))
+        for place in np.unique(low[high > low]):
+            rows = np.flatnonzero((low == place) & (high > low))
+            low[rows] += np.searchsorted(self.second[place : high[rows[0]]], second[rows], "right")
+        return low
