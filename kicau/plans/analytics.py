@@ -21,7 +21,7 @@ from kicau.plans.tables import account_reviews, archive_lines
 from kicau.session import new_run_dir
 from kicau.sources.archive import clean_lines
 from kicau.streaming import stateful
-from kicau.streaming.ingest import await_all
+from kicau.streaming.ingest import Layout, await_all, start_ingest
 from kicau.streaming.sinks import read_table, write_table_stream
 
 
@@ -44,18 +44,12 @@ def archive_decode_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the records, setting undecodable ones aside in their own table; returns that table."""
-    run = new_run_dir(spark, "quarantine")
-    bad = quality.quarantine(decode_messages(record_stream(spark, folder)))
-    q = (
-        bad.writeStream.format("parquet").option("path", f"{run}/quarantine")
-        .option("checkpointLocation", f"{run}/_checkpoints/quarantine")
-        .trigger(availableNow=True).start()
-    )
-    await_all(spark, [q])
+    """Run the ingest with bad records set aside in a table of their own; returns that table."""
+    layout = Layout(new_run_dir(spark, "quarantine"), "posts")
+    await_all(spark, start_ingest(record_stream(spark, folder), layout, quarantine=True))
     return spark.read.schema(
         "topic string, partition int, offset bigint, raw_value binary, reason string"
-    ).parquet(f"{run}/quarantine")
+    ).parquet(layout.table("quarantine"))
 
 
 def validate_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,16 +94,20 @@ def _archive_kept(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge stream and export versions into a posts table; re-applying a batch changes nothing."""
+    """Merge stream and export versions, and write the posts table they give, one row per post id.
+
+    Versions are kept by their place in their source, so a source that is merged again adds nothing.
+    """
     run = new_run_dir(spark, "post_upsert")
-    stream_v = accounts.stream_versions(core.kept(spark, folder))
-    archive_v = accounts.archive_versions(_archive_kept(spark, folder))
     state = None
-    for step, batch in enumerate([stream_v, archive_v, stream_v]):
-        merged = accounts.merge_versions(state, batch)
-        merged.write.parquet(f"{run}/versions-{step}")
+    for step, batch in enumerate([
+        accounts.stream_versions(core.kept(spark, folder)), accounts.archive_versions(_archive_kept(spark, folder)),
+    ]):
+        accounts.merge_versions(state, batch).write.parquet(f"{run}/versions-{step}")
         state = spark.read.parquet(f"{run}/versions-{step}")
-    return accounts.reduce_versions(state)
+    posts = accounts.reduce_versions(state)
+    posts.write.parquet(f"{run}/posts")
+    return spark.read.schema(posts.schema).parquet(f"{run}/posts")
 
 
 def reconcile_stream_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,7 +232,12 @@ def trending_of(spark: SparkSession, records: DataFrame) -> DataFrame:
 
 
 def user_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.activity_sessions(core.kept(spark, folder))
+    """Stream each author's posts, once per post id, and split them into sessions."""
+    return sessions_of(spark, record_stream(spark, folder))
+
+
+def sessions_of(spark: SparkSession, records: DataFrame) -> DataFrame:
+    return activity.activity_sessions(_streamed(spark, "sessions", kept_posts(records), stateful.first_times, stateful.first_times))
 
 
 def windowed_interaction_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -196,7 +196,8 @@ def test_results_do_not_depend_on_how_the_input_arrives(spark, scratch):
     def at_once():
         return landed_records_stream(spark, f"{scratch}/whole/*.parquet")
 
-    for job in (analytics.windowed_of, analytics.trending_of, analytics.velocity_of, analytics.distinct_posts_of):
+    for job in (analytics.windowed_of, analytics.trending_of, analytics.velocity_of, analytics.distinct_posts_of,
+                analytics.sessions_of):
         assert _multiset(job(spark, arriving())) == _multiset(job(spark, at_once()))
     ids = kept_posts(whole).where("TweetId is not null").select("TweetId").distinct()
     assert _multiset(analytics.deduplicated(spark, arriving()).select("TweetId")) == _multiset(ids)
