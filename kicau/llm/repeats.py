@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kicau.llm.texts import flat, ragged, slices, whole
+from kicau.llm.texts import Ranges, flat, ragged, slices, whole
 
 GRAM = 32
 PLACE_BITS = np.uint64(28)
@@ -50,9 +50,11 @@ def _beside(rows: DataFrame, lists: DataFrame, how: str) -> DataFrame:
 
 def covered(rows: DataFrame, length: int) -> DataFrame:
     """(id, mark, start, stop) of text that repeated strings cover; spans may overlap."""
-    sampled = rows.mapInArrow(lambda batches: _sample(batches, length), SAMPLED)
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = Ranges(rows, lambda some: some.mapInArrow(lambda batches: map(_keys, _sample(batches, length)), "gram long, spread long"), parts)
     alike = (
-        sampled.repartitionByRange("gram", "around", "id")
+        rows.mapInArrow(lambda batches: _dealt(_sample(batches, length), ranges), f"{SAMPLED}, part int")
+        .repartitionById(parts, F.col("part")).drop("part")
         .sortWithinPartitions("gram", "around", "id")
         .mapInArrow(_alike, f"{SAMPLED}, settled boolean, shown boolean")
     )
@@ -142,6 +144,19 @@ def _sample(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         )
 
 
+def _keys(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Places by gram; those of one gram, which a single text can hold by the thousand, in random order."""
+    place = batch.column("id").fill_null(0).to_numpy().view(np.uint64) * MIXERS[0] + batch.column("start").to_numpy().astype(np.uint64)
+    place = (place ^ place >> np.uint64(29)) * MIXERS[1]
+    return pa.RecordBatch.from_arrays([batch.column("gram"), pa.array((place ^ place >> np.uint64(32)).view(np.int64))], ["gram", "spread"])
+
+
+def _dealt(batches: Iterator[pa.RecordBatch], ranges: Ranges) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        part = ranges.of(*(column.to_numpy() for column in _keys(batch).columns))
+        yield batch.append_column("part", pa.array(part, pa.int32()))
+
+
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep sorted places whose gram occurs again.
 
