@@ -32,9 +32,9 @@ def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Thin out domains that have too many tokens; no document is used twice."""
+    """Thin out poor and toxic text where it has too many tokens; no document is used twice."""
     members = mixing.learn_domains(docs, reviewed_domains(spark, folder))
-    return mixing.mixed(docs, mixing.document_rates(docs, members, DOMAIN_WEIGHTS, most=1.0))
+    return mixing.mixed(docs, mixing.document_rates(docs, members, DOMAIN_WEIGHTS, most=1.0, ceilings=("poor", "toxic")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

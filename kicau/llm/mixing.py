@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -124,12 +124,14 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, id: str = "doc_id", text
 
 def document_rates(
     docs: DataFrame, members: Memberships | None, targets: dict[str, float], most: float | None = None,
-    id: str = "doc_id", text: str = "text", tolerance: float = 1e-3,
+    id: str = "doc_id", text: str = "text", tolerance: float = 1e-3, ceilings: Collection[str] = (),
 ) -> DataFrame:
     """How often to use each document so that the expected domain tokens match the targets.
 
     Tokens are words between white space. ``targets`` are the domains' weights; they are scaled to the tokens of
-    all documents, or with ``most``, the largest rate allowed, to what can be reached below it. Rates
+    all documents, or with ``most``, the largest rate allowed, to what can be reached below it. The weights of
+    domains in ``ceilings`` are then upper limits: such a domain is thinned out if it has more, and if it has
+    less, no other domain shrinks for it. Rates
     start at 1 and follow the projected gradient of the squared distance to the targets, measured
     in the memberships' own spread, until a step moves the totals by less than ``tolerance`` of all tokens. Each
     round sums one number for each domain; documents replay their rate from those sums.
@@ -156,7 +158,7 @@ def document_rates(
     rows = docs.select(F.col(id).alias("id"), whole(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     table = written(rows.mapInArrow(belong, f"id {kind}, n_tokens long, part array<double>"), "mixing")
-    steps = _fit_rates(table, weight, most, tolerance) if domains else []
+    steps = _fit_rates(table, weight, most, tolerance, np.isin(domains, list(ceilings))) if domains else []
     names = F.array(*map(F.lit, domains)).cast("array<string>")
     return table.select(
         F.col("id").alias(id), "n_tokens", F.map_from_arrays(names, "part").alias("membership"), _rate(steps, most).alias("rate")
@@ -173,15 +175,30 @@ def _rate(steps: list[np.ndarray], most: float | None):
     return F.aggregate(F.lit([[float(x) for x in s] for s in steps]), F.lit(1.0), rate)
 
 
-def _fit_rates(table: DataFrame, weight: np.ndarray, most: float | None, tolerance: float) -> list[np.ndarray]:
+def _goal(totals: np.ndarray, weight: np.ndarray, most: float | None, ceiling: np.ndarray) -> np.ndarray:
+    """Tokens wanted of each domain, given those it has and which weights are only upper limits."""
+    weight = weight / weight.sum()
+    if most is None:
+        return weight * totals.sum()
+    firm = ~ceiling & (weight > 0)
+    goal = np.where(ceiling, min(most, 1) * totals, weight * most * min(totals[firm] / weight[firm], default=0))
+    over = np.zeros(len(goal), bool)
+    while True:
+        reach = goal[~over].sum() / (1 - weight[over].sum())
+        above = ceiling & (weight * reach < goal * (1 - 1e-9))
+        if (above == over).all():
+            return np.where(over, weight * reach, goal)
+        over = above
+
+
+def _fit_rates(table: DataFrame, weight: np.ndarray, most: float | None, tolerance: float, ceiling: np.ndarray) -> list[np.ndarray]:
     k = range(len(weight))
     part = [F.col("part")[i] * F.col("n_tokens") for i in k]
     sums = table.agg(*(F.sum(p) for p in part), *(F.sum(p * F.col("part")[j]) for p in part for j in k)).first()
     if not sums[0]:
         return []
     totals, spread = np.array(sums[: len(weight)]), np.array(sums[len(weight) :]).reshape(len(weight), -1)
-    reach = totals.sum() if most is None else most * min(t / w for t, w in zip(totals, weight / weight.sum(), strict=True) if w)
-    goal, inverse = weight / weight.sum() * reach, np.linalg.pinv(spread)
+    goal, inverse = _goal(totals, weight, most, ceiling), np.linalg.pinv(spread)
     steps: list[np.ndarray] = []
     while True:
         steps.append(inverse @ (totals - goal))

@@ -49,6 +49,14 @@ def test_rates_reach_the_targets(half_rude):
         assert all(0 <= r.rate <= (most or r.rate) for r in found)
 
 
+def test_ceilings_bind_only_domains_above_them():
+    weight, ceiling = np.array([0.9, 0.09, 0.01]), np.array([False, True, True])
+    for totals, goal in (
+        ([990, 9, 1], [990, 9, 1]), ([900, 1000, 1], [900, 901 / 0.91 * 0.09, 1]), ([90, 500, 500], [90, 9, 1]), ([0, 5, 5], [0, 0, 0]),
+    ):
+        assert np.allclose(mixing._goal(np.array(totals, float), weight, 1.0, ceiling), goal)
+
+
 def test_documents_are_used_by_their_rate(spark):
     docs = documents(spark, [*map(str, range(3000)), None]).selectExpr("*", "1 as _use", "2 as rate")
     rates = docs.select("doc_id", (F.col("doc_id") % 3 * 0.75).alias("rate"))

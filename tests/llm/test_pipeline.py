@@ -37,3 +37,16 @@ def test_stages_keep_the_columns_and_clean_documents(spark, scratch):
 def test_nothing_left_to_prepare(spark, scratch, texts):
     with_labels(spark, documents(spark, texts) if texts else spark.createDataFrame([], SCHEMA), scratch)
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_clean_documents_stay_when_toxic_text_is_rare(spark, scratch):
+    """Made-up texts: one in a hundred is toxic, one in four poor, which is above its share."""
+    marks = {"toxic": " grumble! Blarg", "poor": " buy now cheap", "good": ""}
+    kinds = ["toxic" if k % 100 == 7 else "poor" if k % 4 == 0 else "good" for k in range(800)]
+    docs = documents(spark, [prose(k, 60) + marks[kind] for k, kind in enumerate(kinds)])
+    of = {7 * k + 1: kind for k, kind in enumerate(kinds)}
+    labels = [(doc, int(kind == "good"), int(kind == "toxic")) for doc, kind in of.items()]
+    spark.createDataFrame(labels, LABELS).write.parquet(f"{scratch}/labels.parquet")
+    kept = [of[r.doc_id] for r in corpus_pipeline.target_mix(spark, docs, scratch).collect()]
+    assert kept.count("good") > 0.9 * kinds.count("good")
+    assert kept.count("poor") < 0.15 * len(kept)
