@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kicau.llm import exact, language, licence, mixing, packing, passages, repeats, simhash, token_count
+from kicau.llm import collocations, exact, language, licence, mixing, packing, passages, repeats, simhash, token_count
 from kicau.llm.texts import documents
 from kicau.session import new_run_dir
 
@@ -71,3 +71,8 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Find passages of 50 words or more that two documents have nearly in common."""
     return passages.near_passages(documents(spark, folder), least_words=50, similarity=0.8)
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank each language's phrases by how much more often their words stand together than apart."""
+    return collocations.collocations(documents(spark, folder), least=100, longest=5, share=100, top=2000)
