@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kicau.llm import collocations, exact, language, licence, mixing, packing, passages, repeats, simhash, token_count
+from kicau.llm import collocations, exact, language, licence, likelihood, mixing, packing, passages, repeats, simhash, token_count
 from kicau.llm.texts import documents
 from kicau.session import new_run_dir
 
@@ -76,3 +76,12 @@ def near_duplicate_passages(spark: SparkSession, folder: str) -> DataFrame:
 def phrases(spark: SparkSession, folder: str) -> DataFrame:
     """Rank each language's phrases by how much more often their words stand together than apart."""
     return collocations.collocations(documents(spark, folder), least=100, longest=5, share=100, top=2000)
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a byte model and word counts learned from about four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scored = likelihood.log_likelihood(documents(spark, folder), ~held_out)
+    return scored.select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

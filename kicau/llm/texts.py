@@ -52,6 +52,16 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), offsets
 
 
+def pieces(text: bytes, limit: int = SLICE_BYTES) -> Iterator[bytes]:
+    """Cut a text at spaces into parts of about ``limit`` bytes; a longer word stays whole."""
+    start = 0
+    while start < len(text):
+        space = text.find(b" ", start + limit)
+        stop = len(text) if space < 0 else space
+        yield text[start:stop]
+        start = stop
+
+
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions start, start + 1, ... of every run, one run after the other."""
     if not len(lengths):
