@@ -22,7 +22,8 @@ from kicau.session import new_run_dir
 from kicau.sources.archive import clean_lines
 from kicau.streaming import stateful
 from kicau.streaming.ingest import Layout, await_all, start_ingest
-from kicau.streaming.sinks import read_table, write_table_stream
+from kicau.streaming.sinks import write_table_stream
+from kicau.streaming.stored import read_table
 
 
 def _archive_decoded(spark: SparkSession, folder: str) -> DataFrame:

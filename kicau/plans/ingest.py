@@ -20,9 +20,8 @@ from kicau.streaming import feeds
 from kicau.streaming.ingest import (
     Layout, await_all, drain, landed_summary, start_ingest,
 )
-from kicau.streaming.sinks import (
-    console_preview as console_sink, read_table, write_table, write_table_stream,
-)
+from kicau.streaming.sinks import console_preview as console_sink, write_table_stream
+from kicau.streaming.stored import read_table, write_table
 
 DEFAULT_KEYWORD = "posts"
 

@@ -20,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kicau.sources.broker import read_kafka, select_topics, split_topics
 from kicau.streaming.ingest import Layout, drain, landed_summary, start_ingest, stop_all
-from kicau.streaming.sinks import check_format, interval_seconds, parse_interval
+from kicau.streaming.sinks import interval_seconds, parse_interval
+from kicau.streaming.stored import check_format
 
 log = logging.getLogger(__name__)
 

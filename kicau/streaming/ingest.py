@@ -20,7 +20,8 @@ from kicau.operators import quality
 from kicau.operators.decode import decode_messages
 from kicau.operators.graph_tables import build_edges, build_nodes
 from kicau.operators.posts import kept_posts
-from kicau.streaming.sinks import check_format, parse_interval, partition_summary, read_table, write_table_stream
+from kicau.streaming.sinks import parse_interval, partition_summary, write_table_stream
+from kicau.streaming.stored import check_format, read_table
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""File and console sinks for the graph tables, and reading the tables back.
+"""File and console sinks for the graph tables.
 
 Tables are appended under ``Year=yyyy/Month=MM/Day=dd`` folders, one
 checkpoint per table kept outside the table's folder, so readers of the table
@@ -10,25 +10,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kicau import schemas
-
-FORMATS = ("parquet", "csv")
-
-# CSV settings that let any text survive a write and a read: quotes are
-# doubled (RFC 4180), outer spaces are kept, and records may span lines.
-CSV_WRITE = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-CSV_READ = {**CSV_WRITE, "multiLine": "true", "mode": "FAILFAST"}
+from kicau.streaming.stored import CSV_WRITE, check_format
 
 _INTERVAL = re.compile(r"^\s*(\d+(?:\.\d+)?)\s*(seconds?|minutes?|hours?)?\s*$", re.IGNORECASE)
 
@@ -54,14 +41,6 @@ def interval_seconds(interval: str) -> int:
     return round(float(amount) * {"seconds": 1, "minutes": 60, "hours": 3600}[unit])
 
 
-def check_format(fmt: str) -> str:
-    """Normalise an output format name ('Parquet', 'CSV', ...); reject unknown ones."""
-    name = (fmt or "").strip().lower()
-    if name not in FORMATS:
-        raise ValueError(f"unsupported output format: {fmt!r} (use parquet or csv)")
-    return name
-
-
 def write_table_stream(
     table: DataFrame,
     path: str,
@@ -94,39 +73,6 @@ def write_table_stream(
     return writer.start()
 
 
-def write_table(table: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Append a batch graph table to ``path`` with the same layout as the stream sink."""
-    fmt = check_format(fmt)
-    writer = table.write.mode("append").partitionBy(*schemas.PARTITION_COLUMNS)
-    if fmt == "csv":
-        writer.options(**CSV_WRITE).csv(path)
-    else:
-        writer.parquet(path)
-
-
-def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a graph table back with its known schema.
-
-    Partition values stay zero-padded strings ('03', not 3) and the default
-    partition comes back as null parts.
-    """
-    fmt = check_format(fmt)
-    if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
-    # CSV maps columns by position, and a stream sink's file listing would
-    # treat partition columns in the schema as data columns. So read the data
-    # columns only, and take the partition values as text while listing.
-    data = T.StructType([f for f in schema.fields if f.name not in schemas.PARTITION_COLUMNS])
-    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
-    previous = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
-    try:
-        df = spark.read.schema(data).options(**CSV_READ).csv(path)
-    finally:
-        spark.conf.set(key, previous)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-
 def console_preview(table: DataFrame, mode: str = "append", trigger: str = "1 minute", rows: int = 20) -> StreamingQuery:
     """Print each micro-batch, truncated, to the Spark driver's output for a quick look."""
     return (

@@ -10,7 +10,8 @@ from kicau.operators.posts import kept_posts
 from kicau.plans import core, ingest
 from kicau.sources.broker import landed_records_stream
 from kicau.streaming.ingest import Layout, await_all, landed_summary, start_ingest
-from kicau.streaming.sinks import parse_interval, read_table, write_table
+from kicau.streaming.sinks import parse_interval
+from kicau.streaming.stored import read_table, write_table
 from tests.cases import payload, records_df
 from tests.conftest import data_dir
 
