@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 
 from kicau import schemas
 
+_DIGEST = "_digest_of_text"
+
 # Strict JSON: single-quoted strings and NaN are not JSON, so they do not decode.
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -31,21 +33,31 @@ _PARSE_OPTIONS = {
 
 
 def _parse(text: Column, schema: T.StructType) -> Column:
-    """The whole text as one document: ``documents`` holds it, ``end`` is true if nothing but it was there.
+    """The whole text as the first of two elements of ``documents``; the second holds the text's digest.
 
-    ``from_json`` stops after the first complete value. As the only element of an array with a field
-    after it, the text must be exactly one value for the parser to get to ``end``.
+    ``from_json`` stops after the first complete value, so the text is put into an array, where anything
+    after one value is an error or a further element. A text that closes the array itself can't end it with its own digest.
     """
     framed = T.StructType([
-        T.StructField("documents", T.ArrayType(schema)),
-        T.StructField("end", T.BooleanType()),
+        T.StructField("documents", T.ArrayType(T.StructType([*schema.fields, T.StructField(_DIGEST, T.StringType())]))),
         T.StructField(schemas.CORRUPT_FIELD, T.StringType()),
     ])
-    return F.from_json(F.concat(F.lit('{"documents":['), text, F.lit('],"end":true}')), framed, _PARSE_OPTIONS)
+    digest = F.sha2(text, 256)
+    last = F.concat(F.lit(f',{{"{_DIGEST}":"'), digest, F.lit('"}]}'))
+    parsed = F.from_json(F.concat(F.lit('{"documents":['), text, last), framed, _PARSE_OPTIONS)
+    return F.struct(parsed.alias("parsed"), digest.alias("digest"))
+
+
+def _document(framed: Column, place: int = 0) -> Column:
+    return F.get(framed["parsed"]["documents"], F.lit(place))
 
 
-def _is_whole(parsed: Column) -> Column:
-    return parsed[schemas.CORRUPT_FIELD].isNull() & parsed["end"] & (F.size(parsed["documents"]) == 1)
+def _is_whole(framed: Column) -> Column:
+    return (
+        framed["parsed"][schemas.CORRUPT_FIELD].isNull()
+        & (F.size(framed["parsed"]["documents"]) == 2)
+        & (_document(framed, 1)[_DIGEST] == framed["digest"])
+    )
 
 
 def with_parsed_once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -68,7 +80,7 @@ def decode_messages(records: DataFrame, value: str = "value") -> DataFrame:
     text = raw.cast("string")
     df = with_parsed_once(records, _envelope=_parse(text, schemas.ENVELOPE))
     env = F.col("_envelope")
-    payload = F.get(env["documents"], F.lit(0))["payload"]
+    payload = _document(env)["payload"]
     decoded = (
         raw.isNotNull()
         & F.is_valid_utf8(raw)
@@ -111,7 +123,7 @@ def decode_embedded(decoded: DataFrame) -> DataFrame:
     )
     out = df
     for name, tmp in (("quoted", "_q"), ("retweeted", "_r")):
-        status = F.get(F.col(tmp)["documents"], F.lit(0))
+        status = _document(F.col(tmp)).dropFields(_DIGEST)
         ok = _is_whole(F.col(tmp)) & status.isNotNull()
         out = out.withColumn(f"{name}_parsed", F.coalesce(ok, F.lit(False))).withColumn(
             name, F.when(F.col(f"{name}_parsed"), status)

@@ -48,6 +48,7 @@ def flatten_posts(decoded: DataFrame) -> DataFrame:
         p["CreatedAt"].alias("created_ms"),
         u["Id"].alias("user_id"),
         u["Name"].alias("user_name"),
+        p["InReplyToUserId"].alias("reply_user_id"),
         p["UserMentionEntities"].alias("mentions"),
         F.col("quoted").alias("QuotedDF"),
         F.col("retweeted").alias("RetweetDF"),

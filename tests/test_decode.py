@@ -15,6 +15,7 @@ DAMAGED = [
     b'{"payload":{"User":"ana"}}', b'{"payload":{"Contributors":"x"}}', b'{"payload":[]}',
     b"{'payload':{'Id':'1'}}", b'{"payload":{"Id":"1"}} tail', b'{"payload":{"Id":"1"}}{"payload":{"Id":"2"}}',
     b'{"payload":{"Id":"1"}}}', b'{"payload":{"Id":"1"}},"more":1', b'{"payload":{"Id":"1"}}, {"payload":{"Id":"2"}}',
+    b'{"payload":{"Id":"1"}}],"x":[1', b'{"payload":{"Id":"1"}},{"_digest_of_text":"0"}],"x":[1',
     b'{"payload":{"CreatedAt":NaN}}', b'{"payload":{"Other":Infinity}}', b'null', b'  ',
 ]
 
@@ -26,9 +27,9 @@ def test_damaged_messages_do_not_decode(spark):
 
 def test_embedded_statuses_must_be_whole_documents(spark):
     # Made-up quoted statuses: one whole, the others with something after them.
-    quoted = ['{"Id":"9"}', '{"Id":"9"} tail', '{"Id":"9"}{"Id":"8"}', '{"Id":NaN}', "[]", ""]
+    quoted = ['{"Id":"9"}', '{"Id":"9"} tail', '{"Id":"9"}{"Id":"8"}', '{"Id":NaN}', "[]", "", '{"Id":"9"}],"x":[1']
     rows = decode_records(records_df(spark, [payload(Id=str(k), QuoteStatus=q) for k, q in enumerate(quoted)]))
-    assert [r.quoted_parsed for r in rows.orderBy("offset").collect()] == [True] + [False] * 5
+    assert [r.quoted_parsed for r in rows.orderBy("offset").collect()] == [True] + [False] * 6
 
 
 def _compare(spark, folder):
