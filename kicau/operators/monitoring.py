@@ -44,3 +44,14 @@ def freshness(records: DataFrame, reports: DataFrame) -> DataFrame:
         F.sum("n").alias("records"), F.coalesce(F.sum(F.when(F.col("wait").isNotNull(), F.col("n"))), F.lit(0)).alias("committed"),
         (F.sum(F.col("wait") * F.col("n")) / F.sum(F.when(F.col("wait").isNotNull(), F.col("n")))).alias("avg_wait_s"), F.max("wait").alias("max_wait_s"),
     )
+
+
+def records_read(records: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per feed table, topic and partition: the offsets from the first to the last one read, and the records between them."""
+    key = ["config_id", "table_name", "topic", "partition"]
+    spans = reports.groupBy(*key).agg(F.min("start_offset").alias("start_offset"), F.max("end_offset").alias("end_offset"))
+    # An offset is counted for each feed table that has read it, once; spans are few, so records are not shuffled for them.
+    inside = records.select("topic", "partition", "offset").distinct().join(spans, ["topic", "partition"]).where(
+        "offset >= start_offset and offset < end_offset"
+    )
+    return inside.groupBy(*key, "start_offset", "end_offset").agg(F.count("*").alias("records"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kicau import schemas
@@ -15,7 +15,8 @@ from kicau.plans.tables import feed_configs, records, table_path
 from kicau.session import new_run_dir
 from kicau.sources.broker import select_topics
 from kicau.streaming import feeds
-from kicau.streaming.ingest import await_all, drain, read_graph
+from kicau.streaming.ingest import await_all, drain, read_graph, stop_all
+from kicau.streaming.progress import ProgressRecorder, with_ranges
 
 PROGRESS_GAP_SQL = """
 SELECT *, edge_offset - node_offset AS gap FROM (
@@ -107,3 +108,29 @@ def run_feeds_live(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "config_id long, status string, interval_seconds long, reason string, edge_rows long, node_rows long"
     )
+
+
+def record_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every feed over the landed records while its progress is recorded; returns what was read by topic and partition.
+
+    The gap and freshness reports are made from the recorded table and written beside it.
+    """
+    run = new_run_dir(spark, "record_progress")
+    all_records = records(spark, folder)
+    partitions = [tuple(r) for r in all_records.select("topic", "partition").distinct().collect()]
+    recorder = ProgressRecorder(spark, f"{run}/progress")
+
+    def source(config: Row) -> DataFrame:
+        return with_ranges(select_topics(record_stream(spark, folder), config["topics"]), partitions)
+
+    running = feeds.start_feeds(spark, feed_configs(spark, folder).collect(), f"{run}/feeds", source, recorder)
+    try:
+        feeds.keep_alive(running, source, recorder=recorder, until=feeds.all_caught_up)
+    finally:
+        queries = [q for feed in running for q in feed.queries]
+        stop_all(queries)
+        recorder.close(queries)
+    reports = recorder.read()
+    monitoring.progress_gap(reports).write.parquet(f"{run}/gap")
+    monitoring.freshness(all_records, reports).write.parquet(f"{run}/freshness")
+    return monitoring.records_read(all_records, reports)

@@ -1,4 +1,4 @@
-"""Running one ingest per configured feed.
+"""Running one ingest per configured feed, and keeping it alive.
 
 A feed setting names its broker, topics, output root, write interval, format
 and keyword. Each enabled feed gets its own pair of streaming queries with
@@ -10,6 +10,7 @@ stopping the other feeds.
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from functools import reduce
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kicau.sources.broker import read_kafka, select_topics, split_topics
-from kicau.streaming.ingest import Layout, drain, landed_summary, start_ingest, stop_all
+from kicau.streaming.ingest import Layout, caught_up, drain, landed_summary, start_ingest, stop_all
+from kicau.streaming.progress import ProgressRecorder
 from kicau.streaming.sinks import interval_seconds, parse_interval
 from kicau.streaming.stored import check_format
 
@@ -36,7 +38,7 @@ def feed_layout(config: Row, root: str | None = None) -> Layout:
 
 @dataclass
 class Feed:
-    """What became of one feed setting; ``queries`` are its running streams."""
+    """What became of one feed setting; ``queries`` are its running streams, edges first."""
 
     config_id: int
     status: str
@@ -45,6 +47,13 @@ class Feed:
     layout: Layout | None = None
     fmt: str | None = None
     queries: list[StreamingQuery] = field(default_factory=list)
+    config: Row | None = None
+    errors: list[str] = field(default_factory=list)
+    pauses_ms: list[int] = field(default_factory=list)
+    again_at: float = 0
+
+
+Source = Callable[[Row], DataFrame]
 
 
 def from_brokers(spark: SparkSession, config: Row) -> DataFrame:
@@ -52,39 +61,57 @@ def from_brokers(spark: SparkSession, config: Row) -> DataFrame:
     return read_kafka(spark, config["bootstrap_servers"], config["topics"], starting="earliest")
 
 
+def checked_feed(config: Row, root: str | None = None) -> Feed:
+    """A feed that is ready to start, or why it can't be used."""
+    if not config["enabled"]:
+        return Feed(config["config_id"], "disabled")
+    try:
+        if not any(b.strip() for b in (config["bootstrap_servers"] or "").split(",")):
+            raise ValueError("no broker address")
+        split_topics(config["topics"] or "")
+        fmt, interval = check_format(config["output_format"]), parse_interval(config["trigger_every"])
+    except ValueError as error:
+        return Feed(config["config_id"], "rejected", str(error))
+    return Feed(config["config_id"], "ready", None, interval_seconds(interval), feed_layout(config, root), fmt, config=config)
+
+
+def start_feed(feed: Feed, source: Source, recorder: ProgressRecorder | None = None) -> None:
+    """Start both queries of a feed from where they last committed. An error marks it as failed and stops nothing else."""
+    try:
+        feed.queries = start_ingest(source(feed.config), feed.layout, feed.fmt, feed.config["trigger_every"])
+    except Exception as error:
+        _failed(feed, error)
+        return
+    feed.status, feed.reason = "running", None
+    for query, table in zip(feed.queries, ("edges", "nodes"), strict=True):
+        if recorder:
+            recorder.watch(query, feed.config_id, table)
+
+
 def start_feeds(
-    spark: SparkSession, configs: Iterable[Row], root: str | None = None, source: Callable[[Row], DataFrame] | None = None
+    spark: SparkSession, configs: Iterable[Row], root: str | None = None, source: Source | None = None,
+    recorder: ProgressRecorder | None = None,
 ) -> list[Feed]:
     """Start every enabled feed on its own interval and leave it running.
 
     ``source`` gives a feed's records (default: its own brokers). A setting that can't be used is
-    rejected with a reason before anything is written; the other feeds start all the same.
+    rejected with a reason before anything is written, and a feed that fails while it starts is marked as failed; the
+    other feeds start all the same.
     """
-    source = source or (lambda config: from_brokers(spark, config))
-    found: list[Feed] = []
-    try:
-        for config in sorted(configs, key=lambda r: r["config_id"]):
-            if not config["enabled"]:
-                found.append(Feed(config["config_id"], "disabled"))
-                continue
-            try:
-                if not any(b.strip() for b in (config["bootstrap_servers"] or "").split(",")):
-                    raise ValueError("no broker address")
-                split_topics(config["topics"] or "")
-                fmt, interval = check_format(config["output_format"]), parse_interval(config["trigger_every"])
-            except ValueError as error:
-                found.append(Feed(config["config_id"], "rejected", str(error)))
-                continue
-            layout = feed_layout(config, root)
-            queries = start_ingest(source(config), layout, fmt, interval)
-            found.append(Feed(config["config_id"], "running", None, interval_seconds(interval), layout, fmt, queries))
-    except Exception:
-        for feed in found:
-            stop_all(feed.queries)
-        raise
+    found = [checked_feed(config, root) for config in sorted(configs, key=lambda r: r["config_id"])]
+    for feed in found:
+        if feed.status == "ready":
+            start_feed(feed, source or (lambda config: from_brokers(spark, config)), recorder)
     return found
 
 
+def _failed(feed: Feed, error: Exception) -> None:
+    stop_all(feed.queries)
+    feed.status, feed.reason = "failed", str(error)
+    feed.errors.append(feed.reason)
+    log.error("feed %s failed: %s", feed.config_id, feed.reason)
+
+
 def check_feeds(feeds: Iterable[Feed]) -> list[Feed]:
     """Mark feeds of which a query has failed, and stop their other query; returns the ones that failed now.
 
@@ -94,12 +121,45 @@ def check_feeds(feeds: Iterable[Feed]) -> list[Feed]:
     for feed in feeds:
         errors = [q.exception() for q in feed.queries if q.exception() is not None]
         if errors and feed.status == "running":
-            stop_all(feed.queries)
-            feed.status, feed.reason = "failed", str(errors[0])
+            _failed(feed, errors[0])
             failed.append(feed)
     return failed
 
 
+def keep_alive(
+    feeds: list[Feed], source: Source, first_pause_s: float = 10, growth: float = 2, recorder: ProgressRecorder | None = None,
+    until: Callable[[list[Feed]], bool] = lambda feeds: False, poll_s: float = 0.2,
+) -> None:
+    """Watch over running feeds, and start those that fail again, each after a pause of its own.
+
+    A feed's first pause lasts ``first_pause_s``; each later one is ``growth`` times as long as the one before. It
+    goes on from its last committed batch, so nothing is lost or repeated. Other feeds neither stop nor wait. Returns when ``until``
+    holds, which is asked after every look at the feeds; the feeds are left running.
+    """
+    if growth <= 1:
+        raise ValueError("pauses must grow")
+    while True:
+        check_feeds(feeds)
+        for feed in feeds:
+            if feed.status == "failed" and len(feed.pauses_ms) < len(feed.errors):
+                pause = max(1, round(1000 * first_pause_s * growth ** len(feed.pauses_ms)), *(p + 1 for p in feed.pauses_ms[-1:]))
+                feed.pauses_ms.append(pause)
+                feed.again_at = time.monotonic() + pause / 1000
+            elif feed.status == "failed" and time.monotonic() >= feed.again_at:
+                start_feed(feed, source, recorder)
+        if recorder:
+            recorder.write()
+        if until(feeds):
+            return
+        time.sleep(poll_s)
+
+
+def all_caught_up(feeds: list[Feed]) -> bool:
+    """Whether every usable feed runs and has read all that there was when its last batch began."""
+    used = [feed for feed in feeds if feed.config is not None]
+    return all(feed.status == "running" and all(q.isActive and caught_up(q) for q in feed.queries) for feed in used)
+
+
 def run_feeds(
     spark: SparkSession,
     configs: Iterable[Row],
@@ -114,6 +174,9 @@ def run_feeds(
     for feed in started:
         if feed.status == "rejected":
             log.warning("feed %s rejected: %s", feed.config_id, feed.reason)
+        elif feed.status == "failed":
+            stop_all(q for other in started for q in other.queries)
+            raise RuntimeError(f"feed {feed.config_id} failed: {feed.reason}")
     running = [feed for feed in started if feed.queries]
     try:
         for feed in running:

@@ -1,13 +1,19 @@
+from types import SimpleNamespace
+
 import pytest
+from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
 
+from kicau.operators import monitoring
 from kicau.operators.graph_tables import build_edges, build_nodes
 from kicau.operators.posts import kept_posts
 from kicau.plans import core, ingest
 from kicau.plans.tables import feed_configs, records
 from kicau.sources.archive import clean_lines
-from kicau.sources.broker import split_topics
-from kicau.streaming.ingest import Layout, landed_summary
+from kicau.sources.broker import landed_records_stream, select_topics, split_topics
+from kicau.streaming import feeds
+from kicau.streaming.ingest import Layout, await_all, landed_summary, read_graph, start_ingest, stop_all
+from kicau.streaming.progress import ProgressRecorder, ranges_read, with_ranges
 from tests.conftest import data_dir
 
 
@@ -69,3 +75,77 @@ def test_unparseable_interval_writes_nothing(spark, scratch):
 def test_batch_and_plan_agree(spark):
     folder = data_dir("sf0.001")
     assert core.build_edges(spark, folder).count() == build_edges(kept_posts(records(spark, folder))).count()
+
+
+def made_up_configs(spark, folder):
+    """Two usable feed settings and one without a broker."""
+    rows = [r.asDict() for r in feed_configs(spark, folder).where("enabled").orderBy("config_id").limit(2).collect()]
+    return [Row(**r) for r in [*rows, {**rows[0], "config_id": 99, "bootstrap_servers": " "}]]
+
+
+def test_failed_feeds_start_again_while_others_run_on(spark, scratch):
+    folder = data_dir("sf0.001")
+    configs = made_up_configs(spark, folder)
+    failing, well = configs[0]["config_id"], configs[1]["config_id"]
+    tries = {failing: 0, well: 0}
+
+    def source(config):
+        tries[config["config_id"]] += 1
+        stream = select_topics(ingest.record_stream(spark, folder), config["topics"])
+        if config["config_id"] == failing and tries[failing] == 1:
+            raise RuntimeError("made-up fault at the start")
+        if config["config_id"] == failing and tries[failing] < 4:
+            return stream.withColumn("value", F.raise_error(F.lit("made-up fault in a batch")).cast("binary"))
+        return stream
+
+    running = feeds.start_feeds(spark, configs, scratch, source)
+    assert [f.status for f in running] == ["failed", "running", "rejected"]
+    others = running[1].queries
+    try:
+        feeds.keep_alive(running, source, first_pause_s=0.05, growth=1.5, until=feeds.all_caught_up)
+        assert running[1].queries is others and all(q.isActive for q in others)
+    finally:
+        stop_all(q for feed in running for q in feed.queries)
+    assert tries == {failing: 4, well: 1}
+    assert len(running[0].errors) == 3 and "at the start" in running[0].errors[0] and "in a batch" in running[0].errors[2]
+    pauses = running[0].pauses_ms
+    assert len(pauses) == 3 and pauses == sorted(set(pauses))
+    for feed, config in zip(running[:2], configs, strict=False):
+        posts = kept_posts(select_topics(records(spark, folder), config["topics"]))
+        tables = read_graph(spark, feed.layout, feed.fmt)
+        assert (tables["edges"].count(), tables["nodes"].count()) == (build_edges(posts).count(), build_nodes(posts).count())
+
+
+def test_progress_has_no_gap_after_a_restart_with_lost_reports(spark, scratch):
+    recs = records(spark, data_dir("sf0.001"))
+    partitions = [tuple(r) for r in recs.select("topic", "partition").distinct().collect()]
+    thirds = Window.partitionBy("topic", "partition").orderBy("offset")
+    recs = recs.withColumn("n", F.count("*").over(Window.partitionBy("topic", "partition"))).where("n >= 3").drop("n")
+    parts = recs.withColumn("part", F.ntile(3).over(thirds))
+    layout = Layout(f"{scratch}/out", "kw")
+    for part in (1, 2, 3):
+        parts.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        recorder = ProgressRecorder(spark, f"{scratch}/progress")
+        queries = start_ingest(with_ranges(landed_records_stream(spark, f"{scratch}/landing"), partitions), layout)
+        for query, name in zip(queries, ("edges", "nodes"), strict=True):
+            if part != 2:  # the second run crashes before its reports are stored
+                recorder.watch(query, 7, name)
+        await_all(spark, queries)
+        recorder.close(queries)
+    reports = recorder.read()
+    ranges = {}
+    for r in reports.orderBy("start_offset").collect():
+        key = r.table_name, r.topic, r.partition
+        assert ranges.get(key, (0, r.start_offset))[1] == r.start_offset
+        ranges[key] = ranges.get(key, (r.start_offset,))[0], r.end_offset
+    spans = recs.groupBy("topic", "partition").agg(F.min("offset").alias("a"), F.max("offset").alias("b")).collect()
+    assert ranges == {(name, s.topic, s.partition): (s.a, s.b + 1) for s in spans for name in ("edges", "nodes")}
+    assert {r.gap for r in monitoring.progress_gap(reports).collect()} == {0}
+    assert monitoring.records_read(recs, reports).agg(F.sum("records")).first()[0] == 2 * recs.count()
+
+
+def test_ranges_of_a_broker_source():
+    # Made-up progress of a batch that has read one topic further and begun another.
+    source = SimpleNamespace(startOffset='{"a":{"0":5,"1":7}}', endOffset='{"a":{"0":9,"1":7},"b":{"2":3}}')
+    assert ranges_read(SimpleNamespace(observedMetrics={}, sources=[source])) == {
+        ("a", 0): (5, 9), ("a", 1): (7, 7), ("b", 2): (0, 3)}
