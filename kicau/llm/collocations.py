@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kicau.llm import quotient
-from kicau.llm.texts import slices, whole, written
+from kicau.llm.texts import pieces, planes, slices, unplanes, whole, written
+from kicau.llm.words import counted_words
 
 SHARD_BYTES = 16 << 20
 PART_KEYS = 1 << 21
@@ -46,42 +47,37 @@ def collocations(
     rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), whole(text).alias("text"))
     shards = written(rows.mapInArrow(_encode, SHARDS), "phrase-shards")
     totals = shards.groupBy("lang").agg(F.sum("total").alias("n"))
-    words = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "of")).select(
-        "shard", "lang", "place", F.col("of.words").alias("phrase"), F.col("of.counts").alias("n")
-    )
-    frequent = words.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    levels = [_numbered(frequent).withColumn("last", F.col("phrase"))]
-    replies = words.drop("n").join(levels[0], ["lang", "phrase"]).groupBy("shard").agg(
-        F.collect_list(F.struct(F.col("place").cast("long").alias("key"), "id")).alias("known")
-    )
-    state = _next(shards.select("shard", "codes"), replies, _named_words)
+    words = counted_words(shards, least)
+    numbered = words.join(_starts(words.where("shard is null").select("part", F.size("counts").alias("size")), "part", "size"), "part")
+    levels = [written(numbered.where("shard is null").select("_start", F.posexplode(F.arrays_zip("langs", "words", "counts")).alias("place", "of")).select(
+        _fits(F.col("_start") + F.col("place") + 1).alias("id"), F.col("of.langs").alias("lang"), F.col("of.words").alias("phrase"),
+        F.col("of.words").alias("last"), F.col("of.counts").alias("n"),
+    ), "frequent-words")]
+    state = _next(shards.select("shard", "codes"), _replies(numbered, "places"), _named_words)
     while len(levels) < longest:
         codes = state.agg(F.sum("n")).first()[0]
         if not codes:
             break
-        pairs, replies = _frequent_pairs(state, codes, least)
+        bits = max(16, levels[-1].agg(F.max("id")).first()[0].bit_length())
+        pairs, replies = _frequent_pairs(state, codes, least, bits)
         levels.append(_phrases(pairs, levels[-1]))
         if len(levels) < longest:
-            state = _next(state.select("shard", "codes"), replies, _named_pairs)
+            state = _next(state.select("shard", "codes"), replies, lambda codes, keys, ids: _named_pairs(codes, keys, ids, bits))
     return _ranked(levels, totals, share, top)
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Number rows from 1 without gaps, in the order in which they are stored."""
-    stored = written(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    part, place = F.shiftright("_row", 33), F.col("_row").bitwiseAND((1 << 33) - 1)
-    sizes = stored.groupBy(part.alias("_part")).agg(F.count("*").alias("_size"))
-    return stored.withColumn("_part", part).join(_starts(sizes, "_part", "_size"), "_part").withColumn(
-        "id", _fits(F.col("_start") + place + 1)
-    ).drop("_row", "_part", "_start")
-
-
 def _starts(sizes: DataFrame, part: str, size: str) -> DataFrame:
     """Where each part begins if parts follow each other; a row for each part, so a small table."""
     before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     return sizes.select(part, F.coalesce(F.sum(size).over(before), F.lit(0)).alias("_start"))
 
 
+def _replies(rows: DataFrame, keys: str) -> DataFrame:
+    """For each shard the numbers of what it has, by key."""
+    known = F.zip_with(keys, "ranks", lambda key, rank: F.struct(key.alias("key"), (rank + F.col("_start") + 1).alias("id")))
+    return rows.where("shard is not null").select("shard", known.alias("known"))
+
+
 def _fits(number):
     return F.when(number < 1 << 32, number).otherwise(F.raise_error(F.lit("more than 2^32 frequent phrases of one length: raise least")))
 
@@ -90,7 +86,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts in; for each shard and language its words and the text as their numbers, 0 for the end of a piece."""
     task, shard = TaskContext.get().partitionId() << 32, 0
     held: dict[str, tuple] = {}
-    size = 0
+    sizes = Counter()
     for batch in slices(batches, "text"):
         texts = defaultdict(list)
         for of, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), strict=True):
@@ -102,12 +98,17 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 known[b"."]  # no word has a full stop, so it stands for the end of a piece
                 held[of] = known, []
             data = b"\n".join(parts)
-            size += len(data)
-            tokens = data.translate(_FOLD).replace(b"\n", b" . ").split()
-            held[of][1].append(np.fromiter(map(held[of][0].__getitem__, [*tokens, b"."]), np.uint32, len(tokens) + 1))
-        if size >= SHARD_BYTES:
-            yield _shards(held, task + shard)
-            held, size, shard = {}, 0, shard + len(held)
+            sizes[of] += len(data)
+            for piece in pieces(data):
+                tokens = piece.translate(_FOLD).replace(b"\n", b" . ").split()
+                held[of][1].append(np.fromiter(map(held[of][0].__getitem__, tokens), np.uint32, len(tokens)))
+            held[of][1].append(np.zeros(1, np.uint32))
+        full = list(held) if sizes.total() >= 4 * SHARD_BYTES else [of for of in held if sizes[of] >= SHARD_BYTES]
+        if full:
+            yield _shards({of: held.pop(of) for of in full}, task + shard)
+            shard += len(full)
+            for of in full:
+                del sizes[of]
     if held:
         yield _shards(held, task + shard)
 
@@ -126,13 +127,7 @@ def _shards(held: dict[str, tuple], first: int) -> pa.RecordBatch:
 
 def _squeezed(codes: np.ndarray) -> bytes:
     """Codes with runs of zeros cut to one, compressed."""
-    codes = codes[(codes != 0) | np.append(codes[1:] != 0, True)].astype("<u4")
-    return len(codes).to_bytes(8, "little") + pa.compress(codes.tobytes(), codec="zstd", asbytes=True)
-
-
-def _codes(data: bytes) -> np.ndarray:
-    n = int.from_bytes(data[:8], "little")
-    return np.frombuffer(pa.decompress(data[8:], 4 * n, codec="zstd", asbytes=True) if n else b"", "<u4")
+    return planes(codes[(codes != 0) | np.append(codes[1:] != 0, True)].astype("<u4"))
 
 
 def _next(state: DataFrame, replies: DataFrame, renamed) -> DataFrame:
@@ -144,7 +139,7 @@ def _next(state: DataFrame, replies: DataFrame, renamed) -> DataFrame:
             pairs = pa.concat_arrays(c.flatten() for c in known.column("known").chunks)
             keys, ids = (pairs.field(k).to_numpy().astype(np.uint64) for k in range(2))
             order = np.argsort(keys)
-            codes = renamed(_codes(shard.column("codes")[0].as_py()), keys[order], ids[order])
+            codes = renamed(unplanes(shard.column("codes")[0].as_py(), "<u4"), keys[order], ids[order])
             if codes.any():
                 found = [(key[0].as_py(), _squeezed(codes), int(np.count_nonzero(codes)))]
         kinds = (("shard", pa.int64()), ("codes", pa.binary()), ("n", pa.int64()))
@@ -160,49 +155,49 @@ def _named_words(codes: np.ndarray, places: np.ndarray, ids: np.ndarray) -> np.n
     return names[codes]
 
 
-def _pairs(codes: np.ndarray) -> np.ndarray:
-    """Each code with its successor as one key, 0 where either is 0."""
+def _pairs(codes: np.ndarray, bits: int) -> np.ndarray:
+    """Each code with its successor, packed into one key; 0 where either is 0."""
     left, right = codes[:-1].astype(np.uint64), codes[1:].astype(np.uint64)
-    return np.where((left > 0) & (right > 0), left << np.uint64(32) | right, np.uint64(0))
+    return np.where((left > 0) & (right > 0), left << np.uint64(bits) | right, np.uint64(0))
 
 
-def _named_pairs(codes: np.ndarray, keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    pairs = _pairs(codes)
+def _named_pairs(codes: np.ndarray, keys: np.ndarray, ids: np.ndarray, bits: int) -> np.ndarray:
+    pairs = _pairs(codes, bits)
     at = np.minimum(np.searchsorted(keys, pairs), len(keys) - 1)
     return np.where(keys[at] == pairs, ids[at], 0)
 
 
-def _frequent_pairs(state: DataFrame, codes: int, least: int) -> tuple[DataFrame, DataFrame]:
+def _frequent_pairs(state: DataFrame, codes: int, least: int, bits: int) -> tuple[DataFrame, DataFrame]:
     """Neighbouring numbers that occur together often: (id, left, right, n), and what each shard has of them."""
-    shared = max(5, (codes // PART_KEYS).bit_length())
+    size, shared = 2 * bits, max(5, (codes // PART_KEYS).bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, data in zip(batch.column("shard").to_pylist(), batch.column("codes"), strict=True):
-                keys = _pairs(_codes(data.as_py()))
-                keys, counts = quotient.counted(quotient.permute(keys[keys > 0]))
+                keys = _pairs(unplanes(data.as_py(), "<u4"), bits)
+                keys, counts = quotient.counted(quotient.permute(keys[keys > 0], size))
                 if not len(keys):
                     continue
-                parts = (keys >> np.uint64(64 - shared)).astype(np.int64)
+                parts = (keys >> np.uint64(size - shared)).astype(np.int64)
                 starts = np.flatnonzero(np.diff(parts, prepend=-1))
                 spans = list(zip(starts, np.append(starts[1:], len(keys)), strict=True))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(parts[starts], pa.int32()), pa.array([shard] * len(spans), pa.int64()),
-                     pa.array([quotient.pack(keys[a:b], counts[a:b], shared) for a, b in spans], pa.binary())],
+                     pa.array([quotient.pack(keys[a:b], counts[a:b], size, shared) for a, b in spans], pa.binary())],
                     ["part", "shard", "filter"],
                 )
 
     def merge(key: tuple, rows: pa.Table) -> pa.Table:
         part = key[0].as_py()
-        filters = [quotient.unpack(f.as_py(), part, shared) for f in rows.column("filter")]
+        filters = [quotient.unpack(f.as_py(), size, part, shared) for f in rows.column("filter")]
         keys, counts = quotient.counted(*(np.concatenate(v) for v in zip(*filters, strict=True)))
         keys, counts = keys[counts >= least], counts[counts >= least]
-        found = [(part, None, quotient.restore(keys).astype(np.int64), None, counts)] if len(keys) else []
+        found = [(part, None, quotient.restore(keys, size).astype(np.int64), None, counts)] if len(keys) else []
         for shard, (own, _) in zip(rows.column("shard").to_pylist() if found else [], filters, strict=False):
             at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
             has = keys[at] == own
             if has.any():
-                found.append((part, shard, quotient.restore(own[has]).astype(np.int64), at[has], None))
+                found.append((part, shard, quotient.restore(own[has], size).astype(np.int64), at[has], None))
         longs = pa.list_(pa.int64())
         kinds = (("part", pa.int32()), ("shard", pa.int64()), ("keys", longs), ("ranks", longs), ("counts", longs))
         return pa.table({name: pa.array([row[k] for row in found], kind) for k, (name, kind) in enumerate(kinds)})
@@ -212,11 +207,10 @@ def _frequent_pairs(state: DataFrame, codes: int, least: int) -> tuple[DataFrame
     ours = merged.where("shard is null")
     rows = merged.join(_starts(ours.select("part", F.size("keys").alias("size")), "part", "size"), "part")
     pairs = rows.where("shard is null").select("_start", F.posexplode(F.arrays_zip("keys", "counts")).alias("place", "of")).select(
-        _fits(F.col("_start") + F.col("place") + 1).alias("id"), F.shiftrightunsigned("of.keys", 32).alias("left"),
-        F.col("of.keys").bitwiseAND((1 << 32) - 1).alias("right"), F.col("of.counts").alias("n"),
+        _fits(F.col("_start") + F.col("place") + 1).alias("id"), F.shiftrightunsigned("of.keys", bits).alias("left"),
+        F.col("of.keys").bitwiseAND((1 << bits) - 1).alias("right"), F.col("of.counts").alias("n"),
     )
-    known = F.zip_with("keys", "ranks", lambda key, rank: F.struct(key.alias("key"), (rank + F.col("_start") + 1).alias("id")))
-    return pairs, rows.where("shard is not null").select("shard", known.alias("known"))
+    return pairs, _replies(rows, "keys")
 
 
 def _phrases(pairs: DataFrame, shorter: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from kicau.llm.context_tree import END, Branch, Trunk, trunk, windows
 from kicau.llm.quotient import counted
-from kicau.llm.texts import pieces, ragged, slices, whole, written
+from kicau.llm.texts import pieces, planes, ragged, slices, unplanes, unzipped, whole, written, zipped
+from kicau.llm.words import counted_words
 
 SHARD_BYTES = 8 << 20
 PIECE = 4 << 20
@@ -45,15 +46,13 @@ def log_likelihood(docs: DataFrame, learn: Column, id: str = "doc_id", text: str
     rows = docs.select(F.col(id).cast("long").alias("id"), F.coalesce(learn, F.lit(False)).alias("learned"), whole(text).alias("text"))
     shards = written(rows.mapInArrow(_gather, SHARDS), "text-shards")
 
-    words = shards.select("shard", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "of")).select(
-        "shard", "place", F.col("of.words").alias("word"), F.col("of.counts").alias("n")
-    )
-    known = written(words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"), "word-counts")
+    words = counted_words(shards.select("shard", F.lit("").alias("lang"), "words", "counts"))
     ends = shards.agg(F.sum(F.size(F.filter("learned", lambda x: x)))).first()[0] or 0
-    tokens, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)) + ends, F.count("*") + int(ends > 0)).first()
-    seen = words.select("shard", "place", "word").join(known, "word").groupBy("shard").agg(
-        F.collect_list(F.struct("place", "n")).alias("seen")
-    )
+    tokens, distinct = words.where("shard is null").agg(
+        F.coalesce(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0)) + ends,
+        F.coalesce(F.sum(F.size("counts")), F.lit(0)) + int(ends > 0),
+    ).first()
+    seen = words.where("shard is not null").groupBy("shard").agg(F.collect_list(F.struct("places", "counts")).alias("seen"))
 
     grams = written(shards.select("shard", "learned", "lengths", "text").mapInArrow(lambda b: _count(b, depth), GRAMS), "text-contexts")
     count = shards.count()
@@ -88,26 +87,6 @@ def _columns(rows: DataFrame) -> list[np.ndarray]:
     return [place.astype(np.int64), *values]
 
 
-def _planes(numbers: np.ndarray) -> bytes:
-    """Numbers byte by byte of each, compressed."""
-    data = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
-    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
-
-
-def _numbers(data: bytes, kind: str) -> np.ndarray:
-    planes = np.frombuffer(_unzipped(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
-
-
-def _zipped(data: bytes) -> bytes:
-    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
-
-
-def _unzipped(data: bytes) -> bytes:
-    size = int.from_bytes(data[:8], "little")
-    return pa.decompress(data[8:], size, codec="zstd", asbytes=True) if size else b""
-
-
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts in; shards of lower-cased texts with their distinct words and the words' counts in learned texts out."""
     shard = TaskContext.get().partitionId() << 32
@@ -127,7 +106,7 @@ def _shard(held: list[tuple], shard: int) -> pa.RecordBatch:
     ids, learned, texts = zip(*held, strict=True)
     known, codes, lengths = _words(texts)
     counts = np.bincount(codes, np.repeat(np.array(learned), lengths), len(known)).astype(np.int64)
-    values = shard, ids, learned, [len(t) for t in texts], _zipped(b"".join(texts)), [w.decode() for w in known], counts
+    values = shard, ids, learned, [len(t) for t in texts], zipped(b"".join(texts)), [w.decode() for w in known], counts
     longs = pa.list_(pa.int64())
     kinds = pa.int64(), longs, pa.list_(pa.bool_()), longs, pa.binary(), pa.list_(pa.string()), longs
     names = "shard", "ids", "learned", "lengths", "text", "words", "counts"
@@ -197,33 +176,33 @@ def _count(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordB
     for batch in batches:
         for row in range(batch.num_rows):
             shard, learned, lengths, text = (batch.column(name)[row].as_py() for name in ("shard", "learned", "lengths", "text"))
-            data, _, inside = _contexts(_unzipped(text), lengths, depth)
+            data, _, inside = _contexts(unzipped(text), lengths, depth)
             marks = np.repeat(np.array(learned, np.uint64), np.array(lengths) + depth)[: len(inside)]
             keys, counts = _distinct(data, inside, marks, depth)
-            rows = [(part, shard, _sorted_keys(keys[at]), _planes(counts[at].astype("<u4"))) for part, at in _split(keys, depth)]
+            rows = [(part, shard, _sorted_keys(keys[at]), planes(counts[at].astype("<u4"))) for part, at in _split(keys, depth)]
             yield from _rows(rows, "part shard keys counts", *_GRAM_KINDS).to_batches()
 
 
 def _sorted_keys(keys: np.ndarray) -> bytes:
-    return _planes(np.diff(keys, prepend=np.uint64(0)).astype("<u8"))
+    return planes(np.diff(keys, prepend=np.uint64(0)).astype("<u8"))
 
 
 def _keys(data: bytes) -> np.ndarray:
-    return np.cumsum(_numbers(data, "<u8"), dtype=np.uint64)
+    return np.cumsum(unplanes(data, "<u8"), dtype=np.uint64)
 
 
 def _merge(rows: pa.Table) -> pa.Table:
     """Add up the contexts of many shards."""
     keys = np.concatenate([_keys(k.as_py()) for k in rows.column("keys")])
-    keys, counts = counted(keys, np.concatenate([_numbers(c.as_py(), "<u4") for c in rows.column("counts")]).astype(np.int64))
-    return _rows([(rows.column("part")[0].as_py(), rows.column("shard")[0].as_py(), _sorted_keys(keys), _planes(counts.astype("<u4")))],
+    keys, counts = counted(keys, np.concatenate([unplanes(c.as_py(), "<u4") for c in rows.column("counts")]).astype(np.int64))
+    return _rows([(rows.column("part")[0].as_py(), rows.column("shard")[0].as_py(), _sorted_keys(keys), planes(counts.astype("<u4")))],
                  "part shard keys counts", *_GRAM_KINDS)
 
 
 def _branches(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[int, bytes, Branch]]:
     for batch in batches:
         for part, keys, counts in zip(batch.column("part").to_pylist(), batch.column("keys"), batch.column("counts"), strict=True):
-            yield part, keys.as_py(), Branch(_keys(keys.as_py()), _numbers(counts.as_py(), "<u4"), depth)
+            yield part, keys.as_py(), Branch(_keys(keys.as_py()), unplanes(counts.as_py(), "<u4"), depth)
 
 
 def _tops(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
@@ -233,15 +212,42 @@ def _tops(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBa
 
 def _chances(batches: Iterator[pa.RecordBatch], depth: int, shared: Trunk) -> Iterator[pa.RecordBatch]:
     for part, keys, branch in _branches(batches, depth):
-        row = part, keys, _planes(branch.log10_probabilities(shared).astype("<f4"))
+        row = part, keys, planes(branch.log10_probabilities(shared).astype("<f4"))
         yield from _rows([row], "part keys chances", pa.int32(), pa.binary(), pa.binary()).to_batches()
 
 
+class HashTable:
+    """Places of distinct keys, for many look-ups in no order; every key looked up must be there."""
+
+    def __init__(self, keys: np.ndarray):
+        bits = len(keys).bit_length() + 1
+        self.keys, self.shift, self.last = keys, np.uint64(64 - bits), (1 << bits) - 1
+        self.slots = np.full(1 << bits, -1, np.int32)
+        left, at = np.arange(len(keys)), self._first(keys)
+        while len(left):
+            free = self.slots[at] < 0
+            self.slots[at[free]] = left[free]
+            waiting = self.slots[at] != left
+            left, at = left[waiting], (at[waiting] + 1) & self.last
+        self.held = np.append(keys, np.uint64(0))[self.slots]
+
+    def _first(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        at = self._first(keys)
+        left = np.flatnonzero(self.held[at] != keys)
+        while len(left):
+            at[left] = (at[left] + 1) & self.last
+            left = left[self.held[at[left]] != keys[left]]
+        return self.slots[at]
+
+
 def _looked_up(own: pa.Table, known: pa.Table) -> pa.Table:
     """Each shard's own contexts with their probabilities."""
-    keys, chances = _keys(known.column("known")[0].as_py()), _numbers(known.column("chances")[0].as_py(), "<f4")
+    keys, chances = _keys(known.column("known")[0].as_py()), unplanes(known.column("chances")[0].as_py(), "<f4")
     rows = [
-        (shard, part, _planes(chances[np.searchsorted(keys, _keys(mine.as_py()))]))
+        (shard, part, planes(chances[np.searchsorted(keys, _keys(mine.as_py()))]))
         for shard, part, mine in zip(own.column("shard").to_pylist(), own.column("part").to_pylist(), own.column("keys"), strict=True)
     ]
     return _rows(rows, "shard part chances", pa.int64(), pa.int32(), pa.binary())
@@ -252,24 +258,24 @@ def _score(shard: pa.Table, reply: pa.Table, depth: int, tokens: int, distinct:
         table.column(name)[0].as_py()
         for table, names in ((shard, ("ids", "learned", "lengths", "text")), (reply, ("chances", "seen"))) for name in names
     )
-    text, sizes = _unzipped(text), np.array(lengths, np.int64)
+    text, sizes = unzipped(text), np.array(lengths, np.int64)
     data, starts, inside = _contexts(text, lengths, depth)
     keys, _ = _distinct(data, inside, np.zeros(len(inside), np.uint64), depth)
     logs, of_part = np.zeros(len(keys)), {row["part"]: row["chances"] for row in chances}
     for part, at in _split(keys, depth):
-        logs[at] = _numbers(of_part[part], "<f4")
-    scores = np.zeros(len(inside))
+        logs[at] = unplanes(of_part[part], "<f4")
+    scores, table = np.zeros(len(inside)), HashTable(keys)
     for start in range(0, len(inside), PIECE):
         part = slice(start, start + PIECE)
         own = windows(data[start : start + PIECE + depth], depth)[inside[part]]
-        scores[part][inside[part]] = logs[np.searchsorted(keys, own)]
+        scores[part][inside[part]] = logs[table.places(own)]
 
     ends_of = np.cumsum(sizes)
     known, codes, words = _words(text[e - n : e] for e, n in zip(ends_of, sizes, strict=True))
     counts = np.zeros(len(known) + 1)
     counts[-1] = ends
     for row in seen or ():
-        counts[row["place"]] = row["n"]
+        counts[row["places"]] = row["counts"]
     logs = np.log10((counts + 0.5) / (tokens + 0.5 * (distinct + 1)))
     of_row = np.repeat(np.arange(len(sizes)), words)
     base = np.bincount(of_row, logs[codes], len(sizes)) + logs[-1]

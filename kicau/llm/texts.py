@@ -62,6 +62,26 @@ def pieces(text: bytes, limit: int = SLICE_BYTES) -> Iterator[bytes]:
         start = stop
 
 
+def zipped(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + (pa.compress(data, codec="zstd", asbytes=True) if data else b"")
+
+
+def unzipped(data: bytes) -> bytes:
+    size = int.from_bytes(data[:8], "little")
+    return pa.decompress(data[8:], size, codec="zstd", asbytes=True) if size else b""
+
+
+def planes(numbers: np.ndarray) -> bytes:
+    """Numbers compressed with their first bytes together, then their second bytes, and so on."""
+    return zipped(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes())
+
+
+def unplanes(data: bytes, kind: str) -> np.ndarray:
+    """The numbers that ``planes`` has compressed."""
+    table = np.frombuffer(unzipped(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(table.T).view(kind).ravel()
+
+
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions start, start + 1, ... of every run, one run after the other."""
     if not len(lengths):

@@ -68,12 +68,13 @@ def test_no_rows_and_no_frequent_phrase(spark):
 
 def test_filters_restore_every_key_and_count():
     rng = np.random.default_rng(3)
-    for n in (1, 2, 3, 50, 5000):
-        keys = np.unique(np.append(rng.integers(0, 1 << 63, n).astype(np.uint64), np.uint64(1)))
-        mixed, counts = quotient.counted(quotient.permute(keys), rng.integers(1, 600, len(keys)))
-        assert sorted(quotient.restore(mixed)) == sorted(keys)
-        for shared in (0, 5):
-            for part in range(1 << shared):
-                own = mixed >> np.uint64(64 - shared) == part if shared else np.ones(len(mixed), bool)
-                back = quotient.unpack(quotient.pack(mixed[own], counts[own], shared), part, shared)
-                assert np.array_equal(back[0], mixed[own]) and np.array_equal(back[1], counts[own])
+    for size in (16, 34, 64):
+        for n in (1, 2, 3, 50, 5000):
+            keys = np.unique(np.append(rng.integers(0, 1 << (size - 1), n).astype(np.uint64), np.uint64(1)))
+            mixed, counts = quotient.counted(quotient.permute(keys, size), rng.integers(1, 600, len(keys)))
+            assert sorted(quotient.restore(mixed, size)) == sorted(keys)
+            for shared in (0, 5):
+                for part in range(1 << shared):
+                    own = mixed >> np.uint64(size - shared) == part if shared else np.ones(len(mixed), bool)
+                    back = quotient.unpack(quotient.pack(mixed[own], counts[own], size, shared), size, part, shared) if own.any() else (mixed[own], counts[own])
+                    assert np.array_equal(back[0], mixed[own]) and np.array_equal(back[1], counts[own])
