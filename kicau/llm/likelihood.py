@@ -18,6 +18,7 @@ from kicau.llm.words import counted_words
 
 SHARD_BYTES = 8 << 20
 PIECE = 4 << 20
+LOOK_UP = 1 << 17
 PARTS = 128
 FAN = 256
 SHARDS = "shard long, ids array<long>, learned array<boolean>, lengths array<long>, text binary, words array<string>, counts array<long>"
@@ -69,8 +70,8 @@ def log_likelihood(docs: DataFrame, learn: Column, id: str = "doc_id", text: str
     )
     own = grams.select("part", "shard", "keys", F.pmod(F.xxhash64("shard"), F.lit(groups)).cast("int").alias("group"))
     gathered = own.groupBy("part", "group").cogroup(chances.groupBy("of_part", "of_group")).applyInArrow(
-        _looked_up, "shard long, part int, chances binary"
-    ).groupBy("shard").agg(F.collect_list(F.struct("part", "chances")).alias("chances"))
+        _looked_up, "shard long, keys binary, chances binary"
+    ).groupBy("shard").agg(F.collect_list(F.struct("keys", "chances")).alias("chances"))
     replies = gathered.join(seen, "shard", "left").toDF("owner", "chances", "seen")
 
     def score(shard: pa.Table, reply: pa.Table) -> pa.Table:
@@ -158,7 +159,7 @@ def _distinct(data: np.ndarray, inside: np.ndarray, learned: np.ndarray, depth:
     found = []
     for start in range(0, len(inside), PIECE):
         part = slice(start, start + PIECE)
-        marked = np.sort((windows(data[start : start + PIECE + depth], depth) << np.uint64(1) | learned[part])[inside[part]])
+        marked = (windows(data[start : start + PIECE + depth], depth) << np.uint64(1) | learned[part])[inside[part]]
         keys, counts = counted(marked)
         found.append((keys >> np.uint64(1), counts * (keys & np.uint64(1)).astype(np.int64)))
     return counted(*(np.concatenate(v) for v in zip(*found, strict=True)))
@@ -247,10 +248,10 @@ def _looked_up(own: pa.Table, known: pa.Table) -> pa.Table:
     """Each shard's own contexts with their probabilities."""
     keys, chances = _keys(known.column("known")[0].as_py()), unplanes(known.column("chances")[0].as_py(), "<f4")
     rows = [
-        (shard, part, planes(chances[np.searchsorted(keys, _keys(mine.as_py()))]))
-        for shard, part, mine in zip(own.column("shard").to_pylist(), own.column("part").to_pylist(), own.column("keys"), strict=True)
+        (shard, mine.as_py(), planes(chances[np.searchsorted(keys, _keys(mine.as_py()))]))
+        for shard, mine in zip(own.column("shard").to_pylist(), own.column("keys"), strict=True)
     ]
-    return _rows(rows, "shard part chances", pa.int64(), pa.int32(), pa.binary())
+    return _rows(rows, "shard keys chances", pa.int64(), pa.binary(), pa.binary())
 
 
 def _score(shard: pa.Table, reply: pa.Table, depth: int, tokens: int, distinct: int, ends: int) -> pa.Table:
@@ -260,14 +261,12 @@ def _score(shard: pa.Table, reply: pa.Table, depth: int, tokens: int, distinct:
     )
     text, sizes = unzipped(text), np.array(lengths, np.int64)
     data, starts, inside = _contexts(text, lengths, depth)
-    keys, _ = _distinct(data, inside, np.zeros(len(inside), np.uint64), depth)
-    logs, of_part = np.zeros(len(keys)), {row["part"]: row["chances"] for row in chances}
-    for part, at in _split(keys, depth):
-        logs[at] = unplanes(of_part[part], "<f4")
-    scores, table = np.zeros(len(inside)), HashTable(keys)
-    for start in range(0, len(inside), PIECE):
-        part = slice(start, start + PIECE)
-        own = windows(data[start : start + PIECE + depth], depth)[inside[part]]
+    table = HashTable(np.concatenate([_keys(row["keys"]) for row in chances]))
+    logs = np.concatenate([unplanes(row["chances"], "<f4") for row in chances])
+    scores = np.zeros(len(inside))
+    for start in range(0, len(inside), LOOK_UP):
+        part = slice(start, start + LOOK_UP)
+        own = windows(data[start : start + LOOK_UP + depth], depth)[inside[part]]
         scores[part][inside[part]] = logs[table.places(own)]
 
     ends_of = np.cumsum(sizes)

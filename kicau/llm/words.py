@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -54,9 +54,9 @@ def _dealt(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordB
 def _added(rows: pa.Table, least: int) -> pa.Table:
     part = rows.column("part")[0].as_py()
     shards, langs = rows.column("shard").to_pylist(), rows.column("lang").to_pylist()
-    totals: dict[str, Counter] = {}
+    totals: dict[str, dict[bytes, int]] = {}
     for lang, words, counts in zip(langs, rows.column("words"), rows.column("counts"), strict=True):
-        total = totals.setdefault(lang, Counter())
+        total = totals.setdefault(lang, defaultdict(int))
         for word, count in zip(unzipped(words.as_py()).split(b" "), unplanes(counts.as_py(), "<i8").tolist(), strict=True):
             total[word] += count
     kept = [(lang, word, n) for lang, total in sorted(totals.items(), key=str) for word, n in total.items() if n >= least]
