@@ -68,11 +68,6 @@ def merge_profile_state(old: DataFrame | None, new: DataFrame) -> DataFrame:
     )
 
 
-def upsert_posts_into_profiles(old: DataFrame | None, posts: DataFrame) -> DataFrame:
-    """Merge a batch of kept posts into a profile state keyed by user id."""
-    return merge_profile_state(old, profile_state(posts))
-
-
 def latest_profiles(state: DataFrame) -> DataFrame:
     """The public profiles table from a profile state."""
     return state.select(

@@ -80,14 +80,20 @@ def latest_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def latest_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert each micro-batch of kept posts into a profiles table keyed by user id."""
     run = new_run_dir(spark, "latest_profiles")
-    table = stateful.SnapshotTable(f"{run}/profiles", accounts.upsert_posts_into_profiles)
+    table = stateful.BucketTable(f"{run}/profiles", "user_id", accounts.profile_state, accounts.merge_profile_state)
     q = stateful.start_merge_query(kept_posts(record_stream(spark, folder)), table, f"{run}/_checkpoints/profiles")
     await_all(spark, [q])
     return accounts.latest_profiles(table.read(spark))
 
 
 def profile_history(spark: SparkSession, folder: str) -> DataFrame:
-    return accounts.identity_history(core.kept(spark, folder))
+    """Keep the history of account identities up to date with each micro-batch of kept posts."""
+    run = new_run_dir(spark, "profile_history")
+    history = stateful.IdentityHistory(f"{run}/history")
+    q = stateful.start_merge_query(kept_posts(record_stream(spark, folder)), history, f"{run}/_checkpoints/history")
+    await_all(spark, [q])
+    found = history.read(spark)
+    return accounts.identity_history(core.kept(spark, folder).limit(0)) if found is None else found
 
 
 def _archive_kept(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,13 +106,12 @@ def post_upsert(spark: SparkSession, folder: str) -> DataFrame:
     Versions are kept by their place in their source, so a source that is merged again adds nothing.
     """
     run = new_run_dir(spark, "post_upsert")
-    state = None
-    for step, batch in enumerate([
-        accounts.stream_versions(core.kept(spark, folder)), accounts.archive_versions(_archive_kept(spark, folder)),
-    ]):
-        accounts.merge_versions(state, batch).write.parquet(f"{run}/versions-{step}")
-        state = spark.read.parquet(f"{run}/versions-{step}")
-    posts = accounts.reduce_versions(state)
+    table = stateful.BucketTable(f"{run}/versions", "TweetId", lambda versions: versions, accounts.merge_versions)
+    sources = accounts.stream_versions(core.kept(spark, folder)), accounts.archive_versions(_archive_kept(spark, folder))
+    for step, batch in enumerate(sources):
+        table.apply(batch, step)
+    state = table.read(spark)
+    posts = accounts.reduce_versions(sources[0].limit(0) if state is None else state)
     posts.write.parquet(f"{run}/posts")
     return spark.read.schema(posts.schema).parquet(f"{run}/posts")
 

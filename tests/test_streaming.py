@@ -131,21 +131,38 @@ def test_streaming_analyses_equal_batch(spark):
     assert counts.agg(F.sum("records")).first()[0] == decoded.count()
 
 
-def test_profiles_upserted_batch_by_batch_equal_one_build(spark, scratch):
+def test_tables_kept_batch_by_batch_equal_one_build(spark, scratch):
+    """Posts arrive out of order, so late ones correct versions that were closed before."""
     from kicau.operators import accounts
-    from kicau.streaming.stateful import SnapshotTable, start_merge_query
+    from kicau.streaming.stateful import BucketTable, IdentityHistory, start_merge_query
 
     folder = data_dir("sf0.01")
     recs = spark.read.schema(schemas.RECORDS).parquet(f"{folder}/tweet_records.parquet")
-    recs.repartitionByRange(5, "timestamp").write.parquet(f"{scratch}/landing")
-    stream = kept_posts(landed_records_stream(spark, f"{scratch}/landing", max_files_per_trigger=1))
-    table = SnapshotTable(f"{scratch}/profiles", accounts.upsert_posts_into_profiles)
-    q = start_merge_query(stream, table, f"{scratch}/ck")
-    await_all(spark, [q])
-    assert len(q.recentProgress) >= 5
-    got = accounts.latest_profiles(table.read(spark))
-    want = accounts.latest_profiles(accounts.profile_state(core.kept(spark, folder)))
-    assert _multiset(got) == _multiset(want)
+    recs.withColumn("k", F.pmod(F.xxhash64("offset"), F.lit(5))).repartition(5, "k").drop("k").write.parquet(f"{scratch}/landing")
+    profiles = BucketTable(f"{scratch}/profiles", "user_id", accounts.profile_state, accounts.merge_profile_state, buckets=4)
+    history = IdentityHistory(f"{scratch}/history", buckets=4)
+    for name, table in (("profiles", profiles), ("history", history)):
+        stream = kept_posts(landed_records_stream(spark, f"{scratch}/landing", max_files_per_trigger=1))
+        q = start_merge_query(stream, table, f"{scratch}/ck-{name}")
+        await_all(spark, [q])
+        assert len(q.recentProgress) >= 3
+    kept = core.kept(spark, folder)
+    assert _multiset(accounts.latest_profiles(profiles.read(spark))) == _multiset(accounts.latest_profiles(accounts.profile_state(kept)))
+    assert _multiset(history.read(spark)) == _multiset(accounts.identity_history(kept))
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, scratch):
+    from kicau.streaming.stateful import BucketTable, summed
+
+    add = summed(["k"], "n")
+    table = BucketTable(scratch, "k", add, lambda old, new: add(new if old is None else old.unionByName(new)), buckets=50)
+    batches = [[(k, 1) for k in range(200)], [(3, 5)], [], [(3, 1), (4, 1)]]
+    for batch, rows in enumerate(batches):
+        for _ in range(2):  # a replayed batch changes nothing
+            table.apply(spark.createDataFrame(rows, "k long, n long"), batch)
+    assert {r.k: r.n for r in table.read(spark).collect()} == {**dict.fromkeys(range(200), 1), 3: 7, 4: 2}
+    written = {batch: len(glob.glob(f"{scratch}/rows/batch={batch}/bucket=*")) for batch in range(4)}
+    assert written[0] > 40 and (written[1], written[2]) == (1, 0) and written[3] <= 2
 
 
 def test_streamed_retweet_velocity_equals_batch(spark):
