@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kicau.functions.time import utc_date
@@ -15,6 +15,8 @@ from kicau.session import new_run_dir
 # A '#' that no letter, digit or underscore touches from the left, and the run after it.
 HASHTAG = r"(?<![\p{L}\p{Nd}_])#([\p{L}\p{M}\p{Nd}_]+)"
 
+LETTER = r"\p{L}"
+
 
 def coordinated_pairs(retweets: DataFrame, window_s: int = 600) -> DataFrame:
     """Pairs of accounts that retweeted the same originals at most ``window_s`` seconds apart.
@@ -40,13 +42,17 @@ def coordinated_pairs(retweets: DataFrame, window_s: int = 600) -> DataFrame:
     )
 
 
+def hashtags(text: str = "Text") -> Column:
+    """The distinct hashtags of a text, in small letters. One without a ``LETTER`` is a number, not a hashtag."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(HASHTAG), 1), F.lower))
+
+
 def hashtag_adoption(kept: DataFrame) -> DataFrame:
     """Posts and accounts per hashtag and UTC day, and the accounts that used it for the first time."""
-    tags = F.array_distinct(F.transform(F.regexp_extract_all("Text", F.lit(HASHTAG), 1), F.lower))
     uses = (
         kept.where("TweetId is not null and user_id is not null and CreatedAt is not null")
-        .select(F.explode(tags).alias("hashtag"), utc_date(F.col("CreatedAt")).alias("day"), "TweetId", "user_id")
-        .where(F.col("hashtag").rlike(r"\p{L}")).distinct()
+        .select(F.explode(hashtags()).alias("hashtag"), utc_date(F.col("CreatedAt")).alias("day"), "TweetId", "user_id")
+        .where(F.col("hashtag").rlike(LETTER)).distinct()
     )
     first = F.min("day").over(Window.partitionBy("hashtag", "user_id"))
     return uses.withColumn("first", first).groupBy("hashtag", "day").agg(

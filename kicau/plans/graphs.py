@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kicau.operators import accounts, approx, classifier, graph
+from kicau.operators import accounts, approx, classifier, graph, reach
 from kicau.operators.graph_tables import build_edges
 from kicau.operators.posts import kept_posts
 from kicau.plans import core
@@ -82,10 +82,15 @@ def bot_account_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return classifier.score_accounts(features, labels)
 
 
+def separation_degrees(spark: SparkSession, folder: str, max_hops: int = 10) -> DataFrame:
+    """Estimate how many pairs of users are connected within each number of interactions; also writes each user's reach."""
+    return reach.connected_pairs(reach.neighbourhood_sizes(core.build_edges(spark, folder), max_hops), max_hops)
+
+
 __all__ = [
     "pagerank_users", "connected_components", "strongly_connected_components",
     "label_propagation_communities", "triangle_count", "k_core_decomposition", "hops_from_account",
     "hits_scores", "two_hop_reach", "interaction_link_prediction", "approx_distinct_authors_daily",
     "approx_distinct_targets_per_source", "approx_follower_quantiles", "approx_top_targets",
-    "sampled_edges", "bot_account_classifier",
+    "sampled_edges", "separation_degrees", "bot_account_classifier",
 ]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kicau import schemas
-from kicau.operators import activity, campaigns, monitoring
+from kicau.operators import activity, bursts, campaigns, monitoring
 from kicau.operators.graph_tables import interactions
 from kicau.operators.posts import kept_posts
 from kicau.plans import core
@@ -50,6 +50,12 @@ def hashtag_adoption(spark: SparkSession, folder: str) -> DataFrame:
     return campaigns.hashtag_adoption(core.kept(spark, folder))
 
 
+def hashtag_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of the year in which a hashtag was used far more than usual."""
+    year = spark.read.schema(schemas.RECORDS).parquet(table_path(folder, "year_records"))
+    return bursts.hashtag_bursts(kept_posts(year))
+
+
 def community_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """How much communities interact with their own members and with others."""
     return campaigns.community_interactions(core.build_edges(spark, folder))
