@@ -30,16 +30,18 @@ MORE_NOTICES = {
 }
 TAG = "spdx license identifier"
 
-# Labels of identifiers by their first letters, longest first.
+# Labels of identifiers, which may be followed by a version, a country, and "only", "or later" or "+".
 IDENTIFIERS = {
-    "cc-by-nc": "cc-by-nc", "cc-by-sa": "cc-by-sa", "cc-by": "cc-by", "cc0": "public-domain", "unlicense": "public-domain",
-    "apache-2": "apache-2", "bsd-3-clause": "bsd-3-clause", "bsd-2-clause": "bsd-2-clause", "mpl-2": "mpl-2",
-    "agpl-3": "agpl-3", "lgpl": "lgpl", "gpl-3": "gpl-3", "gpl-2": "gpl-2", "mit": "mit",
+    "cc-by": "cc-by", "cc-by-sa": "cc-by-sa", "cc-by-nd": "cc-by-nd", "cc-by-nc": "cc-by-nc", "cc-by-nc-sa": "cc-by-nc", "cc-by-nc-nd": "cc-by-nc",
+    "cc0": "public-domain", "unlicense": "public-domain", "0bsd": "public-domain",
+    "apache-2": "apache-2", "bsd-3-clause": "bsd-3-clause", "bsd-2-clause": "bsd-2-clause", "isc": "isc", "zlib": "zlib", "mit": "mit",
+    "mpl-2": "mpl-2", "epl": "epl", "agpl-3": "agpl-3", "lgpl": "lgpl", "gpl-3": "gpl-3", "gpl-2": "gpl-2",
 }
+IDENTIFIER_END = r"(?:[-.]?\d+(?:\.\d+)*(?:-[a-z]{2,3})?)?(?:-only|-or-later|\+)?"
 # How freely a text may be reused under each label, from 0 to 1; other labels count as 0.1.
 FREEDOM = {
-    "public-domain": 1.0, "mit": 0.9, "bsd-2-clause": 0.9, "bsd-3-clause": 0.9, "apache-2": 0.9, "cc-by": 0.8,
-    "mpl-2": 0.6, "cc-by-sa": 0.5, "lgpl": 0.5, "gpl-2": 0.4, "gpl-3": 0.4, "agpl-3": 0.3, "cc-by-nc": 0.2,
+    "public-domain": 1.0, "mit": 0.9, "bsd-2-clause": 0.9, "bsd-3-clause": 0.9, "apache-2": 0.9, "isc": 0.9, "zlib": 0.9, "cc-by": 0.8,
+    "mpl-2": 0.6, "epl": 0.5, "cc-by-sa": 0.5, "lgpl": 0.5, "gpl-2": 0.4, "gpl-3": 0.4, "agpl-3": 0.3, "cc-by-nd": 0.2, "cc-by-nc": 0.2,
 }
 STRENGTH = {"or": 1, "and": 2, "with": 3}
 SEPARATORS = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else ord(chr(b).lower()) if chr(b).isupper() else 32 for b in range(256))
@@ -69,7 +71,8 @@ def evaluate(expression: str) -> tuple[set[str], float]:
         if operand and word == "(":
             waiting.append(word)
         elif operand and re.match(r"\w", word) and word not in STRENGTH:
-            label = next((v for k, v in IDENTIFIERS.items() if word.startswith(k)), word.rstrip("."))
+            word = word.rstrip(".")
+            label = next((v for k, v in IDENTIFIERS.items() if re.fullmatch(re.escape(k) + IDENTIFIER_END, word)), word)
             values.append(({label}, FREEDOM.get(label, 0.1)))
             operand = False
         elif not operand and word in STRENGTH:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import zlib
 from collections.abc import Collection, Iterator
 
@@ -22,6 +23,8 @@ PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 IS_MARK = np.array([chr(b) in PUNCTUATION for b in range(256)])
 IS_CAPITAL = np.array([65 <= b <= 90 for b in range(256)])
 
+log = logging.getLogger(__name__)
+
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words of each text, and (text, feature) pairs with repeats.
@@ -133,8 +136,9 @@ def document_rates(
     domains in ``ceilings`` are then upper limits: such a domain is thinned out if it has more, and if it has
     less, no other domain shrinks for it. Rates
     start at 1 and follow the projected gradient of the squared distance to the targets, measured
-    in the memberships' own spread, until a step moves the totals by less than ``tolerance`` of all tokens. Each
-    round sums one number for each domain; documents replay their rate from those sums.
+    in the memberships' spread among the documents whose rate is not at a limit, until every domain is within ``tolerance`` of its
+    target. If that can't be reached, a warning says how near the rates came. Each
+    round sums a few numbers for each domain; documents replay their rate from them.
 
     Domains that no labelled document has are left out, and without any all rates are 1. Returns (id,
     n_tokens, membership, rate) for every row; null texts count as empty.
@@ -165,14 +169,17 @@ def document_rates(
     )
 
 
+def _moved(rate, step):
+    """A rate after one more step, a number for each domain, before it is cut to what is allowed."""
+    return rate - F.aggregate(F.arrays_zip(F.col("part").alias("p"), step.alias("s")), F.lit(0.0), lambda a, x: a + x["p"] * x["s"])
+
+
 def _rate(steps: list[np.ndarray], most: float | None):
-    """The rate of a document after the given steps, each a number for each domain."""
-    rate = lambda r, step: F.greatest(F.lit(0.0), F.least(
-        F.lit(most or float("inf")), r - F.aggregate(F.arrays_zip(F.col("part").alias("p"), step.alias("s")), F.lit(0.0), lambda a, x: a + x["p"] * x["s"])
-    ))
+    """The rate of a document after the given steps."""
     if not steps:
         return F.lit(1.0)
-    return F.aggregate(F.lit([[float(x) for x in s] for s in steps]), F.lit(1.0), rate)
+    allowed = lambda rate: F.greatest(F.lit(0.0), F.least(F.lit(most or float("inf")), rate))
+    return F.aggregate(F.lit([[float(x) for x in s] for s in steps]), F.lit(1.0), lambda rate, step: allowed(_moved(rate, step)))
 
 
 def _goal(totals: np.ndarray, weight: np.ndarray, most: float | None, ceiling: np.ndarray) -> np.ndarray:
@@ -194,18 +201,40 @@ def _goal(totals: np.ndarray, weight: np.ndarray, most: float | None, ceiling: n
 def _fit_rates(table: DataFrame, weight: np.ndarray, most: float | None, tolerance: float, ceiling: np.ndarray) -> list[np.ndarray]:
     k = range(len(weight))
     part = [F.col("part")[i] * F.col("n_tokens") for i in k]
-    sums = table.agg(*(F.sum(p) for p in part), *(F.sum(p * F.col("part")[j]) for p in part for j in k)).first()
-    if not sums[0]:
-        return []
-    totals, spread = np.array(sums[: len(weight)]), np.array(sums[len(weight) :]).reshape(len(weight), -1)
-    goal, inverse = _goal(totals, weight, most, ceiling), np.linalg.pinv(spread)
+
+    def totals(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Each domain's tokens at the present rates, and the spread of the documents that the last step moved freely."""
+        free = F.lit(True)
+        if steps:
+            last = _moved(_rate(steps[:-1], most), F.lit([float(x) for x in steps[-1]]))
+            free = (last >= 0) & (last <= (most or float("inf")))
+        rows = table.select("part", "n_tokens", _rate(steps, most).alias("rate"), free.alias("free"))
+        found = rows.agg(
+            *(F.sum(p * F.col("rate")) for p in part), *(F.sum(F.when(F.col("free"), p * F.col("part")[j]).otherwise(0.0)) for p in part for j in k)
+        ).first()
+        return np.array(found[: len(weight)], float), np.array(found[len(weight) :], float).reshape(len(weight), -1)
+
     steps: list[np.ndarray] = []
-    while True:
-        steps.append(inverse @ (totals - goal))
-        now = np.array(table.agg(*(F.sum(p * _rate(steps, most)) for p in part)).first())
-        if np.abs(now - totals).max() <= tolerance * totals.sum():
-            return steps
-        totals = now
+    now, spread = totals(steps)
+    if not now.sum() > 0:
+        return []
+    goal, inverse = _goal(now, weight, most, ceiling), np.linalg.pinv(spread)
+    far = lambda reached: (reached - goal) @ inverse @ (reached - goal)
+    while np.max(np.abs(now - goal) / np.where(goal > 0, goal, goal.sum() or 1)) > tolerance:
+        # Documents at a limit don't follow, so the others have to move further. Where that overshoots, all move as one.
+        quick = [*steps, np.linalg.pinv(spread) @ (now - goal)]
+        reached, moved = totals(quick)
+        if far(reached) < 0.99 * far(now):
+            steps, now, spread = quick, reached, moved
+            continue
+        steps = [*steps, inverse @ (now - goal)]
+        reached, spread = totals(steps)
+        small = np.abs(reached - now).max() <= tolerance * now.sum()
+        now = reached
+        if small:
+            log.warning("rates can't reach the goal of %s tokens; they give %s", goal.round().tolist(), now.round().tolist())
+            break
+    return steps
 
 
 def mixed(docs: DataFrame, rates: DataFrame, id: str = "doc_id") -> DataFrame:

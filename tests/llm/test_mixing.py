@@ -75,3 +75,17 @@ def test_odd_texts_and_nothing_to_learn(spark, half_rude):
     assert mixing.learn_domains(docs, empty.selectExpr("doc_id", "lang as domain")) is None
     assert {r.rate for r in mixing.document_rates(docs, None, TARGETS).collect()} == {1.0}
     assert mixing.document_rates(empty, half_rude[2], TARGETS).count() == 0
+
+
+def test_targets_are_reached_on_real_labels(spark):
+    from kicau.llm import queries
+    from kicau.llm.texts import documents as stored
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.01")
+    docs = stored(spark, folder)
+    members = mixing.learn_domains(docs, queries.reviewed_domains(spark, folder))
+    found = mixing.document_rates(docs, members, queries.DOMAIN_WEIGHTS).collect()
+    tokens = {d: sum(r.rate * r.n_tokens * r.membership[d] for r in found) for d in queries.DOMAIN_WEIGHTS}
+    for domain, weight in queries.DOMAIN_WEIGHTS.items():
+        assert tokens[domain] / sum(tokens.values()) == pytest.approx(weight, rel=0.01)
