@@ -57,4 +57,4 @@ def test_identifiers_match_as_a_whole():
         "MIT": "mit", "MITNFA": "mitnfa", "CC-BY-4.0": "cc-by", "CC-BY-3.0-US": "cc-by", "CC-BY-ND-4.0": "cc-by-nd", "CC-BY-NC-SA-4.0": "cc-by-nc",
         "GPL-2.0-or-later": "gpl-2", "GPL-3.0+": "gpl-3", "LGPL-2.1-only": "lgpl", "Apache-2.0.": "apache-2", "ISC": "isc", "EPL-2.0": "epl", "CC0-1.0": "public-domain",
     }
-    assert {k: evaluate(k)[0] for k in wanted} == {k: {v} for k, v in wanted.items()}
+    assert {k: licence.evaluate(k)[0] for k in wanted} == {k: {v} for k, v in wanted.items()}
