@@ -8,7 +8,7 @@ through Spark's expand-based plan, which also pre-aggregates per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kicau import schemas
@@ -24,13 +24,14 @@ def named_edges(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("Source").isNotNull() & F.col("Target").isNotNull())
 
 
-def _day(edges: DataFrame):
-    return F.to_date(F.concat_ws("-", *[F.col(c) for c in PARTS]))
+def edge_day() -> Column:
+    """The day that an edge's date parts name; null without them."""
+    return F.when(F.col("Year").isNotNull(), F.to_date(F.concat_ws("-", *[F.col(c) for c in PARTS])))
 
 
 def edge_weights(edges: DataFrame) -> DataFrame:
     """Weighted edges: how often each user replied to, retweeted or quoted each other user."""
-    day = F.when(F.col("Year").isNotNull(), _day(edges))
+    day = edge_day()
     return named_edges(edges).groupBy("Source", "Target", "Interaction").agg(
         F.count(F.lit(1)).alias("weight"), F.min(day).alias("first_day"), F.max(day).alias("last_day")
     )

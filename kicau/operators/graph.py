@@ -132,6 +132,57 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
     return ranks.select(F.col("id").alias("user"), F.col("pr").alias("pagerank"))
 
 
+def influence(
+    edges: DataFrame, start: str | None = None, least: float = 1e-5, end_chance: float = 0.15, precision: float = 0.005, max_iter: int = 1000
+) -> DataFrame:
+    """The chance that a walk from ``start`` ends at each user, where it is at least ``least``.
+
+    At every user the walk ends with ``end_chance``; else it follows an arc, in proportion to weight, or returns to the
+    start when there is none. The default start is the user with the most interactions towards others.
+
+    Each round pushes on the mass that waits at users, so only users that the walk reaches are ever touched. Mass that comes
+    back to the start waits there to the end: it would be spread just like all that set out before, so scaling the result
+    up accounts for it. Rounds stop when what waits elsewhere can't change any reported value by more than ``precision``, relative to itself.
+    """
+    edges = named_pairs(edges)
+    users = vertices(edges)
+    arcs = _cut(weighted_arcs(edges))
+    out_weights = arcs.groupBy("src").agg(F.sum("w").alias("out_weight"))
+    if start is None:
+        first = out_weights.orderBy(F.desc("out_weight"), "src").first() or users.orderBy("id").first()
+        start = first[0] if first else ""
+    moves = _cut(arcs.join(out_weights, "src").select("src", "dst", ((1 - end_chance) * F.col("w") / F.col("out_weight")).alias("chance")))
+    elsewhere = F.col("id") != start
+    state = _cut(
+        users.where(~elsewhere).select("id", F.lit(end_chance).alias("ended"), F.lit(0.0).alias("waiting"))
+        .union(moves.where(F.col("src") == start).select("dst", F.lit(0.0), "chance"))
+    )
+    count = users.count()
+    sums = F.sum("ended"), F.coalesce(F.sum(F.when(elsewhere, F.col("waiting"))), F.lit(0.0))
+    ended, waiting = state.agg(*sums).first()
+    steps = _Steps()
+    for _ in range(max_iter):
+        # ended + waiting is the share of walks that have not come back to the start.
+        allowed = precision * least * ((ended or 1.0) + waiting)
+        if waiting <= allowed:
+            break
+        pushed = elsewhere & (F.col("waiting") > allowed / count)
+        arriving = state.where(pushed).join(moves, F.col("id") == F.col("src")).select(
+            F.col("dst").alias("id"), F.lit(0.0).alias("ended"), (F.col("waiting") * F.col("chance")).alias("waiting")
+        )
+        left = state.select(
+            "id", (F.col("ended") + F.when(pushed, end_chance * F.col("waiting")).otherwise(0.0)).alias("ended"),
+            F.when(pushed, 0.0).otherwise(F.col("waiting")).alias("waiting"),
+        )
+        new = left.union(arriving).groupBy("id").agg(F.sum("ended").alias("ended"), F.sum("waiting").alias("waiting")).persist()
+        ended, waiting = new.agg(*sums).first()
+        state = steps.settle(new)
+    else:
+        raise RuntimeError(f"not converged after {max_iter} rounds")
+    share = F.col("ended") / F.lit((ended or 1.0) + waiting)
+    return state.select(F.col("id").alias("user"), share.alias("influence")).where(F.col("influence") >= least)
+
+
 def _min_label_fixpoint(labels: DataFrame, arcs: DataFrame, max_iter: int = 10_000) -> DataFrame:
     """Repeat label(v) = min(label(v), label(u) for arcs u -> v) until nothing changes."""
     steps = _Steps()

@@ -200,7 +200,7 @@ def retweet_cascades(spark: SparkSession, folder: str) -> DataFrame:
     return activity.retweet_cascades(activity.retweets_of_originals(interactions(core.kept(spark, folder))))
 
 
-def _streamed(spark: SparkSession, name: str, rows: DataFrame, reduce, combine) -> DataFrame:
+def streamed(spark: SparkSession, name: str, rows: DataFrame, reduce, combine) -> DataFrame:
     """Reduce every micro-batch of a stream, and read back what they give together."""
     run = new_run_dir(spark, name)
     table = stateful.BatchResults(f"{run}/{name}", reduce, combine)
@@ -215,7 +215,7 @@ def retweet_velocity(spark: SparkSession, folder: str) -> DataFrame:
 
 def velocity_of(spark: SparkSession, records: DataFrame) -> DataFrame:
     retweets = activity.retweets_of_originals(interactions(kept_posts(records)))
-    counts = _streamed(
+    counts = streamed(
         spark, "retweet_velocity", retweets, stateful.retweets_per_retweeter_hour,
         stateful.summed(["hour_start", "original_id", "ScreenName"], "retweets"),
     )
@@ -230,7 +230,7 @@ def trending_targets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trending_of(spark: SparkSession, records: DataFrame) -> DataFrame:
-    counts = _streamed(
+    counts = streamed(
         spark, "trending_targets", interactions(kept_posts(records)), stateful.hourly_target_counts,
         stateful.summed(["hour_start", "Target"], "edges"),
     )
@@ -243,7 +243,7 @@ def user_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sessions_of(spark: SparkSession, records: DataFrame) -> DataFrame:
-    return activity.activity_sessions(_streamed(spark, "sessions", kept_posts(records), stateful.first_times, stateful.first_times))
+    return activity.activity_sessions(streamed(spark, "sessions", kept_posts(records), stateful.first_times, stateful.first_times))
 
 
 def windowed_interaction_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,7 +252,7 @@ def windowed_interaction_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def windowed_of(spark: SparkSession, records: DataFrame) -> DataFrame:
-    return _streamed(
+    return streamed(
         spark, "windowed_counts", interactions(kept_posts(records)), stateful.windowed_counts,
         stateful.summed(["window_start", "window_end", "Interaction"], "edges"),
     )
@@ -264,7 +264,7 @@ def approx_stream_distinct_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_posts_of(spark: SparkSession, records: DataFrame) -> DataFrame:
-    sketches = _streamed(
+    sketches = streamed(
         spark, "distinct_posts", decode_messages(records), stateful.post_id_sketches, stateful.merged_sketches
     )
     return sketches.select("topic", "hour_start", F.hll_sketch_estimate("posts").cast("double").alias("posts"), "records")

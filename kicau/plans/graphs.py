@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kicau.operators import accounts, approx, classifier, graph, reach
+from kicau.operators import accounts, approx, classifier, graph, growth, reach
 from kicau.operators.graph_tables import build_edges
 from kicau.operators.posts import kept_posts
 from kicau.plans import core
+from kicau.plans.analytics import streamed
+from kicau.plans.ingest import record_stream
 from kicau.plans.tables import account_reviews, records
 
 
@@ -19,6 +21,16 @@ def connected_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.connected_components(core.build_edges(spark, folder))
 
 
+def component_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the history of the graph's groups up to date as records arrive, and count the groups of every day."""
+    return growth_of(spark, record_stream(spark, folder))
+
+
+def growth_of(spark: SparkSession, records: DataFrame) -> DataFrame:
+    edges = build_edges(kept_posts(records))
+    return growth.growth_by_day(streamed(spark, "growth", edges, growth.history_of_edges, growth.merge_histories))
+
+
 def strongly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.strongly_connected_components(core.build_edges(spark, folder))
 
@@ -46,6 +58,11 @@ def hits_scores(spark: SparkSession, folder: str) -> DataFrame:
     return graph.hits(core.build_edges(spark, folder))
 
 
+def influence_around_account(spark: SparkSession, folder: str, start: str | None = None, least: float = 1e-5) -> DataFrame:
+    """Where walks from ``start`` end; by default from the user who started the most interactions with others."""
+    return graph.influence(core.build_edges(spark, folder), start, least)
+
+
 def two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
     return graph.two_hop_reach(core.build_edges(spark, folder))
 
@@ -88,7 +105,7 @@ def separation_degrees(spark: SparkSession, folder: str, max_hops: int = 10) ->
 
 
 __all__ = [
-    "pagerank_users", "connected_components", "strongly_connected_components",
+    "pagerank_users", "connected_components", "component_growth", "influence_around_account", "strongly_connected_components",
     "label_propagation_communities", "triangle_count", "k_core_decomposition", "hops_from_account",
     "hits_scores", "two_hop_reach", "interaction_link_prediction", "approx_distinct_authors_daily",
     "approx_distinct_targets_per_source", "approx_follower_quantiles", "approx_top_targets",

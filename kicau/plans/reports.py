@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kicau import schemas
-from kicau.operators import activity, bursts, campaigns, monitoring
+from kicau.operators import activity, bursts, campaigns, drift, monitoring
 from kicau.operators.graph_tables import interactions
 from kicau.operators.posts import kept_posts
 from kicau.plans import core
@@ -70,6 +70,11 @@ def reply_threads(spark: SparkSession, folder: str) -> DataFrame:
     return campaigns.reply_threads(posts.select("TweetId", F.col("first.parent").alias("parent_id")))
 
 
+def message_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Which keys and JSON types messages hold, and which of them the message schema has no place for."""
+    return drift.schema_findings(records(spark, folder))
+
+
 def ingest_progress_gap(spark: SparkSession, folder: str) -> DataFrame:
     """How far the edge and node queries of each feed are apart per partition."""
     return monitoring.progress_gap(spark.read.parquet(table_path(folder, "ingest_progress")))

@@ -202,3 +202,41 @@ def test_hits(edges, named):
     for v in vs:
         for g, w in zip(got[v], (hub[v], auth[v])):
             assert (w < 1e-9 and g < 1e-6) or abs(g - w) / w < 1e-3
+
+
+def _ends_of_walks(named, start):
+    """Influence by stepping through all walks until next to nothing is left of them."""
+    weights = defaultdict(lambda: defaultdict(float))
+    for a, b in named:
+        if a != b:
+            weights[a][b] += 1
+    ended, now = defaultdict(float), {start: 1.0}
+    for _ in range(400):
+        after = defaultdict(float)
+        for user, mass in now.items():
+            ended[user] += 0.15 * mass
+            out = weights.get(user) or {start: 1.0}
+            for other, w in out.items():
+                after[other] += 0.85 * mass * w / sum(out.values())
+        now = after
+    return ended
+
+
+def test_influence(spark, edges, named):
+    most = defaultdict(int)
+    for a, b in named:
+        most[a] += a != b
+    start = min(most, key=lambda u: (-most[u], u))
+    exact = _ends_of_walks(named, start)
+    found = {r.user: r.influence for r in graph.influence(edges).collect()}
+    assert {u for u, x in exact.items() if x > 1.01e-5} <= set(found) <= {u for u, x in exact.items() if x > 0.99e-5}
+    assert all(math.isclose(x, exact[u], rel_tol=0.01) for u, x in found.items())
+
+
+def test_influence_in_small_graphs(spark):
+    table = spark.createDataFrame([("a", "b"), ("c", "c"), ("d", "a")], "Source string, Target string")
+    found = {r.user: r.influence for r in graph.influence(table, "a").collect()}
+    assert found == pytest.approx({"a": 0.15 / 0.2775, "b": 1 - 0.15 / 0.2775}, rel=0.01)
+    assert {r.user: r.influence for r in graph.influence(table, "c").collect()} == {"c": 1.0}
+    assert graph.influence(table, "nobody").count() == 0
+    assert graph.influence(table.limit(0)).count() == 0
