@@ -411,14 +411,15 @@ def most_active_source(edges: DataFrame) -> str | None:
     return row["Source"] if row else None
 
 
-def hits(edges: DataFrame, tol: float = 1e-7, max_iter: int = 20_000) -> DataFrame:
+def hits(edges: DataFrame, tol: float = 2e-4, least: float = 1e-9, max_iter: int = 20_000) -> DataFrame:
     """Hub and authority scores of the simple directed graph, each scaled to unit length.
 
     Scaling the authorities before computing hubs only scales the hubs, so a
     round computes both unscaled and scales them afterwards. One aggregate
-    per round gives both lengths and how far the previous round moved the
-    scaled scores. Moves shrink by a steady ratio, so the moves still to come
+    per round gives both lengths and how far the previous round moved any
+    scaled score, relative to itself. Moves shrink by a steady ratio, so the moves still to come
     add up to the last one times ratio / (1 - ratio); the loop ends when that is below ``tol``.
+    Scores below ``least`` are reported as 0.
     """
     edges = named_pairs(edges)
     arcs = _cut(simple_arcs(edges))
@@ -447,10 +448,8 @@ def hits(edges: DataFrame, tol: float = 1e-7, max_iter: int = 20_000) -> DataFra
         raw = steps.settle(raw)
         hub_s = F.col("h") / F.lit(nh or 1.0)
         auth_s = F.col("a") / F.lit(na or 1.0)
-        scores = raw.select(
-            "id", hub_s.alias("hub"), auth_s.alias("auth"),
-            F.greatest(F.abs(hub_s - F.col("old_hub")), F.abs(auth_s - F.col("old_auth"))).alias("moved"),
-        )
+        moves = [F.when(new >= least, F.abs(new - F.col(old)) / new).otherwise(0.0) for new, old in ((hub_s, "old_hub"), (auth_s, "old_auth"))]
+        scores = raw.select("id", hub_s.alias("hub"), auth_s.alias("auth"), F.greatest(*moves).alias("moved"))
         if moved is not None:
             ratio = min(moved / last, 1 - 1e-9) if last else 0.0
             if moved == 0 or last is not None and moved * max(1.0, ratio / (1 - ratio)) < tol:
@@ -458,7 +457,8 @@ def hits(edges: DataFrame, tol: float = 1e-7, max_iter: int = 20_000) -> DataFra
             last = moved
     else:
         raise RuntimeError(f"not converged after {max_iter} rounds")
-    return scores.select(F.col("id").alias("user"), "hub", F.col("auth").alias("authority"))
+    shown = lambda score: F.when(F.col(score) >= least, F.col(score)).otherwise(0.0)
+    return scores.select(F.col("id").alias("user"), shown("hub").alias("hub"), shown("auth").alias("authority"))
 
 
 def two_hop_reach(edges: DataFrame) -> DataFrame:

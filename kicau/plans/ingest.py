@@ -7,6 +7,7 @@ the written files.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kicau import schemas
@@ -16,7 +17,7 @@ from kicau.plans.tables import feed_configs, table_path
 from kicau.session import new_run_dir
 from kicau.sources.archive import clean_lines
 from kicau.sources.broker import landed_files, landed_records_stream, select_topics
-from kicau.streaming import feeds
+from kicau.streaming import feeds, stateful
 from kicau.streaming.ingest import (
     Layout, await_all, drain, landed_summary, start_ingest,
 )
@@ -127,13 +128,31 @@ def archive_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_backfill(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
-    """Load export lines into the stream's edge and node tables; a rerun adds nothing."""
+    """Load export lines into the stream's edge and node tables; files that a former run has loaded are left out.
+
+    Every run first notes the export files among the lines that are new to it. They count as loaded once both tables
+    are written, so a run that fails in between is completed by the next one. A file counts by its ``file_path``, however
+    often its lines are landed again.
+    """
     layout = Layout(base or new_run_dir(spark, "archive_backfill"), DEFAULT_KEYWORD)
-    queries = start_ingest(archive_stream(spark, folder), layout, value="message")
-    await_all(spark, queries)
+    lines = archive_stream(spark, folder)
+    seen = stateful.BatchResults(layout.table("seen_files"), lambda rows: rows.select("file_path").distinct(), lambda rows: rows.distinct())
+    await_all(spark, [stateful.start_merge_query(lines, seen, layout.checkpoint("seen_files"))])
+    loaded = _loaded_files(spark, layout)
+    await_all(spark, start_ingest(lines.join(loaded, "file_path", "left_anti"), layout, value="message"))
+    seen.read(spark).join(loaded, "file_path", "left_anti").write.mode("append").parquet(layout.table("loaded_files"))
     return landed_summary(spark, layout)
 
 
+def _loaded_files(spark: SparkSession, layout: Layout) -> DataFrame:
+    try:
+        return spark.read.schema("file_path string").parquet(layout.table("loaded_files"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "file_path string")
+
+
 def multi_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """One ingest per enabled feed setting, each under its own base path and keyword."""
     root = new_run_dir(spark, "multi_feed_ingest")

@@ -64,6 +64,31 @@ def test_backfill_twice_adds_nothing(spark, scratch):
     assert total_nodes == build_nodes(posts).count()
 
 
+def test_export_files_landed_again_are_not_loaded_again(spark, scratch):
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/archive_lines.parquet")
+    last = lines.agg(F.max("file_path")).first()[0]
+    landing = f"{scratch}/landing/archive_lines.parquet"
+    lines.where(F.col("file_path") != last).write.parquet(landing)
+    first = _rows(ingest.archive_backfill(spark, f"{scratch}/landing", base=scratch))
+    # The whole landing is written once more, now with one file that is new.
+    lines.repartition(3).write.mode("append").parquet(landing)
+    second = _rows(ingest.archive_backfill(spark, f"{scratch}/landing", base=scratch))
+    assert first != second == _rows(ingest.archive_backfill(spark, data_dir("sf0.001"), base=f"{scratch}/once"))
+    assert _rows(ingest.archive_backfill(spark, f"{scratch}/landing", base=scratch)) == second
+
+
+def test_a_backfill_that_failed_is_completed(spark, scratch, monkeypatch):
+    def fails(*args, **more):
+        raise RuntimeError("made up")
+
+    monkeypatch.setattr(ingest, "start_ingest", fails)
+    with pytest.raises(RuntimeError, match="made up"):
+        ingest.archive_backfill(spark, data_dir("sf0.001"), base=scratch)
+    monkeypatch.undo()
+    again = _rows(ingest.archive_backfill(spark, data_dir("sf0.001"), base=scratch))
+    assert again == _rows(ingest.archive_backfill(spark, data_dir("sf0.001"), base=f"{scratch}/once")) != []
+
+
 def test_unparseable_interval_writes_nothing(spark, scratch):
     with pytest.raises(ValueError):
         ingest.run_graph_ingest(spark, data_dir("sf0.001"), trigger="every now and then", base=scratch)

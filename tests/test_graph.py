@@ -184,6 +184,17 @@ def test_hops_and_two_hop(edges, named):
 
 
 def test_hits(edges, named):
+    _check_hits(edges, named)
+
+
+def test_hits_of_users_far_from_the_centre(spark):
+    """A chain that leads away from a dense centre, with ever smaller scores."""
+    named = [(f"a{i}", f"b{j}") for i in range(7) for j in range(7)]
+    named += [(f"a{k + 6}", f"b{k + 7}") for k in range(6)] + [(f"a{k + 7}", f"b{k + 7}") for k in range(6)]
+    _check_hits(spark.createDataFrame(named, "Source string, Target string"), named)
+
+
+def _check_hits(edges, named):
     arcs = {(a, b) for a, b in named if a != b}
     vs = sorted(_vertices(named))
     hub = {v: 1.0 for v in vs}
@@ -201,7 +212,7 @@ def test_hits(edges, named):
     got = {r.user: (r.hub, r.authority) for r in graph.hits(edges).collect()}
     for v in vs:
         for g, w in zip(got[v], (hub[v], auth[v])):
-            assert (w < 1e-9 and g < 1e-6) or abs(g - w) / w < 1e-3
+            assert (w < 1e-9 and g < 2e-9) or abs(g - w) / w < 1e-3
 
 
 def _ends_of_walks(named, start):
