@@ -93,8 +93,8 @@ class ByteNetwork:
                     scaled = mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.999**step)) + 1e-8)
                     self.weights[k] -= rate * scaled.astype(np.float32)
 
-    def predict(self, text: pa.Array) -> tuple[list[str], np.ndarray]:
-        """Language and its probability for whole texts: the windows' mean logits, weighted by their bytes."""
+    def chances(self, text: pa.Array) -> np.ndarray:
+        """Probabilities (texts, languages) of whole texts: the windows' mean logits, weighted by their bytes."""
         data, offsets = flat(text)
         lengths = np.diff(offsets)
         count = -(-lengths // WINDOW)
@@ -108,7 +108,11 @@ class ByteNetwork:
             windows = np.zeros((len(size[part]), WINDOW), np.uint8)
             windows[np.arange(WINDOW) < size[part, None]] = data[ragged(start[part], size[part])]
             np.add.at(total, doc[part], self.scores(windows) * size[part, None])
-        chance = softmax(total / np.maximum(lengths, 1)[:, None])
+        return softmax(total / np.maximum(lengths, 1)[:, None])
+
+    def predict(self, text: pa.Array) -> tuple[list[str], np.ndarray]:
+        """Language and its probability for whole texts."""
+        chance = self.chances(text)
         best = chance.argmax(1)
         return [self.languages[k] for k in best], chance[np.arange(len(best)), best]
 
@@ -118,12 +122,30 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return powers / powers.sum(1, keepdims=True)
 
 
+def foreign(windows: np.ndarray, seed: int = 7) -> np.ndarray:
+    """Windows that read like other languages: each has its letters exchanged in a way of its own.
+
+    In every second one, vowels and consonants are exchanged among themselves, so that its words could be
+    spoken. White space, digits and marks stay.
+    """
+    rng, table = np.random.default_rng(seed), np.tile(np.arange(256, dtype=np.uint8), (len(windows), 1))
+    letters = np.arange(ord("a"), ord("z") + 1)
+    vowel = np.isin(letters, np.frombuffer(b"aeiouy", np.uint8))
+    for k, row in enumerate(table):
+        for group in (letters[vowel], letters[~vowel]) if k % 2 else (letters,):
+            row[group] = rng.permutation(group)
+            row[group - 32] = row[group] - 32
+        row[0x80:0xC0] = rng.permutation(row[0x80:0xC0])
+    return np.take_along_axis(table, windows.astype(np.int64), 1)
+
+
 def train(labelled: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang",
-          sample: int = SAMPLE_PER_LANGUAGE) -> ByteNetwork | None:
+          sample: int = SAMPLE_PER_LANGUAGE, with_unknown: bool = False) -> ByteNetwork | None:
     """Fit the network on a bounded sample of rows with a language; None if there are none.
 
     The sample has about ``sample`` rows of each language, chosen by a hash of the id, and one
-    window of each row from a hashed place in its text, so the driver gets a few hundred kB.
+    window of each row from a hashed place in its text, so the driver gets a few hundred kB. ``with_unknown`` adds
+    a class for texts in none of the languages, learned from the same windows with their letters exchanged.
     """
     rows = labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0))
     counts = {r[0]: r[1] for r in rows.groupBy(lang).count().collect()}
@@ -142,8 +164,12 @@ def train(labelled: DataFrame, id: str = "doc_id", text: str = "text", lang: str
     for row, (_, _, part) in zip(windows, chosen, strict=True):
         part = part.encode()[:WINDOW]
         row[: len(part)] = np.frombuffer(part, np.uint8)
+    target = [r[1] for r in chosen]
+    if with_unknown:
+        windows, target = np.concatenate([windows, foreign(windows)]), target + [UNKNOWN] * len(chosen)
+        languages = sorted({*languages, UNKNOWN})
     network = ByteNetwork(languages)
-    network.fit(windows, np.array([languages.index(r[1]) for r in chosen]))
+    network.fit(windows, np.array([languages.index(name) for name in target]))
     return network
 
 
@@ -181,19 +207,24 @@ def held_out(id: str, folds: int = 4, fold: int = 2) -> Column:
 
 
 def in_known_language(docs: DataFrame, network: ByteNetwork | None, text: str = "text", least: float = 0.5) -> DataFrame:
-    """The rows whose text is in one of the learned languages with at least that probability.
+    """The rows whose text is in any of the learned languages with at least that probability.
 
-    Rows without text or without a letter go, and all rows go if no language was learned.
+    That takes a network with a class for unknown languages; with another one, all texts that have a letter stay. Rows
+    without text or without a letter go, and all rows go if no language was learned.
     """
     place = docs.columns.index(text)
 
+    def known(texts: pa.Array) -> np.ndarray:
+        found = np.array([has_letter(t) for t in texts.to_pylist()], bool)
+        if network and found.any() and UNKNOWN in network.languages:
+            found[found] = 1 - network.chances(texts.filter(pa.array(found)))[:, network.languages.index(UNKNOWN)] >= least
+        return found & (network is not None)
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             filled = batch.column(place).fill_null("")
-            chance = [
-                identify(network, part.column("text"))[1] for part in slices(iter([pa.RecordBatch.from_arrays([filled], ["text"])]), "text")
-            ]
-            if chance:
-                yield batch.filter(pa.array(np.concatenate(chance) >= max(least, 1e-9)))
+            found = [known(part.column("text")) for part in slices(iter([pa.RecordBatch.from_arrays([filled], ["text"])]), "text")]
+            if found:
+                yield batch.filter(pa.array(np.concatenate(found)))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -1,5 +1,7 @@
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from kicau.llm import language
 from tests.conftest import data_dir
@@ -15,6 +17,18 @@ def test_held_out_languages_are_recognised(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+@pytest.mark.parametrize("left_out", ["de", "es", "fr"])
+def test_texts_in_a_language_that_was_not_learned_are_rejected(spark, left_out):
+    docs = spark.read.parquet(f"{data_dir('sf0.1')}/documents.parquet").where("lang is not null and length(text) > 0")
+    learned = F.col("lang") != left_out
+    network = language.train(docs.where(learned & ~language.held_out("doc_id")), with_unknown=True)
+    shown = docs.where(language.held_out("doc_id"))
+    counts = {r.learned: r["count"] for r in shown.groupBy(learned.alias("learned")).count().collect()}
+    kept = {r.learned: r["count"] for r in language.in_known_language(shown, network).groupBy(learned.alias("learned")).count().collect()}
+    assert kept[True] >= 0.99 * counts[True]
+    assert kept.get(False, 0) <= 0.15 * counts[False]
+
+
 def test_gradients_match_finite_differences():
     network = language.ByteNetwork(["a", "b", "c"])
     for k, v in network.weights.items():
