@@ -18,7 +18,7 @@ from kicau.session import new_run_dir
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose text is in none of the languages that the labelled rows have."""
-    return language.in_known_language(docs, language.train(docs))
+    return language.in_known_language(docs, language.train(docs, with_unknown=True))
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
