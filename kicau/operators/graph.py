@@ -5,12 +5,14 @@ Target are both known. Every algorithm first writes the named (Source,
 Target) pairs once, so the records are decoded a single time, and then loops
 over joins and groupings on vertex-keyed DataFrames.
 
-Iteration state is cached in memory and materialised by the step's own
-convergence aggregate (a count or a maximum: the only thing that reaches the
-driver); every second step it is also written with a reliable
-``checkpoint()`` into the session's shared checkpoint folder. Lineage
-therefore stays two steps long, and a lost executor costs at most those
-steps.
+Iteration state is written to the session's shared work folder after every
+step and read back for the step's convergence aggregate (a count or a maximum:
+the only thing that reaches the driver). Lineage therefore stays one step
+long, and a lost executor costs at most that step.
+
+Rounds join by sorting (``hint("merge")``). Left alone, Spark would broadcast
+the smaller side for as long as it takes that for small, which passes it through the driver in
+every round; over many rounds that adds up to far more than the graph.
 
 Hot vertices (an account everyone retweets) would skew the per-vertex
 groupings; all of them aggregate with partial (map-side) combining, and
@@ -20,12 +22,12 @@ never has to pair up its own neighbours.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kicau.operators.activity import named_edges
 from kicau.operators.components import star_components
-from kicau.session import work_root
+from kicau.session import new_run_dir, work_root
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -34,29 +36,18 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 class _Steps:
-    """Iteration state cached in memory, written reliably every ``every`` steps.
-
-    Caching does not shorten a DataFrame's logical plan, only a checkpoint
-    does; a step that reads the previous state k times multiplies the plan by
-    k, so the plan grows as k ** every between checkpoints.
-    """
+    """Iteration state, written after every step."""
 
-    def __init__(self, every: int = 2):
-        self.every = every
+    def __init__(self, spark: SparkSession):
+        self.folder = new_run_dir(spark, "steps")
         self.done = 0
-        self.held: DataFrame | None = None
 
     def settle(self, state: DataFrame) -> DataFrame:
-        """Take a persisted state that an action has just materialised."""
+        """Compute a step's state once and read it back."""
         self.done += 1
-        if self.done % self.every == 0:
-            written = _cut(state)
-            state.unpersist()
-            state = written
-        if self.held is not None:
-            self.held.unpersist()
-        self.held = state if state.is_cached else None
-        return state
+        path = f"{self.folder}/{self.done}"
+        state.write.parquet(path)
+        return state.sparkSession.read.schema(state.schema).parquet(path)
 
 
 def named_pairs(edges: DataFrame) -> DataFrame:
@@ -108,23 +99,23 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
         "id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("pr")
     ))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("pr")).first()[0] or 0.0
-    steps = _Steps()
+    steps = _Steps(edges.sparkSession)
     for _ in range(max_iter):
         contrib = ranks.join(trans, ranks["id"] == trans["src"]).groupBy("dst").agg(
             F.sum(F.col("pr") * F.col("p")).alias("c")
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(contrib, ranks["id"] == contrib["dst"], "left").select(
+        new = steps.settle(ranks.join(contrib, ranks["id"] == contrib["dst"], "left").select(
             "id", "has_out", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("pr"),
             F.col("pr").alias("old"),
-        ).persist()
+        ))
         # One pass gives the convergence test and the next dangling mass.
         change, dangling = new.agg(
             F.max(F.abs(F.col("pr") - F.col("old")) / F.col("pr")),
             F.sum(F.when(~F.col("has_out"), F.col("pr"))),
         ).first()
         dangling = dangling or 0.0
-        ranks = steps.settle(new).drop("old")
+        ranks = new.drop("old")
         if change is not None and change < tol:
             break
     else:
@@ -160,7 +151,7 @@ def influence(
     count = users.count()
     sums = F.sum("ended"), F.coalesce(F.sum(F.when(elsewhere, F.col("waiting"))), F.lit(0.0))
     ended, waiting = state.agg(*sums).first()
-    steps = _Steps()
+    steps = _Steps(edges.sparkSession)
     for _ in range(max_iter):
         # ended + waiting is the share of walks that have not come back to the start.
         allowed = precision * least * ((ended or 1.0) + waiting)
@@ -174,9 +165,8 @@ def influence(
             "id", (F.col("ended") + F.when(pushed, end_chance * F.col("waiting")).otherwise(0.0)).alias("ended"),
             F.when(pushed, 0.0).otherwise(F.col("waiting")).alias("waiting"),
         )
-        new = left.union(arriving).groupBy("id").agg(F.sum("ended").alias("ended"), F.sum("waiting").alias("waiting")).persist()
-        ended, waiting = new.agg(*sums).first()
-        state = steps.settle(new)
+        state = steps.settle(left.union(arriving).groupBy("id").agg(F.sum("ended").alias("ended"), F.sum("waiting").alias("waiting")))
+        ended, waiting = state.agg(*sums).first()
     else:
         raise RuntimeError(f"not converged after {max_iter} rounds")
     share = F.col("ended") / F.lit((ended or 1.0) + waiting)
@@ -185,18 +175,18 @@ def influence(
 
 def _min_label_fixpoint(labels: DataFrame, arcs: DataFrame, max_iter: int = 10_000) -> DataFrame:
     """Repeat label(v) = min(label(v), label(u) for arcs u -> v) until nothing changes."""
-    steps = _Steps()
+    steps = _Steps(labels.sparkSession)
     for _ in range(max_iter):
         offered = (
             labels.join(arcs, labels["id"] == arcs["src"])
             .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer"))
         )
-        new = labels.join(offered, "id", "left").select(
+        new = steps.settle(labels.join(offered, "id", "left").select(
             "id", F.least("label", F.coalesce("offer", F.col("label"))).alias("label"),
             (F.col("offer") < F.col("label")).alias("moved"),
-        ).persist()
+        ))
         moved = new.where("moved").count()
-        labels = steps.settle(new).drop("moved")
+        labels = new.drop("moved")
         if moved == 0:
             break
     else:
@@ -255,25 +245,20 @@ def strongly_connected_components(edges: DataFrame, max_iter: int = 10_000) -> D
             .join(colour.select(F.col("id").alias("dst"), F.col("label").alias("ld")), "dst")
             .where(F.col("ls") == F.col("ld")).select("src", "dst")
         )
-        reached = colour.where(F.col("id") == F.col("label")).persist()
+        steps = _Steps(edges.sparkSession)
+        reached = steps.settle(colour.where(F.col("id") == F.col("label")))
         size = reached.count()
-        steps = _Steps()
         while True:
-            step = (
+            step = steps.settle(
                 same.join(reached.select(F.col("id").alias("dst"), "label"), "dst")
                 .select(F.col("src").alias("id"), "label")
                 .join(reached.select("id"), "id", "left_anti").distinct()
-                .persist()
             )
             grown = step.count()
             if grown == 0:
-                step.unpersist()
                 break
             size += grown
-            reached = reached.unionByName(step).persist()
-            reached.count()
-            reached = steps.settle(reached)
-        reached = _cut(reached)
+            reached = steps.settle(reached.unionByName(step))
         found.append(reached)
         remaining = _cut(core.join(reached, "id", "left_anti"))
         left = in_core - size
@@ -294,7 +279,7 @@ def label_propagation(edges: DataFrame, rounds: int = 5) -> DataFrame:
         pair_w.select(F.col("b").alias("src"), F.col("a").alias("dst"), "w")
     ))
     labels = _cut(vertices(edges).select("id", F.col("id").alias("label")))
-    steps = _Steps()
+    steps = _Steps(edges.sparkSession)
     for _ in range(rounds):
         votes = (
             adj.join(labels, adj["src"] == labels["id"])
@@ -303,11 +288,9 @@ def label_propagation(edges: DataFrame, rounds: int = 5) -> DataFrame:
         best = votes.groupBy("id").agg(
             F.min(F.struct((-F.col("score")).alias("neg"), F.col("label").alias("label"))).alias("b")
         )
-        new = labels.join(best, "id", "left").select(
+        labels = steps.settle(labels.join(best, "id", "left").select(
             "id", F.coalesce(F.col("b.label"), F.col("label")).alias("label")
-        ).persist()
-        new.count()
-        labels = steps.settle(new)
+        ))
     return labels.select(F.col("id").alias("user"), F.col("label").alias("community"))
 
 
@@ -354,22 +337,22 @@ def k_core(edges: DataFrame, max_iter: int = 10_000) -> DataFrame:
         vertices(edges).join(_degrees(pairs), "id", "left")
         .select("id", F.coalesce("degree", F.lit(0)).alias("core"))
     )
-    steps = _Steps()
+    steps = _Steps(edges.sparkSession)
     for _ in range(max_iter):
         nb = (
-            pairs.join(core.select(F.col("id").alias("dst"), F.col("core").alias("c")), "dst")
+            pairs.hint("merge").join(core.select(F.col("id").alias("dst"), F.col("core").alias("c")), "dst")
             .groupBy(F.col("src").alias("id"), "c").agg(F.count(F.lit(1)).alias("n"))
         )
         w = Window.partitionBy("id").orderBy(F.col("c").desc()).rowsBetween(Window.unboundedPreceding, 0)
         h = nb.withColumn("at_least", F.sum("n").over(w)).groupBy("id").agg(
             F.max(F.least("c", "at_least")).alias("h")
         )
-        new = core.join(h, "id", "left").select(
+        new = steps.settle(core.join(h.hint("merge"), "id", "left").select(
             "id", F.least("core", F.coalesce("h", F.lit(0))).alias("core"),
             (F.coalesce("h", F.lit(0)) < F.col("core")).alias("moved"),
-        ).persist()
+        ))
         moved = new.where("moved").count()
-        core = steps.settle(new).drop("moved")
+        core = new.drop("moved")
         if moved == 0:
             break
     else:
@@ -383,20 +366,15 @@ def hops_from(edges: DataFrame, start: str, max_iter: int = 10_000) -> DataFrame
     arcs = _cut(simple_arcs(edges))
     seen = _cut(vertices(edges).where(F.col("id") == F.lit(start)).select("id", F.lit(0).alias("hops")))
     frontier = seen
-    steps = _Steps()
+    steps = _Steps(edges.sparkSession)
     for depth in range(1, max_iter + 1):
-        nxt = (
+        frontier = steps.settle(
             frontier.join(arcs, frontier["id"] == arcs["src"]).select(F.col("dst").alias("id")).distinct()
             .join(seen, "id", "left_anti").select("id", F.lit(depth).alias("hops"))
-        ).persist()
-        if nxt.count() == 0:
-            nxt.unpersist()
+        )
+        if frontier.isEmpty():
             break
-        grown = seen.unionByName(nxt).persist()
-        grown.count()
-        seen = steps.settle(grown)
-        frontier = _cut(nxt)
-        nxt.unpersist()
+        seen = steps.settle(seen.unionByName(frontier))
     else:
         raise RuntimeError(f"not converged after {max_iter} rounds")
     return seen.select(F.col("id").alias("user"), F.col("hops").cast("int").alias("hops"))
@@ -429,23 +407,21 @@ def hits(edges: DataFrame, tol: float = 2e-4, least: float = 1e-9, max_iter: int
         F.lit(None).cast("double").alias("moved"),
     ))
     last = None
-    steps = _Steps()
+    steps = _Steps(edges.sparkSession)
     for _ in range(max_iter):
         auth = arcs.join(scores.select(F.col("id").alias("src"), "hub"), "src").groupBy(
             F.col("dst").alias("id")).agg(F.sum("hub").alias("a"))
         a = verts.join(auth, "id", "left").select("id", F.coalesce("a", F.lit(0.0)).alias("a"))
         hub = arcs.join(a.select(F.col("id").alias("dst"), "a"), "dst").groupBy(
             F.col("src").alias("id")).agg(F.sum("a").alias("h"))
-        raw = (
+        raw = steps.settle(
             a.join(hub, "id", "left")
             .join(scores.select("id", F.col("hub").alias("old_hub"), F.col("auth").alias("old_auth"), "moved"), "id")
             .select("id", "a", F.coalesce("h", F.lit(0.0)).alias("h"), "old_hub", "old_auth", "moved")
-            .persist()
         )
         na, nh, moved = raw.agg(
             F.sqrt(F.sum(F.col("a") ** 2)), F.sqrt(F.sum(F.col("h") ** 2)), F.max("moved")
         ).first()
-        raw = steps.settle(raw)
         hub_s = F.col("h") / F.lit(nh or 1.0)
         auth_s = F.col("a") / F.lit(na or 1.0)
         moves = [F.when(new >= least, F.abs(new - F.col(old)) / new).otherwise(0.0) for new, old in ((hub_s, "old_hub"), (auth_s, "old_auth"))]

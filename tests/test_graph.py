@@ -251,3 +251,14 @@ def test_influence_in_small_graphs(spark):
     assert {r.user: r.influence for r in graph.influence(table, "c").collect()} == {"c": 1.0}
     assert graph.influence(table, "nobody").count() == 0
     assert graph.influence(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("job", [graph.k_core])
+def test_rounds_join_without_broadcasts(spark, monkeypatch, capsys, job):
+    """Broadcasts would pass the users through the driver in every round."""
+    settle = graph._Steps.settle
+    monkeypatch.setattr(graph._Steps, "settle", lambda steps, state: state.explain() or settle(steps, state))
+    links = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", "d")], "Source string, Target string")
+    assert {r.user for r in job(links).collect()} == set("abcd")
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
