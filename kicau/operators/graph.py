@@ -409,14 +409,14 @@ def hits(edges: DataFrame, tol: float = 2e-4, least: float = 1e-9, max_iter: int
     last = None
     steps = _Steps(edges.sparkSession)
     for _ in range(max_iter):
-        auth = arcs.join(scores.select(F.col("id").alias("src"), "hub"), "src").groupBy(
+        auth = arcs.hint("merge").join(scores.select(F.col("id").alias("src"), "hub"), "src").groupBy(
             F.col("dst").alias("id")).agg(F.sum("hub").alias("a"))
-        a = verts.join(auth, "id", "left").select("id", F.coalesce("a", F.lit(0.0)).alias("a"))
-        hub = arcs.join(a.select(F.col("id").alias("dst"), "a"), "dst").groupBy(
+        a = verts.join(auth.hint("merge"), "id", "left").select("id", F.coalesce("a", F.lit(0.0)).alias("a"))
+        hub = arcs.hint("merge").join(a.select(F.col("id").alias("dst"), "a"), "dst").groupBy(
             F.col("src").alias("id")).agg(F.sum("a").alias("h"))
         raw = steps.settle(
-            a.join(hub, "id", "left")
-            .join(scores.select("id", F.col("hub").alias("old_hub"), F.col("auth").alias("old_auth"), "moved"), "id")
+            a.join(hub.hint("merge"), "id", "left")
+            .join(scores.select("id", F.col("hub").alias("old_hub"), F.col("auth").alias("old_auth"), "moved").hint("merge"), "id")
             .select("id", "a", F.coalesce("h", F.lit(0.0)).alias("h"), "old_hub", "old_auth", "moved")
         )
         na, nh, moved = raw.agg(
