@@ -101,11 +101,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("pr")).first()[0] or 0.0
     steps = _Steps(edges.sparkSession)
     for _ in range(max_iter):
-        contrib = ranks.join(trans, ranks["id"] == trans["src"]).groupBy("dst").agg(
+        contrib = ranks.join(trans.hint("merge"), ranks["id"] == trans["src"]).groupBy("dst").agg(
             F.sum(F.col("pr") * F.col("p")).alias("c")
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        new = steps.settle(ranks.join(contrib, ranks["id"] == contrib["dst"], "left").select(
+        new = steps.settle(ranks.join(contrib.hint("merge"), ranks["id"] == contrib["dst"], "left").select(
             "id", "has_out", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("pr"),
             F.col("pr").alias("old"),
         ))
