@@ -68,7 +68,7 @@ def _joinings(links: DataFrame) -> DataFrame:
         late = placed.where(~early)
         for end in ("a", "b"):
             own = groups.select("block", F.col("name").alias(end), "into")
-            late = late.join(own, ["block", end], "left").withColumn(end, F.coalesce("into", end)).drop("into")
+            late = late.join(own.hint("merge"), ["block", end], "left").withColumn(end, F.coalesce("into", end)).drop("into")
         table = written(placed.where(early).select("a", "b", "since").union(late.select("a", "b", "since")), f"blocks_of_{size // 2}")
         size //= 2
     return _groups(table.withColumn("block", F.col("since"))).where("name <> into").select("name", "into", F.col("block").alias("since"))
@@ -122,7 +122,7 @@ def _members(seen: DataFrame, joins: DataFrame) -> DataFrame:
             return rows.select("name", "members")
         below = rows.where("up is not null").groupBy(F.col("up").alias("name")).agg(F.sum("members").alias("below"))
         above = rows.select(F.col("name").alias("up"), F.col("up").alias("next"))
-        rows = rows.join(below, "name", "left").join(above, "up", "left").select(
+        rows = rows.join(below.hint("merge"), "name", "left").join(above.hint("merge"), "up", "left").select(
             "name", F.col("next").alias("up"), (F.col("members") + F.coalesce("below", F.lit(0))).alias("members")
         )
         step += 1

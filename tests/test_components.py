@@ -1,5 +1,6 @@
 import random
 
+from kicau.operators import components
 from kicau.operators.components import star_components
 
 
@@ -14,3 +15,11 @@ def test_long_chain_and_stars_end_in_few_rounds(spark):
 
 def test_no_links(spark):
     assert star_components(spark.createDataFrame([("a", "a")], "left string, right string")).count() == 0
+
+
+def test_rounds_join_without_broadcasts(spark, capsys):
+    """Broadcasts would pass the nodes through the driver in every round."""
+    links = spark.createDataFrame([("b", "a"), ("c", "b")], "a string, b string")
+    components._small_star(components._large_star(links)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
