@@ -158,7 +158,7 @@ def influence(
         if waiting <= allowed:
             break
         pushed = elsewhere & (F.col("waiting") > allowed / count)
-        arriving = state.where(pushed).join(moves, F.col("id") == F.col("src")).select(
+        arriving = state.where(pushed).join(moves.hint("merge"), F.col("id") == F.col("src")).select(
             F.col("dst").alias("id"), F.lit(0.0).alias("ended"), (F.col("waiting") * F.col("chance")).alias("waiting")
         )
         left = state.select(
