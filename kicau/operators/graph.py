@@ -282,7 +282,7 @@ def label_propagation(edges: DataFrame, rounds: int = 5) -> DataFrame:
     steps = _Steps(edges.sparkSession)
     for _ in range(rounds):
         votes = (
-            adj.join(labels, adj["src"] == labels["id"])
+            adj.join(labels.hint("merge"), adj["src"] == labels["id"])
             .groupBy(F.col("dst").alias("id"), "label").agg(F.sum("w").alias("score"))
         )
         best = votes.groupBy("id").agg(
