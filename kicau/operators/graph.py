@@ -178,10 +178,10 @@ def _min_label_fixpoint(labels: DataFrame, arcs: DataFrame, max_iter: int = 10_0
     steps = _Steps(labels.sparkSession)
     for _ in range(max_iter):
         offered = (
-            labels.join(arcs, labels["id"] == arcs["src"])
+            labels.join(arcs.hint("merge"), labels["id"] == arcs["src"])
             .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer"))
         )
-        new = steps.settle(labels.join(offered, "id", "left").select(
+        new = steps.settle(labels.join(offered.hint("merge"), "id", "left").select(
             "id", F.least("label", F.coalesce("offer", F.col("label"))).alias("label"),
             (F.col("offer") < F.col("label")).alias("moved"),
         ))
@@ -227,22 +227,22 @@ def strongly_connected_components(edges: DataFrame, max_iter: int = 10_000) -> D
         if left == 0:
             break
         live = _cut(
-            arcs.join(remaining.select(F.col("id").alias("src")), "src", "left_semi")
-            .join(remaining.select(F.col("id").alias("dst")), "dst", "left_semi")
+            arcs.join(remaining.select(F.col("id").alias("src")).hint("merge"), "src", "left_semi")
+            .join(remaining.select(F.col("id").alias("dst")).hint("merge"), "dst", "left_semi")
         )
         has_in = live.select(F.col("dst").alias("id")).distinct()
         has_out = live.select(F.col("src").alias("id")).distinct()
-        core = _cut(remaining.join(has_in, "id", "left_semi").join(has_out, "id", "left_semi"))
+        core = _cut(remaining.join(has_in.hint("merge"), "id", "left_semi").join(has_out.hint("merge"), "id", "left_semi"))
         in_core = core.count()
         if in_core < left:
-            found.append(remaining.join(core, "id", "left_anti").select("id", F.col("id").alias("label")))
+            found.append(remaining.join(core.hint("merge"), "id", "left_anti").select("id", F.col("id").alias("label")))
             found[-1] = _cut(found[-1])
             remaining, left = core, in_core
             continue
         colour = _cut(_min_label_fixpoint(core.select("id", F.col("id").alias("label")), live))
         same = _cut(
-            live.join(colour.select(F.col("id").alias("src"), F.col("label").alias("ls")), "src")
-            .join(colour.select(F.col("id").alias("dst"), F.col("label").alias("ld")), "dst")
+            live.join(colour.select(F.col("id").alias("src"), F.col("label").alias("ls")).hint("merge"), "src")
+            .join(colour.select(F.col("id").alias("dst"), F.col("label").alias("ld")).hint("merge"), "dst")
             .where(F.col("ls") == F.col("ld")).select("src", "dst")
         )
         steps = _Steps(edges.sparkSession)
@@ -250,9 +250,9 @@ def strongly_connected_components(edges: DataFrame, max_iter: int = 10_000) -> D
         size = reached.count()
         while True:
             step = steps.settle(
-                same.join(reached.select(F.col("id").alias("dst"), "label"), "dst")
+                same.join(reached.select(F.col("id").alias("dst"), "label").hint("merge"), "dst")
                 .select(F.col("src").alias("id"), "label")
-                .join(reached.select("id"), "id", "left_anti").distinct()
+                .join(reached.select("id").hint("merge"), "id", "left_anti").distinct()
             )
             grown = step.count()
             if grown == 0:
@@ -260,7 +260,7 @@ def strongly_connected_components(edges: DataFrame, max_iter: int = 10_000) -> D
             size += grown
             reached = steps.settle(reached.unionByName(step))
         found.append(reached)
-        remaining = _cut(core.join(reached, "id", "left_anti"))
+        remaining = _cut(core.join(reached.hint("merge"), "id", "left_anti"))
         left = in_core - size
     else:
         raise RuntimeError(f"not converged after {max_iter} rounds")
@@ -369,8 +369,8 @@ def hops_from(edges: DataFrame, start: str, max_iter: int = 10_000) -> DataFrame
     steps = _Steps(edges.sparkSession)
     for depth in range(1, max_iter + 1):
         frontier = steps.settle(
-            frontier.join(arcs, frontier["id"] == arcs["src"]).select(F.col("dst").alias("id")).distinct()
-            .join(seen, "id", "left_anti").select("id", F.lit(depth).alias("hops"))
+            frontier.join(arcs.hint("merge"), frontier["id"] == arcs["src"]).select(F.col("dst").alias("id")).distinct()
+            .join(seen.hint("merge"), "id", "left_anti").select("id", F.lit(depth).alias("hops"))
         )
         if frontier.isEmpty():
             break
