@@ -288,7 +288,7 @@ def label_propagation(edges: DataFrame, rounds: int = 5) -> DataFrame:
         best = votes.groupBy("id").agg(
             F.min(F.struct((-F.col("score")).alias("neg"), F.col("label").alias("label"))).alias("b")
         )
-        labels = steps.settle(labels.join(best, "id", "left").select(
+        labels = steps.settle(labels.join(best.hint("merge"), "id", "left").select(
             "id", F.coalesce(F.col("b.label"), F.col("label")).alias("label")
         ))
     return labels.select(F.col("id").alias("user"), F.col("label").alias("community"))

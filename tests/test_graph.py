@@ -253,7 +253,7 @@ def test_influence_in_small_graphs(spark):
     assert graph.influence(table.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("job", [graph.k_core, graph.hits, graph.pagerank, graph.influence, graph.strongly_connected_components])
+@pytest.mark.parametrize("job", [graph.k_core, graph.hits, graph.pagerank, graph.influence, graph.strongly_connected_components, graph.label_propagation])
 def test_rounds_join_without_broadcasts(spark, monkeypatch, capsys, job):
     """Broadcasts would pass the users through the driver in every round."""
     settle = graph._Steps.settle
