@@ -46,7 +46,7 @@ def test_parts_in_any_order_equal_one_build(spark):
     assert _found(growth.history_of_edges(_table(spark, edges))) == expected
     rng.shuffle(edges)
     parts = [growth.history_of_edges(_table(spark, edges[k::3])) for k in range(3)]
-    merged = growth.merge_histories(parts[1].union(parts[0]))
+    merged = growth.merge_histories(parts[2].union(growth.merge_histories(parts[1].union(parts[0]))))
     assert _found(merged) == expected
 
 
