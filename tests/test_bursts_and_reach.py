@@ -78,3 +78,31 @@ def test_connected_pairs_are_within_five_percent(spark, folder):
 def test_a_graph_without_users(spark):
     found = reach.connected_pairs(reach.neighbourhood_sizes(spark.createDataFrame([(None, "a")], "Source string, Target string"), 3), 3)
     assert {(r.hops, r.pairs) for r in found.collect()} == {(1, 0), (2, 0), (3, 0)}
+
+
+def test_sums_are_precise_though_sketches_stay_small(spark, tmp_path, monkeypatch):
+    # A made-up graph in which most users reach most others, so that all their sketches are off in the same way.
+    rng = np.random.default_rng(3)
+    users = 3000
+    arcs = [(a, int(b)) for a in range(users) for b in rng.integers(0, users, 1 + a % 3)]
+    reached = np.eye(users, dtype=bool)
+    exact = []
+    for _ in range(10):
+        further = reached.copy()
+        for a, b in arcs:
+            further[a] |= reached[b]
+        reached = further
+        exact.append(int(reached.sum()) - users)
+    monkeypatch.setattr(reach, "new_run_dir", lambda _, name: f"{tmp_path}/{name}")
+    edges = spark.createDataFrame([(f"u{a}", f"u{b}") for a, b in arcs], "Source string, Target string")
+    sizes = reach.neighbourhood_sizes(edges)
+    assert sizes.count() == 10 * users
+    found = [r.pairs for r in reach.connected_pairs(sizes).orderBy("hops").collect()]
+    assert found == pytest.approx(exact, rel=0.01)
+    assert spark.read.parquet(f"{tmp_path}/reach/hops-9").selectExpr("max(length(reached))").first()[0] < 1100
+
+
+def test_an_empty_name_is_a_user_like_others(spark):
+    edges = spark.createDataFrame([("a", ""), ("", "b"), ("b", "b"), ("a", "")], "Source string, Target string")
+    found = reach.connected_pairs(reach.neighbourhood_sizes(edges, 3), 3)
+    assert {(r.hops, r.pairs) for r in found.collect()} == {(1, 2), (2, 3), (3, 3)}
